@@ -95,12 +95,15 @@ def label_sentiment(df: DataFrame, weighted: str = "weighted_mean") -> DataFrame
     return df.withColumn("sentiment", S.sentiment_label(w)).withColumn("sentiment_score", S.sentiment_score(w))
 
 
-def sentiment_records(posts: DataFrame, terms: list[str], lexicon: DataFrame, lang: str = "en") -> DataFrame:
+def sentiment_records(posts: DataFrame, terms: list[str], lexicon: DataFrame, lang: str = "en",
+                      carry: tuple[str, ...] = ()) -> DataFrame:
     """Tracked posts of one language -> ``post_id, created_at, text, length_tweet, tags,
-    sentiment, sentiment_score``. Stateless: the filter runs before any scoring."""
+    sentiment, sentiment_score`` (plus ``carry`` columns such as ``matched`` or
+    ``user``). Stateless: the filter runs before any scoring."""
     tracked = track_keywords(filter_language(posts, lang), terms)
     scored = rollup_sentiment(with_sentences(tracked.withColumn("text", F.coalesce("text", F.lit(""))), lexicon))
     return scored.select(
+        *carry,
         "post_id",
         "created_at",
         "text",
