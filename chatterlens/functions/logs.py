@@ -13,6 +13,10 @@ ACCESS_LINE = (
     r'(?s)\A(\d{1,3}(?:\.\d{1,3}){3})? ([^ ]+) ([^ ]+) \[(.*?)\] "(.*?)" (\d{3}) ([^ ]+) "(.*?)" "(.*?)"\z'
 )
 FIELDS = ["ip", "client", "remote_user", "time", "request", "status", "bytes", "referer", "agent"]
+# Joins the nine captured fields in one regex pass; lines holding this control
+# character themselves fall back to one extraction per field.
+FIELD_SEP = "\u0001"
+PACKED_FIELDS = FIELD_SEP.join(f"${i}" for i in range(1, len(FIELDS) + 1))
 LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss"
 
 
@@ -20,6 +24,25 @@ def matches_access_line(value: Column) -> Column:
     return value.rlike(ACCESS_LINE)
 
 
+def packed_fields(value: Column) -> Column:
+    """The nine captured fields joined by :data:`FIELD_SEP` in one regex pass; equal
+    to ``value`` itself when the line does not match."""
+    return F.regexp_replace(value, ACCESS_LINE, PACKED_FIELDS)
+
+
+def field_array(value: Column, packed: Column) -> Column:
+    """``array<string>`` of the nine fields of a matching line, else null.
+
+    ``packed`` must be a column computed once per row (see :func:`packed_fields`);
+    lines that contain the separator themselves use one extraction per field.
+    """
+    plain = F.instr(value, FIELD_SEP) == 0
+    fallback = F.array(*[F.regexp_extract(value, ACCESS_LINE, i + 1) for i in range(len(FIELDS))])
+    return F.when(plain, F.when(packed != value, F.split(packed, FIELD_SEP, -1))).otherwise(
+        F.when(value.rlike(ACCESS_LINE), fallback)
+    )
+
+
 def access_field(value: Column, name: str) -> Column:
     """Text of one field of a matching line (empty for an absent optional ip)."""
     return F.regexp_extract(value, ACCESS_LINE, FIELDS.index(name) + 1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatterlens.functions.logs import access_field, log_time, matches_access_line, request_url
+from chatterlens.functions.logs import FIELDS, field_array, log_time, packed_fields, request_url
 from chatterlens.sources.posts import unique_lines
 
 ENTRY_COLUMNS = ["ip", "client", "remote_user", "ts", "request", "status", "bytes", "referer", "agent"]
@@ -14,30 +14,34 @@ ENTRY_COLUMNS = ["ip", "client", "remote_user", "ts", "request", "status", "byte
 def access_log_table(lines: DataFrame, apply_offset: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Combined-format lines -> typed entries; lines that do not match are dropped.
 
-    Each field is its own ``regexp_extract``, so Catalyst computes only the fields a
-    query reads. Columns in ``keep`` (such as ``source_file`` and ``byte_offset``)
-    are carried through.
+    The grammar's nine groups are captured together in one regex pass into an
+    array column, which the typed fields then read. Columns in ``keep`` (such as
+    ``source_file`` and ``byte_offset``) are carried through.
     """
     value = F.col("value")
-    time_text = access_field(value, "time")
-    bytes_text = access_field(value, "bytes")
-    return lines.where(matches_access_line(value)).select(
+    packed = lines.select(*keep, "value", packed_fields(value).alias("_packed"))
+    split = packed.select(*keep, field_array(value, F.col("_packed")).alias("_f")).where(F.col("_f").isNotNull())
+    f = {name: F.col("_f")[i] for i, name in enumerate(FIELDS)}
+    bytes_text = f["bytes"]
+    return split.select(
         *keep,
-        F.nullif(access_field(value, "ip"), F.lit("")).alias("ip"),
-        access_field(value, "client").alias("client"),
-        access_field(value, "remote_user").alias("remote_user"),
-        log_time(time_text, apply_offset).alias("ts"),
-        access_field(value, "request").alias("request"),
-        access_field(value, "status").cast("int").alias("status"),
+        F.nullif(f["ip"], F.lit("")).alias("ip"),
+        f["client"].alias("client"),
+        f["remote_user"].alias("remote_user"),
+        log_time(f["time"], apply_offset).alias("ts"),
+        f["request"].alias("request"),
+        f["status"].cast("int").alias("status"),
         F.when(bytes_text.rlike(r"\A[0-9]+\z"), bytes_text.try_cast("bigint")).alias("bytes"),
-        access_field(value, "referer").alias("referer"),
-        access_field(value, "agent").alias("agent"),
+        f["referer"].alias("referer"),
+        f["agent"].alias("agent"),
     )
 
 
 def access_log_rejects(lines: DataFrame) -> DataFrame:
     """Lines that do not match the grammar, with their key and raw value."""
-    return lines.where(~matches_access_line(F.col("value"))).select("source_file", "byte_offset", "value")
+    value = F.col("value")
+    packed = lines.select("source_file", "byte_offset", "value", packed_fields(value).alias("_packed"))
+    return packed.where(field_array(value, F.col("_packed")).isNull()).select("source_file", "byte_offset", "value")
 
 
 def log_entries(lines: DataFrame, *columns: str) -> DataFrame:

@@ -42,9 +42,9 @@ def lexicon_word_sets(lexicon: DataFrame, pattern: str = r"\A[a-z]+\z",
     caller then joins with the lexicon table instead of embedding literals.
     """
     scoring = lexicon.where(F.col("word").rlike(pattern) & ~F.col("is_stop") & (F.col("polarity") != 0))
-    if scoring.count() > limit:
+    rows = scoring.select("word", "polarity").limit(limit + 1).collect()
+    if len(rows) > limit:
         return None
-    rows = scoring.select("word", "polarity").collect()
     positive = sorted(r["word"] for r in rows if r["polarity"] == 1)
     negative = sorted(r["word"] for r in rows if r["polarity"] == -1)
     return positive, negative
@@ -57,6 +57,7 @@ def load_terms(track_terms: DataFrame, limit: int = LITERAL_SET_LIMIT) -> list[s
         .where(F.col("term").isNotNull() & (F.col("term") != ""))
         .distinct()
     )
-    if terms.count() > limit:
+    rows = terms.limit(limit + 1).collect()
+    if len(rows) > limit:
         raise ValueError(f"more than {limit} tracked terms; use the token-join matcher")
-    return sorted(r["term"] for r in terms.collect())
+    return sorted(r["term"] for r in rows)

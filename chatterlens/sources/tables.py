@@ -18,11 +18,19 @@ def table_path(base: str, name: str) -> str:
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one Parquet table ``<base>/<name>.parquet``.
 
-    Parquet keeps column pruning and predicate pushdown at the scan.
+    Parquet keeps column pruning and predicate pushdown at the scan. The jobs report
+    UTC hours and dates, so the session time zone is pinned to UTC.
     """
+    pin_utc(spark)
     return spark.read.parquet(table_path(base, name))
 
 
+def pin_utc(spark: SparkSession) -> None:
+    """Make calendar functions (hours, dates) work in UTC."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_posts(spark: SparkSession, path: str, fmt: str = "parquet", streaming: bool = False,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Open posts as a table or as a stream with the declared post schema.
