@@ -32,7 +32,19 @@ def _rows(df, cols):
 def _write_slices(table: pa.Table, folder: str, bounds, prefix="part"):
     os.makedirs(folder, exist_ok=True)
     for i, (lo, hi) in enumerate(bounds):
-        pq.write_table(table.slice(lo, hi - lo), os.path.join(folder, f"{prefix}-{i:03d}.parquet"))
+        path = os.path.join(folder, f"{prefix}-{i:03d}.parquet")
+        pq.write_table(table.slice(lo, hi - lo), path)
+        _stamp(path)
+
+
+_CLOCK = [1_700_000_000]
+
+
+def _stamp(path):
+    """Give each new file a later modification time: the file source reads new
+    files in that order."""
+    _CLOCK[0] += 10
+    os.utime(path, (_CLOCK[0], _CLOCK[0]))
 
 
 def _split(n, parts):
@@ -55,6 +67,7 @@ def test_ingest_lands_each_line_once_across_repeats_and_restart(spark, scratch_d
     watch, table, ckpt = (os.path.join(scratch_dir, d) for d in ("watch", "lines", "ckpt"))
     _write_slices(lines, watch, _split(lines.num_rows, 3))
     shutil.copy(os.path.join(watch, "part-000.parquet"), os.path.join(watch, "offered-again.parquet"))
+    _stamp(os.path.join(watch, "offered-again.parquet"))
     _run(J.ingest_log_files_stream(spark, watch, table, ckpt, max_files_per_trigger=1, trigger=NOW))
     _write_slices(lines, watch, [(0, lines.num_rows // 2)], prefix="late-copy")
     _run(J.ingest_log_files_stream(spark, watch, table, ckpt, max_files_per_trigger=1, trigger=NOW))
@@ -103,6 +116,7 @@ def test_closed_sessions_stream_emits_idle_sessions(spark, scratch_dir, base):
         line = f'192.0.2.{i + 1} - - [{t:%d/%b/%Y:%H:%M:%S} +0000] "GET /end HTTP/1.1" 200 1 "-" "test"'
         pq.write_table(pa.table({"source_file": ["sentinel"], "byte_offset": pa.array([i], pa.int64()), "value": [line]}),
                        os.path.join(watch, f"zz-{i}.parquet"))
+        _stamp(os.path.join(watch, f"zz-{i}.parquet"))
     stream = spark.readStream.schema(ACCESS_LINES).option("maxFilesPerTrigger", 1).parquet(watch)
     sink = lambda b, i: b.write.mode("overwrite").parquet(f"{out}/batch={i}")
     _run(J.closed_sessions_stream(stream, ckpt, sink, trigger=NOW))
@@ -130,10 +144,12 @@ def test_running_length_stream_totals_survive_restart(spark, scratch_dir, base):
     os.makedirs(watch)
     for name in ["part-000.parquet", "part-001.parquet"]:
         shutil.copy(os.path.join(staging, name), os.path.join(watch, name))
+        _stamp(os.path.join(watch, name))
     stream = spark.readStream.schema(POSTS).option("maxFilesPerTrigger", 1).parquet(watch)
     _run(J.running_length_stream(stream, out, ckpt, trigger=NOW))
     assert spark.read.parquet(out).count() == 2
     shutil.copy(os.path.join(staging, "part-002.parquet"), os.path.join(watch, "part-002.parquet"))
+    _stamp(os.path.join(watch, "part-002.parquet"))
     _run(J.running_length_stream(stream, out, ckpt, trigger=NOW))
     table_form = {r["batch_start"]: r for r in trends.running_length_stats(spark, base).collect()}
     rows = spark.read.parquet(out).orderBy("batch_id").collect()
@@ -188,6 +204,7 @@ def test_hourly_post_volume_stream_counts_repeats_once(spark, scratch_dir, base)
     raw = pq.read_table(f"{base}/posts.parquet")
     _write_slices(raw, watch, _split(raw.num_rows, 3))
     shutil.copy(os.path.join(watch, "part-001.parquet"), os.path.join(watch, "part-009.parquet"))
+    _stamp(os.path.join(watch, "part-009.parquet"))
     stream = spark.readStream.schema(POSTS).option("maxFilesPerTrigger", 1).parquet(watch)
     ckpt = os.path.join(scratch_dir, "ckpt")
     _run(J.hourly_post_volume_stream(stream, ledger, result, ckpt, trigger=NOW))
