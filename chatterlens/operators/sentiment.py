@@ -148,3 +148,32 @@ def classify_sentences_with_model(sentences: DataFrame, predict, text: str = "se
         return pd.Series(predict(batch)).astype("int64").clip(0, 4).astype("int32")
 
     return sentences.withColumn("cls", _classify(F.col(text)))
+
+
+def fit_sentence_model(sentences: DataFrame, text: str = "sentence", label: str = "cls", features: int = 1 << 18):
+    """Fit a sentence classifier (letter-run tokens, hashed term counts, multinomial
+    logistic regression) with Spark ML; each optimiser step is one distributed pass
+    over the sentences.
+
+    The fitted ``PipelineModel`` can be saved and reloaded as a user's pretrained
+    model for :func:`apply_sentence_model`.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import HashingTF, RegexTokenizer
+
+    stages = [
+        RegexTokenizer(inputCol=text, outputCol="_tokens", pattern="[a-z]+", gaps=False, toLowercase=True),
+        HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=features),
+        LogisticRegression(featuresCol="_features", labelCol="_label", predictionCol="_prediction",
+                           family="multinomial", maxIter=100, regParam=0.0),
+    ]
+    return Pipeline(stages=stages).fit(sentences.withColumn("_label", F.col(label).cast("double")))
+
+
+def apply_sentence_model(sentences: DataFrame, model, text: str = "sentence") -> DataFrame:
+    """Replace ``cls`` by the classes a pretrained Spark ML ``PipelineModel`` predicts
+    from column ``text`` (clamped to 0..4). Prediction runs in the JVM."""
+    scored = model.transform(sentences)
+    cls = F.greatest(F.lit(0), F.least(F.lit(4), F.col("_prediction").cast("int")))
+    return scored.withColumn("cls", cls).drop("_tokens", "_features", "_prediction", "rawPrediction", "probability")

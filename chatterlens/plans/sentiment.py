@@ -135,3 +135,23 @@ SELECT post_id, location, description, CAST(length(coalesce(description, '')) AS
   {LABEL_SQL.format(w='w')} AS description_sentiment, {SCORE_SQL.format(w='w')} AS description_score
 FROM w
 """
+
+
+def sentence_classes_pretrained(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
+    """Sentence table of all posts classed by a pretrained sentence model.
+
+    With ``model_path`` a saved Spark ML ``PipelineModel`` (predicting 0..4 from the
+    ``sentence`` column) is loaded. Without it a model is fitted first on the posts'
+    own sentences, labelled by the word-list stand-in, and saved below the checkpoint
+    folder - the same classes, learnt as a reusable model.
+    """
+    from pyspark.ml import PipelineModel
+
+    from chatterlens.session import scratch_path
+
+    sentences = post_sentence_table(spark, base)
+    if model_path is None:
+        model_path = scratch_path(spark, "sentence_model")
+        M.fit_sentence_model(sentences).write().overwrite().save(model_path)
+    model = PipelineModel.load(model_path)
+    return M.apply_sentence_model(sentences, model).select("post_id", "pos", "sentence", "length", "cls")

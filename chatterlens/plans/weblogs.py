@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatterlens.functions.logs import referer_host
@@ -77,6 +77,9 @@ def access_log_rejects(spark: SparkSession, base: str) -> DataFrame:
     return W.access_log_rejects(unique_lines(_lines(spark, base), "value"))
 
 
+ACCESS_LOG_REJECTS_SQL = f"SELECT source_file, byte_offset, value FROM ({LINES_SQL}) WHERE NOT regexp_full_match(value, '{_PATTERN}')"
+
+
 def ingest_log_files(spark: SparkSession, base: str) -> DataFrame:
     """The landed line table: each ``(source_file, byte_offset)`` line exactly once.
 
@@ -347,3 +350,24 @@ SELECT from_url, to_url, count(*) AS count FROM (
   SELECT url AS from_url, lead(url) OVER (PARTITION BY ip, session ORDER BY ts, url) AS to_url FROM ({SESSIONIZED_SQL}))
 WHERE to_url IS NOT NULL GROUP BY 1, 2 ORDER BY count DESC, from_url, to_url LIMIT 100
 """
+
+
+def status_counts_with_watermark(spark: SparkSession, base: str, delay_s: int = 1800) -> DataFrame:
+    """Hourly status counts as a watermarked stream would leave them.
+
+    Lines arrive with their hour file (``...access-YYYYMMDD-HH.log``; a name without
+    that pattern arrives at its own time). Each arrival hour is a micro-batch whose
+    watermark is the latest event time of all earlier hours minus ``delay_s``; a line
+    whose hour window already ended at that watermark is dropped, as the state of
+    that window is gone. Everything else is counted per status and window.
+    """
+    entries = _entries(spark, base, "ts", "status").where(F.col("ts").isNotNull())
+    stamp = F.regexp_extract("source_file", r"access-(\d{8}-\d{2})", 1)
+    arrival = F.coalesce(F.try_to_timestamp(F.nullif(stamp, F.lit("")), F.lit("yyyyMMdd-HH")), F.date_trunc("hour", "ts"))
+    entries = entries.withColumn("arrival", arrival)
+    latest = entries.groupBy("arrival").agg(F.max("ts").alias("latest"))
+    before = Window.orderBy("arrival").rowsBetween(Window.unboundedPreceding, -1)
+    marks = latest.select("arrival", (F.max("latest").over(before) - F.expr(f"INTERVAL {delay_s} SECONDS")).alias("watermark"))
+    window_end = F.date_trunc("hour", "ts") + F.expr("INTERVAL 1 HOUR")
+    kept = entries.join(marks, "arrival").where(F.col("watermark").isNull() | (window_end > F.col("watermark")))
+    return W.status_counts(kept)

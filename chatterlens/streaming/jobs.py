@@ -82,7 +82,7 @@ def hourly_status_counts_stream(lines: DataFrame, checkpoint: str, sink: str = "
     return run_stream(counts, sink, checkpoint, trigger, mode="complete", query_name=query_name)
 
 
-def status_counts_with_watermark_stream(lines: DataFrame, checkpoint: str, delay: str = "2 hours",
+def status_counts_with_watermark_stream(lines: DataFrame, checkpoint: str, delay: str = "30 minutes",
                                         sink: str = "memory", query_name: str = "status_counts_watermarked",
                                         trigger: dict | None = None) -> StreamingQuery:
     """Hourly status counts whose state is bounded by a watermark of ``delay``.
