@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatterlens.functions import sentiment as S
+from chatterlens.functions import with_column_once
 from chatterlens.functions.text import code_points, letter_words, lower_tags, score_digest
 from chatterlens.operators.posts import filter_language, track_keywords
 from chatterlens.sources.lexicon import lexicon_word_sets
@@ -34,7 +35,7 @@ def lexicon_sentiment(df: DataFrame, lexicon: DataFrame, text: str = "text", dro
         scored = lexicon_sentiment_join(df, lexicon, text=text, key=key)
     else:
         positive, negative = sets
-        scored = df.withColumn("score", S.word_score(letter_words(text), positive, negative))
+        scored = with_column_once(df, "score", S.word_score(letter_words(text), positive, negative))
     return scored.where(F.col("score") != 0) if drop_neutral else scored
 
 

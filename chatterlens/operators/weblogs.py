@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatterlens.functions.logs import FIELDS, field_array, log_time, packed_fields, request_url
+from chatterlens.functions import with_column_once
 from chatterlens.sources.posts import unique_lines
 
 ENTRY_COLUMNS = ["ip", "client", "remote_user", "ts", "request", "status", "bytes", "referer", "agent"]
@@ -20,7 +21,7 @@ def access_log_table(lines: DataFrame, apply_offset: bool = False, keep: tuple[s
     """
     value = F.col("value")
     packed = lines.select(*keep, "value", packed_fields(value).alias("_packed"))
-    split = packed.select(*keep, field_array(value, F.col("_packed")).alias("_f")).where(F.col("_f").isNotNull())
+    split = with_column_once(packed, "_f", field_array(value, F.col("_packed"))).where(F.col("_f").isNotNull())
     f = {name: F.col("_f")[i] for i, name in enumerate(FIELDS)}
     bytes_text = f["bytes"]
     return split.select(
@@ -41,7 +42,8 @@ def access_log_rejects(lines: DataFrame) -> DataFrame:
     """Lines that do not match the grammar, with their key and raw value."""
     value = F.col("value")
     packed = lines.select("source_file", "byte_offset", "value", packed_fields(value).alias("_packed"))
-    return packed.where(field_array(value, F.col("_packed")).isNull()).select("source_file", "byte_offset", "value")
+    fields = with_column_once(packed, "_f", field_array(value, F.col("_packed")))
+    return fields.where(F.col("_f").isNull()).select("source_file", "byte_offset", "value")
 
 
 def log_entries(lines: DataFrame, *columns: str) -> DataFrame:
