@@ -77,6 +77,11 @@ def sliding_counts(events: DataFrame, key: str, time: str = "ts", size_s: int =
         .where(F.col("count") > 0)
     )
     starts = F.explode(F.sequence(F.col("point"), F.col("next") - slide_s, F.lit(slide_s).cast("long")))
+    # The expansion multiplies rows by up to size/slide, so spread the (small)
+    # segment table over a fixed number of tasks first; adaptive execution would
+    # otherwise merge it into very few partitions ahead of the blow-up.
+    spread = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    segments = segments.repartition(spread)
     return segments.select(key, "count", starts.alias("_start")).select(
         F.timestamp_seconds("_start").alias("window_start"),
         F.timestamp_seconds(F.col("_start") + size_s).alias("window_end"),
