@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chatterlens.sources.lexicon import load_lexicon, load_terms
-from chatterlens.sources.posts import ingest_posts
+from chatterlens.sources.posts import ingest_posts, ingest_posts_where
 from chatterlens.sources.tables import read_table
 
 
@@ -14,6 +14,12 @@ def posts(spark: SparkSession, base: str) -> DataFrame:
     return ingest_posts(read_table(spark, base, "posts"))
 
 
+def posts_where(spark: SparkSession, base: str, condition) -> DataFrame:
+    """Posts (first deliveries) that satisfy a selective ``condition``; see
+    :func:`chatterlens.sources.posts.ingest_posts_where`."""
+    return ingest_posts_where(read_table(spark, base, "posts"), condition)
+
+
 def lexicon(spark: SparkSession, base: str) -> DataFrame:
     return load_lexicon(read_table(spark, base, "word_lists"))
 

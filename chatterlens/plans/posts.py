@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chatterlens.functions.terms import escape_regex, mentions_any
 from chatterlens.functions.text import code_points, utf16_units
 from chatterlens.operators import posts as P
 from chatterlens.plans import common as C
@@ -14,7 +15,7 @@ from chatterlens.sources.tables import read_table
 
 def filter_posts_by_language(spark: SparkSession, base: str, langs: tuple[str, ...] = ("en", "th")) -> DataFrame:
     """Posts whose source language tag is exactly one of ``langs`` (no detection)."""
-    return P.filter_language(C.posts(spark, base), *langs).select("post_id", "lang", "text")
+    return C.posts_where(spark, base, F.col("lang").isin(list(langs))).select("post_id", "lang", "text")
 
 
 FILTER_POSTS_BY_LANGUAGE_SQL = f"""
@@ -62,7 +63,9 @@ def posts_containing_terms(spark: SparkSession, base: str, needles: list[str] |
     as a case-insensitive substring, with the sorted needles found."""
     if needles is None:
         needles = [r["term"] for r in read_table(spark, base, "track_terms").select("term").collect()]
-    return P.filter_contains(C.posts(spark, base), needles).select("post_id", "text", "matched")
+    lowered = sorted({n.lower() for n in needles if n})
+    matching = C.posts_where(spark, base, F.lower("text").rlike("|".join(f"(?:{escape_regex(n)})" for n in lowered)) if lowered else F.lit(False))
+    return P.filter_contains(matching, needles).select("post_id", "text", "matched")
 
 
 POSTS_CONTAINING_TERMS_SQL = f"""
@@ -76,7 +79,8 @@ FROM m JOIN p USING (post_id) GROUP BY p.post_id, p.text
 
 def track_keyword_posts(spark: SparkSession, base: str) -> DataFrame:
     """Posts mentioning a tracked term as a whole term in any case, with the terms."""
-    return P.track_keywords(C.posts(spark, base), C.terms(spark, base)).select("post_id", "created_at", "matched")
+    terms = C.terms(spark, base)
+    return P.track_keywords(C.posts_where(spark, base, mentions_any("text", terms)), terms).select("post_id", "created_at", "matched")
 
 
 TRACK_KEYWORD_POSTS_SQL = f"""
@@ -89,7 +93,7 @@ FROM m JOIN p USING (post_id) GROUP BY p.post_id, p.created_at
 
 def thai_author_records(spark: SparkSession, base: str, lang: str = "th") -> DataFrame:
     """Flat author records of Thai-language posts (see :func:`author_records`)."""
-    return P.author_records(P.filter_language(C.posts(spark, base), lang))
+    return P.author_records(C.posts_where(spark, base, F.col("lang") == lang))
 
 
 THAI_AUTHOR_RECORDS_SQL = f"""

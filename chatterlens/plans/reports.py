@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatterlens.functions.sentiment import LABELS
+from chatterlens.functions.terms import mentions_any
 from chatterlens.functions.text import code_points, hashtag_pieces, letter_words, lower_tags
 from chatterlens.operators import posts as P
 from chatterlens.operators import sentiment as M
@@ -49,7 +50,7 @@ def _score_summary(df: DataFrame, key: str) -> DataFrame:
 
 def hourly_term_sentiment(spark: SparkSession, base: str) -> DataFrame:
     """Sentence-based sentiment of tracked English posts per tracked term and hour."""
-    records = M.sentiment_records(C.posts(spark, base), C.terms(spark, base), C.lexicon(spark, base), carry=("matched",))
+    records = _records(spark, base, carry=("matched",))
     per_term = records.select(F.explode("matched").alias("term"), _hour(), "sentiment", "sentiment_score")
     label = F.col("sentiment")
     return per_term.groupBy("term", "hour_start").agg(
@@ -337,7 +338,7 @@ GROUP BY f.tag, f.first_seen
 
 def geo_post_grid(spark: SparkSession, base: str) -> DataFrame:
     """Geotagged posts and authors per one-degree latitude/longitude cell."""
-    posts = C.posts(spark, base).where(F.col("geo.latitude").isNotNull() & F.col("geo.longitude").isNotNull())
+    posts = C.posts_where(spark, base, F.col("geo.latitude").isNotNull() & F.col("geo.longitude").isNotNull())
     return posts.groupBy(
         F.floor("geo.latitude").cast("int").alias("lat_cell"), F.floor("geo.longitude").cast("int").alias("lon_cell")
     ).agg(F.count(F.lit(1)).alias("posts"), F.count_distinct("user.id").alias("authors"))
@@ -351,7 +352,9 @@ FROM ({DEDUP_POSTS_SQL}) WHERE geo.latitude IS NOT NULL AND geo.longitude IS NOT
 
 
 def _records(spark: SparkSession, base: str, carry: tuple[str, ...] = ()) -> DataFrame:
-    return M.sentiment_records(C.posts(spark, base), C.terms(spark, base), C.lexicon(spark, base), carry=carry)
+    terms = C.terms(spark, base)
+    tracked = C.posts_where(spark, base, (F.col("lang") == "en") & mentions_any("text", terms))
+    return M.sentiment_records(tracked, terms, C.lexicon(spark, base), carry=carry)
 
 
 def daily_sentiment_labels(spark: SparkSession, base: str) -> DataFrame:
@@ -366,8 +369,9 @@ SELECT CAST(created_at AS DATE) AS day, sentiment, count(*) AS posts FROM ({SENT
 
 def tracked_term_mentions_hourly(spark: SparkSession, base: str) -> DataFrame:
     """Posts and authors mentioning each tracked term per hour, all languages."""
-    posts = C.posts(spark, base).select("post_id", "created_at", "text", F.col("user.id").alias("user_id"))
-    tracked = P.track_keywords(posts, C.terms(spark, base))
+    terms = C.terms(spark, base)
+    posts = C.posts_where(spark, base, mentions_any("text", terms)).select("post_id", "created_at", "text", F.col("user.id").alias("user_id"))
+    tracked = P.track_keywords(posts, terms)
     return tracked.select(F.explode("matched").alias("term"), _hour(), "user_id").groupBy("term", "hour_start").agg(
         F.count(F.lit(1)).alias("posts"), F.count_distinct("user_id").alias("authors")
     )
