@@ -47,3 +47,20 @@ def mentions_any(text: Column | str, terms: list[str]) -> Column:
     if not terms:
         return F.lit(False)
     return lowered.rlike("|".join(f"(?:{whole_term_pattern(t)})" for t in terms))
+
+
+# A maximal run of letters/digits, or of anything else: together they tile a text.
+RUNS = r"[\p{L}\p{Nd}]+|[^\p{L}\p{Nd}]+"
+
+
+def token_offsets(text: Column) -> Column:
+    """``array<struct<token, start>>`` of the letter/digit runs of a (lower-cased) text
+    with their 0-based start offsets in code points."""
+    runs = F.regexp_extract_all(text, F.lit(RUNS), 0)
+    acc = F.aggregate(
+        runs,
+        F.struct(F.array().cast("array<int>").alias("starts"), F.lit(0).alias("pos")),
+        lambda a, r: F.struct(F.array_append(a["starts"], a["pos"]).alias("starts"), (a["pos"] + F.length(r)).alias("pos")),
+    )
+    pairs = F.arrays_zip(runs.alias("token"), acc["starts"].alias("start"))
+    return F.filter(pairs, lambda p: p["token"].rlike(r"\A[\p{L}\p{Nd}]"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatterlens.functions.terms import matched_needles, matched_terms, mentions_any
+from chatterlens.functions.terms import matched_needles, matched_terms, mentions_any, token_offsets
 from chatterlens.functions.text import as_text, code_points, hashtag_pieces, hashtag_string, utf16_units
 
 # Retweet-bait phrases that make a post spam (checked on the lower-cased text).
@@ -34,6 +34,55 @@ def track_keywords(posts: DataFrame, terms: list[str], text: str = "text") -> Da
     return posts.where(mentions_any(text, terms)).withColumn("matched", matched_terms(text, terms))
 
 
+def track_keywords_join(posts: DataFrame, terms: DataFrame, text: str = "text", key: str = "post_id") -> DataFrame:
+    """Exact whole-term matching against a term table of any size (``term``: lower-cased,
+    trimmed, distinct), as a join instead of embedded patterns.
+
+    Each term is anchored on its first letter/digit run; a whole-term occurrence must
+    start that run exactly where a letter/digit run of the text starts, after the
+    term's leading punctuation. Text runs are joined to anchors on equality (a hash
+    join, skew-split by adaptive execution) and each candidate is verified by
+    comparing the substring and the characters on both sides. Terms with no letter
+    or digit at all are matched with patterns. Adds ``matched`` and keeps only posts
+    with at least one term.
+    """
+    lowered = F.lower(F.col(text))
+    anchors = terms.select(
+        "term",
+        F.regexp_extract("term", r"[\p{L}\p{Nd}]+", 0).alias("anchor"),
+    ).withColumn("lead", (F.instr("term", F.col("anchor")) - 1).cast("int"))
+    tokens = posts.select(key, lowered.alias("_lt"), F.explode(token_offsets(lowered)).alias("t")).select(
+        key, "_lt", F.col("t.token").alias("anchor"), F.col("t.start").alias("start")
+    )
+    cand = tokens.join(anchors.where(F.col("anchor") != ""), "anchor").withColumn("_at", F.col("start") - F.col("lead"))
+    word = r"[\p{L}\p{Nd}]"
+    n = F.length("term")
+    ok = (
+        (F.col("_at") >= 0)
+        & (F.substring("_lt", F.col("_at") + 1, n) == F.col("term"))
+        & ((F.col("_at") == 0) | ~F.substring("_lt", F.col("_at"), 1).rlike(word))
+        & ~F.substring("_lt", F.col("_at") + n + 1, 1).rlike(word)
+    )
+    hits = cand.where(ok).select(key, "term")
+    symbolic = [r["term"] for r in anchors.where(F.col("anchor") == "").collect()]
+    if symbolic:
+        extra = posts.select(key, F.explode(matched_terms(text, symbolic)).alias("term"))
+        hits = hits.unionByName(extra)
+    found = hits.groupBy(key).agg(F.array_sort(F.collect_set("term")).alias("matched"))
+    return posts.join(found, key)
+
+
+def track_keywords_auto(posts: DataFrame, track_terms: DataFrame, text: str = "text") -> DataFrame:
+    """Whole-term keyword matching with embedded patterns for term lists up to the
+    literal limit and with :func:`track_keywords_join` beyond it."""
+    from chatterlens.sources.lexicon import load_terms, term_table
+
+    terms = load_terms(track_terms)
+    if terms is None:
+        return track_keywords_join(posts, term_table(track_terms), text)
+    return track_keywords(posts, terms, text)
+
+
 def filter_contains(posts: DataFrame, needles: list[str], text: str = "text") -> DataFrame:
     """Keep posts whose lower-cased text contains any lower-cased needle as a substring."""
     lowered = sorted({n.lower() for n in needles if n})

@@ -101,7 +101,11 @@ def sentiment_records(posts: DataFrame, terms: list[str], lexicon: DataFrame, la
     """Tracked posts of one language -> ``post_id, created_at, text, length_tweet, tags,
     sentiment, sentiment_score`` (plus ``carry`` columns such as ``matched`` or
     ``user``). Stateless: the filter runs before any scoring."""
-    tracked = track_keywords(filter_language(posts, lang), terms)
+    return score_records(track_keywords(filter_language(posts, lang), terms), lexicon, carry)
+
+
+def score_records(tracked: DataFrame, lexicon: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Sentence-based sentiment records of already selected posts."""
     scored = rollup_sentiment(with_sentences(tracked.withColumn("text", F.coalesce("text", F.lit(""))), lexicon))
     return scored.select(
         *carry,

@@ -24,10 +24,26 @@ def lexicon(spark: SparkSession, base: str) -> DataFrame:
     return load_lexicon(read_table(spark, base, "word_lists"))
 
 
-def terms(spark: SparkSession, base: str) -> list[str]:
+def terms(spark: SparkSession, base: str) -> list[str] | None:
+    """Tracked terms as a list, or ``None`` when the table is too large to embed."""
     return load_terms(read_table(spark, base, "track_terms"))
 
 
+def tracked_posts(spark: SparkSession, base: str, condition=None) -> DataFrame:
+    """First deliveries mentioning a tracked term (and meeting ``condition``), with the
+    sorted ``matched`` terms; patterns for small term tables, a join for large ones."""
+    from chatterlens.functions.terms import mentions_any
+    from chatterlens.operators.posts import track_keywords, track_keywords_join
+    from chatterlens.sources.lexicon import term_table
+
+    listed = terms(spark, base)
+    if listed is None:
+        selected = posts(spark, base) if condition is None else posts_where(spark, base, condition)
+        return track_keywords_join(selected, term_table(read_table(spark, base, "track_terms")))
+    cond = mentions_any("text", listed) if condition is None else condition & mentions_any("text", listed)
+    return track_keywords(posts_where(spark, base, cond), listed)
+
+
 # SQL fragments shared by the reference queries below (DuckDB dialect).
 DEDUP_POSTS_SQL = (
     "SELECT * FROM posts QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY received_at) = 1"

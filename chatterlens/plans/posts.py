@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chatterlens.functions.terms import escape_regex, mentions_any
+from chatterlens.functions.terms import escape_regex
 from chatterlens.functions.text import code_points, utf16_units
 from chatterlens.operators import posts as P
 from chatterlens.plans import common as C
@@ -79,8 +79,7 @@ FROM m JOIN p USING (post_id) GROUP BY p.post_id, p.text
 
 def track_keyword_posts(spark: SparkSession, base: str) -> DataFrame:
     """Posts mentioning a tracked term as a whole term in any case, with the terms."""
-    terms = C.terms(spark, base)
-    return P.track_keywords(C.posts_where(spark, base, mentions_any("text", terms)), terms).select("post_id", "created_at", "matched")
+    return C.tracked_posts(spark, base).select("post_id", "created_at", "matched")
 
 
 TRACK_KEYWORD_POSTS_SQL = f"""

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatterlens.functions.sentiment import LABELS
-from chatterlens.functions.terms import mentions_any
 from chatterlens.functions.text import code_points, hashtag_pieces, letter_words, lower_tags
 from chatterlens.operators import posts as P
 from chatterlens.operators import sentiment as M
@@ -352,9 +351,8 @@ FROM ({DEDUP_POSTS_SQL}) WHERE geo.latitude IS NOT NULL AND geo.longitude IS NOT
 
 
 def _records(spark: SparkSession, base: str, carry: tuple[str, ...] = ()) -> DataFrame:
-    terms = C.terms(spark, base)
-    tracked = C.posts_where(spark, base, (F.col("lang") == "en") & mentions_any("text", terms))
-    return M.sentiment_records(tracked, terms, C.lexicon(spark, base), carry=carry)
+    tracked = C.tracked_posts(spark, base, F.col("lang") == "en")
+    return M.score_records(tracked, C.lexicon(spark, base), carry=carry)
 
 
 def daily_sentiment_labels(spark: SparkSession, base: str) -> DataFrame:
@@ -369,9 +367,7 @@ SELECT CAST(created_at AS DATE) AS day, sentiment, count(*) AS posts FROM ({SENT
 
 def tracked_term_mentions_hourly(spark: SparkSession, base: str) -> DataFrame:
     """Posts and authors mentioning each tracked term per hour, all languages."""
-    terms = C.terms(spark, base)
-    posts = C.posts_where(spark, base, mentions_any("text", terms)).select("post_id", "created_at", "text", F.col("user.id").alias("user_id"))
-    tracked = P.track_keywords(posts, terms)
+    tracked = C.tracked_posts(spark, base).withColumn("user_id", F.col("user.id"))
     return tracked.select(F.explode("matched").alias("term"), _hour(), "user_id").groupBy("term", "hour_start").agg(
         F.count(F.lit(1)).alias("posts"), F.count_distinct("user_id").alias("authors")
     )

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatterlens.functions.terms import mentions_any
 from chatterlens.operators import sentiment as M
 from chatterlens.plans import common as C
 from chatterlens.plans.common import (
@@ -61,9 +60,8 @@ def sentiment_records_export(spark: SparkSession, base: str, lang: str = "en") -
     The streaming form writes each record as a search document keyed by post_id
     (see :mod:`chatterlens.streaming.jobs`).
     """
-    terms = C.terms(spark, base)
-    tracked = C.posts_where(spark, base, (F.col("lang") == lang) & mentions_any("text", terms))
-    return M.sentiment_records(tracked, terms, C.lexicon(spark, base), lang)
+    tracked = C.tracked_posts(spark, base, F.col("lang") == lang)
+    return M.score_records(tracked, C.lexicon(spark, base))
 
 
 _SCORED_SENTENCES_SQL = (

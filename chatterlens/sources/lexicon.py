@@ -50,14 +50,19 @@ def lexicon_word_sets(lexicon: DataFrame, pattern: str = r"\A[a-z]+\z",
     return positive, negative
 
 
-def load_terms(track_terms: DataFrame, limit: int = LITERAL_SET_LIMIT) -> list[str]:
+def term_table(track_terms: DataFrame) -> DataFrame:
     """Tracked terms, trimmed of end spaces, lower-cased and de-duplicated; blanks dropped."""
-    terms = (
+    return (
         track_terms.select(F.lower(F.trim(F.col("term"))).alias("term"))
         .where(F.col("term").isNotNull() & (F.col("term") != ""))
         .distinct()
     )
-    rows = terms.limit(limit + 1).collect()
+
+
+def load_terms(track_terms: DataFrame, limit: int = LITERAL_SET_LIMIT) -> list[str] | None:
+    """The tracked terms as a sorted list, or ``None`` when there are more than
+    ``limit`` (callers then match with :func:`chatterlens.operators.posts.track_keywords_join`)."""
+    rows = term_table(track_terms).limit(limit + 1).collect()
     if len(rows) > limit:
-        raise ValueError(f"more than {limit} tracked terms; use the token-join matcher")
+        return None
     return sorted(r["term"] for r in rows)

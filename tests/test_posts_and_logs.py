@@ -150,3 +150,32 @@ def test_word_counts_split_the_java_way(spark):
     df = spark.createDataFrame([("A  a b ",), ("",), ("   ",)], "value string")
     got = {r["word"]: r["count"] for r in word_counts(df).collect()}
     assert got == {"a": 2, "": 2, "b": 1}
+
+
+def test_term_join_equals_embedded_patterns(spark):
+    from chatterlens.operators.posts import track_keywords_join
+
+    # made-up texts probing boundaries, punctuation-led terms and overlapping terms
+    texts = ["#Hexfall rocks", "hexfall!", "hexfalls and store", "a pro-arena night", "dusk  borne", "Dusk Borne",
+             None, "x -ore- y", "(ore) and #tag", "arena,arena", "ärena Ärena"]
+    terms = ["hexfall", "ore", "pro-arena", "arena", "dusk borne", "#tag", "-ore-", "ärena", "--"]
+    df = spark.createDataFrame(list(enumerate(texts)), "post_id long, text string")
+    term_df = spark.createDataFrame([(t,) for t in terms], "term string")
+    joined = {r["post_id"]: r["matched"] for r in track_keywords_join(df, term_df).collect()}
+    literal = {r["post_id"]: r["matched"] for r in track_keywords(df, terms).collect()}
+    assert joined == literal
+
+
+def test_term_join_on_real_posts(spark):
+    from chatterlens.operators.posts import track_keywords_join
+    from chatterlens.plans import common as C
+    from chatterlens.sources.lexicon import term_table
+    from chatterlens.sources.tables import read_table
+    from tests.conftest import sf_dir
+
+    base = sf_dir("sf0.01")
+    posts = C.posts(spark, base).select("post_id", "text")
+    terms = C.terms(spark, base)
+    joined = {r["post_id"]: r["matched"] for r in track_keywords_join(posts, term_table(read_table(spark, base, "track_terms"))).collect()}
+    literal = {r["post_id"]: r["matched"] for r in track_keywords(posts, terms).collect()}
+    assert joined == literal
