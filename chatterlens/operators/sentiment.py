@@ -57,17 +57,46 @@ def with_digest(scored: DataFrame, width: int = 80) -> DataFrame:
     return scored.withColumn("digest", score_digest("score", "text", width))
 
 
-def with_sentences(df: DataFrame, lexicon: DataFrame, text: str = "text", name: str = "sentences") -> DataFrame:
+def with_sentences(df: DataFrame, lexicon: DataFrame, text: str = "text", name: str = "sentences",
+                   key: str = "post_id", limit: int | None = None) -> DataFrame:
     """Add ``array<struct<sentence, length, cls>>``: non-blank sentences in text order,
     their code-point lengths and classes 0..4 from the word lists.
 
     The class is a word-list stand-in for a pretrained sentence model; see
-    :func:`classify_sentences_with_model` to plug a user's model in.
+    :func:`classify_sentences_with_model` to plug a user's model in. Word lists too
+    large to embed (more than ``limit`` scoring words) are joined instead, which
+    needs ``key`` to identify rows.
     """
-    positive, negative = _scoring_sets(lexicon)
+    sets = lexicon_word_sets(lexicon) if limit is None else lexicon_word_sets(lexicon, limit=limit)
+    if sets is None:
+        return with_sentences_join(df, lexicon, text, name, key)
+    positive, negative = sets
     return df.withColumn(name, S.scored_sentences(F.col(text), positive, negative))
 
 
+def with_sentences_join(df: DataFrame, lexicon: DataFrame, text: str = "text", name: str = "sentences",
+                        key: str = "post_id") -> DataFrame:
+    """Join form of :func:`with_sentences`: sentences and their letter runs are
+    exploded, joined to the scoring words, summed per sentence and gathered back
+    per row (a row's sentences are bounded by its text)."""
+    sentences = df.select(key, F.posexplode(S.split_sentences(F.col(text))).alias("pos", "sentence"))
+    words = sentences.select(key, "pos", F.explode(F.regexp_extract_all(F.lower("sentence"), F.lit("[a-z]+"), 0)).alias("word"))
+    scoring = lexicon.where(~F.col("is_stop") & (F.col("polarity") != 0)).select("word", "polarity")
+    sums = words.join(scoring, "word").groupBy(key, "pos").agg(F.sum("polarity").alias("_score"))
+    classed = sentences.join(sums, [key, "pos"], "left").select(
+        key, "pos",
+        F.struct(
+            F.col("sentence"),
+            F.length("sentence").cast("int").alias("length"),
+            F.greatest(F.lit(0), F.least(F.lit(4), F.lit(2) + F.coalesce(F.col("_score"), F.lit(0)))).cast("int").alias("cls"),
+        ).alias("s"),
+    )
+    gathered = classed.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("pos", "s"))).alias("_ps"))
+    out = df.join(gathered, key, "left")
+    empty = F.array().cast("array<struct<sentence:string,length:int,cls:int>>")
+    return out.withColumn(name, F.coalesce(F.transform("_ps", lambda x: x["s"]), empty)).drop("_ps")
+
+
 def sentence_table(df: DataFrame, lexicon: DataFrame, key: str = "post_id", text: str = "text") -> DataFrame:
     """One row per sentence: ``key, pos, sentence, length, cls``; texts without
     sentences give no rows."""

@@ -96,3 +96,16 @@ def test_sentence_classes_clamp_and_positions(spark, lexicon):
     df = spark.createDataFrame([(1, "good great love. bad awful hate! meh"), (2, None)], "post_id long, text string")
     rows = sentence_table(df.withColumn("text", F.coalesce("text", F.lit(""))), lexicon).orderBy("pos").collect()
     assert [(r["pos"], r["length"], r["cls"]) for r in rows] == [(0, 16, 4), (1, 15, 0), (2, 3, 2)]
+
+
+def test_sentence_join_path_equals_embedded_sets(spark):
+    from chatterlens.operators.sentiment import with_sentences
+    from chatterlens.plans import common as C
+    from tests.conftest import sf_dir
+
+    base = sf_dir("sf0.001")
+    posts = C.posts(spark, base).select("post_id", F.coalesce("text", F.lit("")).alias("text"))
+    lexicon = C.lexicon(spark, base)
+    embedded = {r["post_id"]: r["sentences"] for r in with_sentences(posts, lexicon).collect()}
+    joined = {r["post_id"]: r["sentences"] for r in with_sentences(posts, lexicon, limit=0).collect()}
+    assert embedded == joined
