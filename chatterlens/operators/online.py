@@ -261,3 +261,16 @@ def regression_predictions(points: DataFrame, versions: DataFrame, time: str = "
     w = F.coalesce(F.col("weight"), F.lit(0.0))
     b = F.coalesce(F.col("intercept"), F.lit(0.0))
     return joined.withColumn("prediction", w * F.col("features")[0] + b).drop("weight", "intercept")
+
+
+def kmeans_assign(points: DataFrame, centers: np.ndarray, features: str = "features") -> DataFrame:
+    """Add ``cluster``: the nearest of ``centers`` (lowest index on exact ties)."""
+    lit_centers = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centers])
+    return points.withColumn("cluster", nearest_center(F.col(features), lit_centers))
+
+
+def regression_predict(points: DataFrame, weights: list[float], intercept: float, features: str = "features") -> DataFrame:
+    """Add ``prediction`` = weights . features + intercept."""
+    w = F.array(*[F.lit(float(x)) for x in weights])
+    dot = F.aggregate(F.zip_with(F.col(features), w, lambda a, b: a * b), F.lit(float(intercept)), lambda s, x: s + x)
+    return points.withColumn("prediction", dot)

@@ -16,13 +16,6 @@ from chatterlens.operators.posts import filter_language, track_keywords
 from chatterlens.sources.lexicon import lexicon_word_sets
 
 
-def _scoring_sets(lexicon: DataFrame) -> tuple[list[str], list[str]]:
-    sets = lexicon_word_sets(lexicon)
-    if sets is None:
-        raise ValueError("word lists too large to embed; use lexicon_sentiment_join")
-    return sets
-
-
 def lexicon_sentiment(df: DataFrame, lexicon: DataFrame, text: str = "text", drop_neutral: bool = True,
                       key: str = "post_id") -> DataFrame:
     """Add ``score``: tokens (single-space pieces, lower-cased, wholly a-z) minus stop
@@ -97,6 +90,17 @@ def with_sentences_join(df: DataFrame, lexicon: DataFrame, text: str = "text", n
     return out.withColumn(name, F.coalesce(F.transform("_ps", lambda x: x["s"]), empty)).drop("_ps")
 
 
+def classify_sentences(df: DataFrame, lexicon: DataFrame | None = None, model=None, text: str = "text",
+                       key: str = "post_id") -> DataFrame:
+    """Sentence table with classes 0..4: from a user's pretrained Spark ML ``model``
+    when given, else from the word-list stand-in."""
+    if model is not None:
+        sentences = df.select(key, F.posexplode(S.split_sentences(F.col(text))).alias("pos", "sentence"))
+        sentences = sentences.withColumn("length", F.length("sentence").cast("int"))
+        return apply_sentence_model(sentences, model)
+    return sentence_table(df, lexicon, key, text)
+
+
 def sentence_table(df: DataFrame, lexicon: DataFrame, key: str = "post_id", text: str = "text") -> DataFrame:
     """One row per sentence: ``key, pos, sentence, length, cls``; texts without
     sentences give no rows."""

@@ -69,3 +69,16 @@ def status_counts(entries: DataFrame, size: str = "1 hour") -> DataFrame:
         .agg(F.count(F.lit(1)).alias("count"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "status", "count")
     )
+
+
+def with_log_time(entries: DataFrame, time_text: str = "time", apply_offset: bool = False) -> DataFrame:
+    """Add ``ts`` from a bracketed log time text (wall clock read as UTC, offset
+    ignored unless ``apply_offset``; null for text without a space or an invalid
+    date-time)."""
+    return entries.withColumn("ts", log_time(F.col(time_text), apply_offset))
+
+
+def status_timeline(counts: DataFrame) -> DataFrame:
+    """Status counts ordered by window and status (the order a complete-mode stream
+    re-emits on every trigger)."""
+    return counts.orderBy("window_start", "status")

@@ -55,3 +55,8 @@ def parse_labeled_points(lines: DataFrame, value: str = "value") -> DataFrame:
 def feed_rejects(parsed: DataFrame, *keys: str) -> DataFrame:
     """Rejected lines with their keys and raw ``value``."""
     return parsed.where(~F.col("valid")).select(*keys, "value")
+
+
+# Names used for these parsers elsewhere in the documentation.
+load_vectors = parse_vectors
+load_labeled_points = parse_labeled_points

@@ -109,3 +109,24 @@ def test_sentence_join_path_equals_embedded_sets(spark):
     embedded = {r["post_id"]: r["sentences"] for r in with_sentences(posts, lexicon).collect()}
     joined = {r["post_id"]: r["sentences"] for r in with_sentences(posts, lexicon, limit=0).collect()}
     assert embedded == joined
+
+
+def test_row_level_text_operators(spark, lexicon):
+    from chatterlens.operators.text import hashtag_entities, hashtag_tokens, remove_stop_words, tokenize, word_polarity
+
+    df = spark.createDataFrame([("the GOOD #Tag #tag! bad like", ["Tag", "TAG"])], "text string, hashtags array<string>")
+    row = word_polarity(remove_stop_words(tokenize(df), lexicon), lexicon).first()
+    assert row["words"] == ["good", "bad"] and row["polarities"] == [1, -1]
+    row = hashtag_entities(hashtag_tokens(df, as_string=True)).first()
+    assert row["hashtag_tokens"] == "#Tag #tag!" and row["tags"] == ["tag", "tag"]
+    assert remove_stop_words(tokenize(spark.createDataFrame([("the like",)], "text string")), lexicon).count() == 0
+
+
+def test_kmeans_assign_and_regression_predict(spark):
+    import numpy as np
+
+    from chatterlens.operators.online import kmeans_assign, regression_predict
+
+    df = spark.createDataFrame([([0.0, 1.0],), ([9.0, 9.0],)], "features array<double>")
+    assert [r["cluster"] for r in kmeans_assign(df, np.array([[0.0, 0.0], [10.0, 10.0]])).collect()] == [0, 1]
+    assert [r["prediction"] for r in regression_predict(df, [2.0, 1.0], 0.5).collect()] == [1.5, 27.5]
