@@ -51,16 +51,16 @@ def hashtag_occurrences(posts: DataFrame, time: str = "created_at", text: str =
     return posts.select(F.col(time).alias("ts"), F.explode(hashtag_pieces(as_text(text))).alias("tag"))
 
 
-def sliding_counts(events: DataFrame, key: str, time: str = "ts", size_s: int = 300, slide_s: int = 1) -> DataFrame:
-    """Count ``key`` values in windows of ``size_s`` seconds sliding by ``slide_s``.
-
-    Output: ``window_start, window_end, <key>, count`` for every window with a
-    positive count. Instead of copying each event into size/slide windows and
-    re-aggregating, events are first counted per pane (one slide), each pane adds
-    +c where its first window starts and -c after its last one, and a running sum
-    along each key gives segments of constant count that are expanded to their
-    windows once. The per-key running window holds at most two rows per pane, a
-    number bounded by the time span however many events a hot key has.
+def count_segments(events: DataFrame, key: str, time: str = "ts", size_s: int = 300, slide_s: int = 1) -> DataFrame:
+    """Runs of window starts with a constant positive count per ``key``.
+
+    Output: ``key, point, next, count``: every window starting in ``[point, next)``
+    (in epoch seconds, step ``slide_s``) holds ``count`` events of ``key``. Events
+    are counted per pane (one slide); each pane adds +c where its first window
+    starts and -c after its last one, and a running sum along each key gives the
+    runs. The per-key running window holds at most two rows per pane, a number
+    bounded by the time span however many events a hot key has, and no run is
+    longer than ``size_s``.
     """
     if size_s % slide_s:
         raise ValueError("window size must be a multiple of the slide")
@@ -71,22 +71,65 @@ def sliding_counts(events: DataFrame, key: str, time: str = "ts", size_s: int =
     )
     deltas = deltas.groupBy(key, "point").agg(F.sum("d").alias("d"))
     along = Window.partitionBy(key).orderBy("point")
-    segments = (
+    return (
         deltas.withColumn("count", F.sum("d").over(along.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("next", F.lead("point").over(along))
         .where(F.col("count") > 0)
+        .select(key, "point", "next", F.col("count").cast("long").alias("count"))
+    )
+
+
+def _expand(df: DataFrame, start: str, end: str, slide_s: int, size_s: int) -> DataFrame:
+    # The expansion multiplies rows by up to size/slide, so spread the (small) input
+    # over a fixed number of tasks first; adaptive execution would otherwise merge
+    # it into very few partitions ahead of the blow-up.
+    spread = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    starts = F.explode(F.sequence(F.col(start), F.col(end) - slide_s, F.lit(slide_s).cast("long")))
+    out = df.repartition(spread).withColumn("_start", starts)
+    return out.withColumn("window_start", F.timestamp_seconds("_start")).withColumn(
+        "window_end", F.timestamp_seconds(F.col("_start") + size_s)
+    )
+
+
+def sliding_counts(events: DataFrame, key: str, time: str = "ts", size_s: int = 300, slide_s: int = 1) -> DataFrame:
+    """Count ``key`` values in windows of ``size_s`` seconds sliding by ``slide_s``.
+
+    Output: ``window_start, window_end, <key>, count`` for every window with a
+    positive count, expanded once from :func:`count_segments` instead of copying
+    each event into size/slide windows and re-aggregating.
+    """
+    segments = count_segments(events, key, time, size_s, slide_s)
+    return _expand(segments, "point", "next", slide_s, size_s).select("window_start", "window_end", key, "count")
+
+
+def sliding_top_k(events: DataFrame, key: str, k: int = 10, time: str = "ts", size_s: int = 300, slide_s: int = 1) -> DataFrame:
+    """The ``k`` most frequent ``key`` values of every sliding window, ranked by count
+    then key: ``window_start, window_end, <key>, count, rank``.
+
+    Counts only change at the run boundaries of :func:`count_segments`, so windows
+    between two consecutive boundaries of *any* key share one ranking. Runs are
+    matched to the boundaries inside them (an equi-join on a bucket of ``size_s``,
+    as no run is longer), ranked once per boundary, and only the top ``k`` rows are
+    expanded to their windows.
+    """
+    segments = count_segments(events, key, time, size_s, slide_s)
+    points = segments.select(F.col("point").alias("p")).unionByName(segments.select(F.col("next").alias("p"))).distinct()
+    points = points.withColumn("bucket", F.floor(F.col("p") / size_s).cast("long"))
+    inside = Window.partitionBy("bucket").orderBy("p")
+    firsts = points.groupBy(F.col("bucket").alias("_b")).agg(F.min("p").alias("_next_bucket_first"))
+    bounds = (
+        points.withColumn("_lead", F.lead("p").over(inside))
+        .join(firsts, F.col("bucket") + 1 == F.col("_b"), "left")
+        .select("p", "bucket", F.coalesce("_lead", "_next_bucket_first").alias("p_next"))
+    )
+    spans = segments.withColumn(
+        "bucket",
+        F.explode(F.sequence(F.floor(F.col("point") / size_s).cast("long"), F.floor((F.col("next") - 1) / size_s).cast("long"))),
     )
-    starts = F.explode(F.sequence(F.col("point"), F.col("next") - slide_s, F.lit(slide_s).cast("long")))
-    # The expansion multiplies rows by up to size/slide, so spread the (small)
-    # segment table over a fixed number of tasks first; adaptive execution would
-    # otherwise merge it into very few partitions ahead of the blow-up.
-    spread = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    segments = segments.repartition(spread)
-    return segments.select(key, "count", starts.alias("_start")).select(
-        F.timestamp_seconds("_start").alias("window_start"),
-        F.timestamp_seconds(F.col("_start") + size_s).alias("window_end"),
-        key,
-        F.col("count").cast("long").alias("count"),
+    active = spans.join(bounds, "bucket").where((F.col("point") <= F.col("p")) & (F.col("p") < F.col("next")))
+    ranked = top_k_per_group(active.select(key, "count", "p", "p_next"), ["p"], [F.desc("count"), F.asc(key)], k)
+    return _expand(ranked, "p", "p_next", slide_s, size_s).select(
+        "window_start", "window_end", key, "count", F.col("rank").cast("int").alias("rank")
     )
 
 
@@ -96,7 +139,8 @@ def hashtag_counts(posts: DataFrame, size_s: int = 300, slide_s: int = 1, time:
 
 
 def trending_hashtags(counts: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` most used tags of each window, by count then tag, ranked 1..k."""
+    """The ``k`` most used tags of each window, by count then tag, ranked 1..k, from
+    per-window counts (used on streams, where windows arrive already counted)."""
     ranked = top_k_per_group(counts, ["window_start"], [F.desc("count"), F.asc("tag")], k)
     return ranked.select("window_start", "window_end", "tag", "count", F.col("rank").cast("int").alias("rank"))
 

@@ -179,3 +179,16 @@ def test_term_join_on_real_posts(spark):
     joined = {r["post_id"]: r["matched"] for r in track_keywords_join(posts, term_table(read_table(spark, base, "track_terms"))).collect()}
     literal = {r["post_id"]: r["matched"] for r in track_keywords(posts, terms).collect()}
     assert joined == literal
+
+
+def test_ranking_per_boundary_equals_ranking_every_window(spark):
+    from chatterlens.operators.trends import hashtag_counts, hashtag_occurrences, sliding_top_k, trending_hashtags
+    from chatterlens.plans import common as C
+    from tests.conftest import sf_dir
+    from tests.oracle import spark_rows
+
+    posts = C.posts(spark, sf_dir("sf0.001")).select("created_at", "text")
+    cols = ["window_start", "window_end", "tag", "count", "rank"]
+    fast = sorted(spark_rows(sliding_top_k(hashtag_occurrences(posts), "tag", 10), cols), key=repr)
+    every = sorted(spark_rows(trending_hashtags(hashtag_counts(posts), 10), cols), key=repr)
+    assert fast == every
