@@ -184,3 +184,8 @@ def flag_spam(posts: DataFrame, as_of: Column | None = None) -> DataFrame:
     for name in rules:
         clean = clean & F.col(name)
     return out.withColumn("spam", ~clean)
+
+
+def as_json_lines(df: DataFrame, name: str = "value") -> DataFrame:
+    """Each row as one JSON object (one line when written with ``write.text``)."""
+    return df.select(F.to_json(F.struct(*df.columns)).alias(name))

@@ -33,6 +33,54 @@ def dedupe_post_stream(posts: DataFrame, within: str = "3 days") -> DataFrame:
     return posts.withWatermark("received_at", within).dropDuplicatesWithinWatermark(["post_id"])
 
 
+# ------------------------------------------------------------------ posts ---
+
+def post_creation_times_stream(posts: DataFrame, checkpoint: str, sink: str = "console",
+                               trigger: dict | None = None, **options: str) -> StreamingQuery:
+    """Each post's id and creation time, printed (or written) batch by batch."""
+    return run_stream(posts.select("post_id", "created_at"), sink, checkpoint, trigger, **options)
+
+
+def post_preview_stream(posts: DataFrame, checkpoint: str, n: int = 10, trigger: dict | None = None) -> StreamingQuery:
+    """Print up to ``n`` posts of every arrival second as batches arrive."""
+    from chatterlens.streaming.sinks import preview
+
+    return run_stream(posts.select("post_id", "received_at", "text"), preview(n), checkpoint, trigger)
+
+
+def sliding_hashtag_counts_stream(posts: DataFrame, checkpoint: str, sink, size: str = "300 seconds",
+                                  slide: str = "1 second", trigger: dict | None = None) -> StreamingQuery:
+    """Sliding-window hashtag counts whose state is bounded by the window length: the
+    watermark trails the latest post time by ``size``, each window is emitted once
+    when it can no longer change (append mode) and its state is then dropped."""
+    from chatterlens.functions.text import hashtag_pieces
+
+    tags = posts.withWatermark("created_at", size).select("created_at", F.explode(hashtag_pieces("text")).alias("tag"))
+    counts = tags.groupBy(F.window("created_at", size, slide).alias("w"), "tag").agg(F.count(F.lit(1)).alias("count"))
+    counts = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "tag", "count")
+    return run_stream(counts, sink, checkpoint, trigger)
+
+
+def capped_archive_stream(posts: DataFrame, folder: str, checkpoint: str, cap: int = 1000,
+                          trigger: dict | None = None, poll_s: float = 1.0) -> StreamingQuery:
+    """Archive arriving posts by second until more than ``cap`` are written, then stop
+    the query. A restart after the cap writes nothing and stops at once."""
+    from chatterlens.streaming.sinks import capture_until
+
+    writer = capture_until(folder, cap)
+    spark = posts.sparkSession
+    rows = posts.where(F.col("text").isNotNull()).select("post_id", "created_at", "received_at", "text")
+    query = run_stream(rows, writer, checkpoint, trigger)
+    while query.isActive:
+        if writer.done(spark):
+            query.stop()
+            break
+        query.awaitTermination(poll_s)
+    if query.exception() is not None:
+        raise query.exception()
+    return query
+
+
 # ------------------------------------------------------------- log lines ---
 
 def ingest_log_files_stream(spark: SparkSession, watch_dir: str, table_dir: str, checkpoint: str,

@@ -280,3 +280,45 @@ def test_online_learners_streams_equal_table_forms(spark, scratch_dir, base):
     _run(model.score(scores.select("line_id", "label", "features", "received_at"), out, os.path.join(scratch_dir, "c-score"), NOW))
     got = spark.read.parquet(out).drop("batch")
     assert got.count() == learners.streaming_kmeans_labels(spark, base).count()
+
+
+def test_capped_archive_stream_stops_itself(spark, scratch_dir, base):
+    watch, out, ckpt = (os.path.join(scratch_dir, d) for d in ("watch", "out", "ckpt"))
+    _deduped_posts_by_arrival(spark, base, watch, 6)
+    stream = spark.readStream.schema(POSTS).option("maxFilesPerTrigger", 1).parquet(watch)
+    query = J.capped_archive_stream(stream, out, ckpt, cap=60, trigger={"processingTime": "1 second"})
+    assert not query.isActive
+    archived = K.read_batch_archive(spark, out)
+    expected = capped_batches(C.posts(spark, base).where(F.col("text").isNotNull()), 60)
+    assert _rows(archived, ["post_id"]) == _rows(expected, ["post_id"])
+
+
+def test_sliding_counts_stream_equals_table_on_final_windows(spark, scratch_dir):
+    t = dt.datetime(2024, 5, 6, 12, 0, 0)
+    # made-up posts for the test; the last one only moves the watermark on
+    rows = [(1, t, t, "en", "#a #b", None, None, None, None),
+            (2, t + dt.timedelta(seconds=30), t, "en", "#a", None, None, None, None),
+            (3, t + dt.timedelta(hours=1), t, "en", "#z", None, None, None, None)]
+    df = spark.createDataFrame(rows, POSTS)
+    df.coalesce(1).write.parquet(os.path.join(scratch_dir, "p0"))
+    stream = spark.readStream.schema(POSTS).parquet(os.path.join(scratch_dir, "p0"))
+    out = os.path.join(scratch_dir, "counts")
+    sink = lambda b, i: b.write.mode("overwrite").parquet(f"{out}/batch={i}")
+    _run(J.sliding_hashtag_counts_stream(stream, os.path.join(scratch_dir, "ckpt"), sink, trigger=NOW))
+    from chatterlens.operators.trends import hashtag_counts
+
+    got = spark.read.parquet(out).drop("batch").where(F.col("tag") != "#z")
+    cols = ["window_start", "window_end", "tag", "count"]
+    assert got.count() == 630 and _rows(got, cols) == _rows(hashtag_counts(df.where(F.col("post_id") < 3)), cols)
+
+
+def test_author_records_as_json_lines(spark, base):
+    import json
+
+    from chatterlens.operators.posts import as_json_lines
+    from chatterlens.plans import posts as P
+
+    records = P.thai_author_records(spark, base)
+    lines = [r["value"] for r in as_json_lines(records).collect()]
+    assert len(lines) == records.count() and all("\n" not in line for line in lines)
+    assert {json.loads(line)["post_id"] for line in lines} == {r["post_id"] for r in records.collect()}
