@@ -44,7 +44,7 @@ def tracked_posts(spark: SparkSession, base: str, condition=None) -> DataFrame:
     return track_keywords(posts_where(spark, base, cond), listed)
 
 
-# SQL fragments shared by the reference queries below (DuckDB dialect).
+# SQL fragments shared by the result statements of the jobs (DuckDB dialect).
 DEDUP_POSTS_SQL = (
     "SELECT * FROM posts QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY received_at) = 1"
 )

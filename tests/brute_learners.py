@@ -1,5 +1,5 @@
 """Straightforward single-machine versions of the online learners, used as a
-brute-force reference in the tests (small inputs only)."""
+brute-force check in the tests (small inputs only)."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ def parse_labeled(value):
     return None
 
 
-def kmeans_reference(feed: pd.DataFrame, k: int = 5):
+def kmeans_brute_force(feed: pd.DataFrame, k: int = 5):
     train = feed[feed.channel == "train"].copy()
     train["features"] = train.value.map(parse_vector)
     train = train[train.features.notna()].sort_values("line_id")
@@ -58,7 +58,7 @@ def kmeans_reference(feed: pd.DataFrame, k: int = 5):
     return init, versions
 
 
-def regression_reference(feed: pd.DataFrame):
+def regression_brute_force(feed: pd.DataFrame):
     train = feed[feed.channel == "train"].copy()
     train["parsed"] = train.value.map(parse_labeled)
     train = train[train.parsed.map(lambda p: p is not None and len(p[1]) == 1)]

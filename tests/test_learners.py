@@ -1,4 +1,4 @@
-"""Online learners against a brute-force single-machine reference, plus parsing and
+"""Online learners against a brute-force single-machine version, plus parsing and
 the nearest-centre rule."""
 
 import numpy as np
@@ -42,7 +42,7 @@ def test_split_rule_revives_a_dead_cluster():
 def test_kmeans_versions_match_brute_force(spark):
     base = sf_dir("sf0.001")
     feed = pd.read_parquet(f"{base}/cluster_feed.parquet")
-    init, expected = B.kmeans_reference(feed)
+    init, expected = B.kmeans_brute_force(feed)
     got = learners.kmeans_model_versions(spark, base).toPandas().sort_values(["batch_start", "cluster"])
     assert len(got) == 5 * len(expected)
     exp_centers = np.concatenate([v[1] for v in expected])
@@ -64,7 +64,7 @@ def test_kmeans_distributed_batches_equal_local_steps(spark):
 def test_kmeans_labels_use_the_model_of_their_second(spark):
     base = sf_dir("sf0.001")
     feed = pd.read_parquet(f"{base}/cluster_feed.parquet")
-    init, versions = B.kmeans_reference(feed)
+    init, versions = B.kmeans_brute_force(feed)
     times = [v[0] for v in versions]
     score = feed[feed.channel == "score"].copy()
     score["parsed"] = score.value.map(B.parse_labeled)
@@ -84,7 +84,7 @@ def test_kmeans_labels_use_the_model_of_their_second(spark):
 
 def test_regression_versions_match_brute_force(spark):
     base = sf_dir("sf0.001")
-    expected = B.regression_reference(pd.read_parquet(f"{base}/regression_feed.parquet"))
+    expected = B.regression_brute_force(pd.read_parquet(f"{base}/regression_feed.parquet"))
     got = learners.regression_model_versions(spark, base).toPandas().sort_values("batch_start")
     assert len(got) == len(expected)
     assert np.allclose(got["weight"].values, [e[1] for e in expected], atol=1e-12)
