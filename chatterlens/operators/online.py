@@ -115,21 +115,34 @@ def kmeans_versions(spark: SparkSession, points: DataFrame, k: int = 5, decay: f
     if init is None:
         init = initial_centers(points, k)
     model = KMeansModel(centers=init.copy(), weights=np.zeros(len(init)))
-    sizes = points.groupBy("batch_start").agg(F.count(F.lit(1)).alias("n")).orderBy("batch_start").collect()
     staged = _stage_by_batch(spark, points.select("batch_start", "line_id", "features"), "kmeans_points")
+    versions = apply_kmeans_batches(model, staged, decay, chunk_points)
+    schema = "batch_start timestamp, cluster int, center array<double>, weight double"
+    return spark.createDataFrame(versions, schema), init
+
+
+def apply_kmeans_batches(model: KMeansModel, points: DataFrame, decay: float = 1.0,
+                         chunk_points: int = 200_000) -> list[tuple]:
+    """Apply the batches of ``points(batch_start, line_id, features)`` to ``model`` in
+    time order and return the version rows written after each batch.
+
+    Batch sizes come from one small aggregate. A batch larger than ``chunk_points``
+    is assigned and summed by Spark; runs of smaller batches are fetched together,
+    never more than ``chunk_points`` points at a time, and stepped through locally.
+    """
+    sizes = points.groupBy("batch_start").agg(F.count(F.lit(1)).alias("n")).orderBy("batch_start").collect()
     versions = []
     for lo, hi, total in _chunks(sizes, chunk_points):
         if lo == hi and total > chunk_points:
-            counts, sums = _distributed_cluster_sums(staged.where(F.col("batch_start") == F.lit(lo)), model.centers)
+            counts, sums = _distributed_cluster_sums(points.where(F.col("batch_start") == F.lit(lo)), model.centers)
             apply_cluster_sums(model, counts, sums, decay)
             versions.extend(_version_rows(lo, model))
             continue
-        chunk = staged.where(F.col("batch_start").between(F.lit(lo), F.lit(hi))).select("batch_start", "line_id", "features").toPandas()
+        chunk = points.where(F.col("batch_start").between(F.lit(lo), F.lit(hi))).select("batch_start", "line_id", "features").toPandas()
         for batch_start, grp in chunk.sort_values(["batch_start", "line_id"]).groupby("batch_start", sort=True):
             kmeans_step(model, np.array(grp["features"].tolist(), dtype=float), decay)
             versions.extend(_version_rows(batch_start, model))
-    schema = "batch_start timestamp, cluster int, center array<double>, weight double"
-    return spark.createDataFrame(versions, schema), init
+    return versions
 
 
 def _version_rows(batch_start, model: KMeansModel) -> list[tuple]:

@@ -273,8 +273,9 @@ def hourly_post_volume_stream(posts: DataFrame, ledger_dir: str, result_dir: str
                               trigger: dict | None = None) -> StreamingQuery:
     """Posts and distinct authors per creation hour and language, late posts included.
 
-    Each batch appends its posts to a ledger (``batch=<id>``, rewritten on replay)
-    and recomputes only the hours it touched from the ledger, replacing those hour
+    Each batch appends its posts to a ledger partitioned by hour and batch
+    (``hour=<h>/batch=<id>``, rewritten on replay) and recomputes only the hours it
+    touched, reading just those ledger partitions and replacing those hour
     partitions of the result. Counting distinct post ids makes replays and repeated
     deliveries harmless.
     """
@@ -283,11 +284,13 @@ def hourly_post_volume_stream(posts: DataFrame, ledger_dir: str, result_dir: str
         spark = batch.sparkSession
         rows = batch.select("post_id", F.date_trunc("hour", "created_at").alias("hour_start"), "lang",
                             F.col("user.id").alias("user_id"))
-        rows.write.mode("overwrite").parquet(f"{ledger_dir}/batch={batch_id}")
-        hours = [r[0] for r in rows.select("hour_start").distinct().collect()]
+        rows = rows.withColumn("hour", F.date_format("hour_start", "yyyyMMddHH")).withColumn("batch", F.lit(batch_id))
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour", "batch").parquet(ledger_dir)
+        hours = [r[0] for r in rows.select("hour").distinct().collect()]
         if not hours:
             return
-        ledger = spark.read.parquet(ledger_dir).where(F.col("hour_start").isin(hours))
+        # partition pruning: only the touched hours' folders are read
+        ledger = spark.read.parquet(ledger_dir).where(F.col("hour").isin(hours))
         # a post keeps the hour and language of its first delivery
         firsts = ledger.groupBy("post_id").agg(F.min_by(F.struct("hour_start", "lang", "user_id"), "batch").alias("p")).select("p.*")
         counts = firsts.groupBy("hour_start", "lang").agg(
@@ -394,8 +397,10 @@ class OnlineKMeans:
     applied again, so replays and restarts leave the model unchanged.
     """
 
-    def __init__(self, spark: SparkSession, model_dir: str, init: np.ndarray, decay: float = 1.0):
+    def __init__(self, spark: SparkSession, model_dir: str, init: np.ndarray, decay: float = 1.0,
+                 chunk_points: int = 200_000):
         self.spark, self.model_dir, self.init, self.decay = spark, model_dir, np.asarray(init, dtype=float), decay
+        self.chunk_points = chunk_points
 
     def _current(self) -> tuple[O.KMeansModel, object]:
         if not path_exists(self.spark, self.model_dir):
@@ -413,11 +418,14 @@ class OnlineKMeans:
             rows = batch.select(F.date_trunc("second", "received_at").alias("batch_start"), "line_id", "features")
             if last is not None:
                 rows = rows.where(F.col("batch_start") > F.lit(last))
-            local = rows.toPandas()
-            for second, grp in local.sort_values(["batch_start", "line_id"]).groupby("batch_start", sort=True):
-                O.kmeans_step(model, np.array(grp["features"].tolist(), dtype=float), self.decay)
-                version = self.spark.createDataFrame(O._version_rows(second, model), "batch_start timestamp, cluster int, center array<double>, weight double")
-                version.write.mode("overwrite").parquet(f"{self.model_dir}/second={pd.Timestamp(second).strftime('%Y%m%dT%H%M%S')}")
+            rows = rows.persist()
+            versions = O.apply_kmeans_batches(model, rows, self.decay, self.chunk_points)
+            rows.unpersist()
+            schema = "batch_start timestamp, cluster int, center array<double>, weight double"
+            for i in range(0, len(versions), len(self.init)):
+                second = versions[i][0]
+                self.spark.createDataFrame(versions[i:i + len(self.init)], schema).write.mode("overwrite").parquet(
+                    f"{self.model_dir}/second={pd.Timestamp(second).strftime('%Y%m%dT%H%M%S')}")
 
         return run_stream(points, update, checkpoint, trigger)
 
