@@ -82,10 +82,18 @@ def longest_class(sentences: Column) -> Column:
     return best["cls"].cast("int")
 
 
-def sentiment_label(w: Column) -> Column:
-    """Label of a weighted class mean; ``w <= 0`` or ``w >= 5`` is NOT_UNDERSTOOD."""
+def _not_understood(w: Column, zero_is_very_negative: bool) -> Column:
+    return ((w < 0) if zero_is_very_negative else (w <= 0)) | (w >= 5)
+
+
+def sentiment_label(w: Column, zero_is_very_negative: bool = False) -> Column:
+    """Label of a weighted class mean; ``w <= 0`` or ``w >= 5`` is NOT_UNDERSTOOD.
+
+    With ``zero_is_very_negative`` a text whose sentences are all class 0 (w = 0)
+    is VERY_NEGATIVE instead; texts without sentences (w = -1) stay NOT_UNDERSTOOD.
+    """
     return (
-        F.when((w <= 0) | (w >= 5), F.lit(LABELS[0]))
+        F.when(_not_understood(w, zero_is_very_negative), F.lit(LABELS[0]))
         .when(w < 1, F.lit(LABELS[1]))
         .when(w < 2, F.lit(LABELS[2]))
         .when(w < 3, F.lit(LABELS[3]))
@@ -94,10 +102,10 @@ def sentiment_label(w: Column) -> Column:
     )
 
 
-def sentiment_score(w: Column) -> Column:
+def sentiment_score(w: Column, zero_is_very_negative: bool = False) -> Column:
     """Numeric score 0.0 .. 5.0 matching :func:`sentiment_label`."""
     return (
-        F.when((w <= 0) | (w >= 5), F.lit(LABEL_SCORES[0]))
+        F.when(_not_understood(w, zero_is_very_negative), F.lit(LABEL_SCORES[0]))
         .when(w < 1, F.lit(LABEL_SCORES[1]))
         .when(w < 2, F.lit(LABEL_SCORES[2]))
         .when(w < 3, F.lit(LABEL_SCORES[3]))

@@ -226,15 +226,19 @@ def regression_batch_sums(points: DataFrame) -> DataFrame:
 
 
 def regression_step(theta: np.ndarray, n: float, sx: float, sxx: float, sy: float, sxy: float,
-                    step: float = 0.1, iterations: int = 50, tol: float = 0.001) -> np.ndarray:
+                    step: float = 0.1, iterations: int = 50, tol: float = 0.001, intercept: bool = True) -> np.ndarray:
     """Least-squares gradient descent on one batch from its sums.
 
     With rows (x, 1) in X: theta -= (step / sqrt(t)) * (X'X theta - X'y) / n for
     t = 1..iterations; from t = 2 stop once the step is shorter than
     ``tol * max(|theta|, 1)``.
     """
-    xtx = np.array([[sxx, sx], [sx, n]], dtype=float)
-    xty = np.array([sxy, sy], dtype=float)
+    if intercept:
+        xtx = np.array([[sxx, sx], [sx, n]], dtype=float)
+        xty = np.array([sxy, sy], dtype=float)
+    else:  # rows (x, 0): the intercept stays at zero
+        xtx = np.array([[sxx, 0.0], [0.0, 0.0]], dtype=float)
+        xty = np.array([sxy, 0.0], dtype=float)
     theta = theta.astype(float).copy()
     for t in range(1, iterations + 1):
         new = theta - (step / math.sqrt(t)) * (xtx @ theta - xty) / n
@@ -246,12 +250,13 @@ def regression_step(theta: np.ndarray, n: float, sx: float, sxx: float, sy: floa
 
 
 def regression_versions(spark: SparkSession, points: DataFrame, step: float = 0.1, iterations: int = 50,
-                        reset_intercept: bool = False) -> DataFrame:
+                        reset_intercept: bool = False, intercept: bool = True) -> DataFrame:
     """Refit ``(weight, intercept)`` on each batch of ``points(batch_start, label,
     features)`` in time order, starting from zero and carrying weights over.
 
     ``reset_intercept`` restarts the intercept at 1.0 on every batch, as some online
-    trainers do; the default carries it over.
+    trainers do; the default carries it over. ``intercept=False`` fits a line
+    through the origin.
     """
     sums = regression_batch_sums(points).orderBy("batch_start").collect()
     theta = np.zeros(2)
@@ -259,7 +264,7 @@ def regression_versions(spark: SparkSession, points: DataFrame, step: float = 0.
     for r in sums:
         if reset_intercept:
             theta[1] = 1.0
-        theta = regression_step(theta, r["n"], r["sx"], r["sxx"], r["sy"], r["sxy"], step, iterations)
+        theta = regression_step(theta, r["n"], r["sx"], r["sxx"], r["sy"], r["sxy"], step, iterations, intercept=intercept)
         rows.append((r["batch_start"], float(theta[0]), float(theta[1]), int(r["n"])))
     return spark.createDataFrame(rows, "batch_start timestamp, weight double, intercept double, points bigint")
 

@@ -110,23 +110,23 @@ def sentence_table(df: DataFrame, lexicon: DataFrame, key: str = "post_id", text
     )
 
 
-def rollup_sentiment(df: DataFrame, sentences: str = "sentences") -> DataFrame:
+def rollup_sentiment(df: DataFrame, sentences: str = "sentences", zero_is_very_negative: bool = False) -> DataFrame:
     """Add longest_class, mean_class, weighted_mean, sentiment and sentiment_score
     from a sentence array column."""
     s = F.col(sentences)
-    return (
+    return label_sentiment(
         df.withColumn("longest_class", S.longest_class(s))
         .withColumn("mean_class", S.mean_class(s))
-        .withColumn("weighted_mean", S.weighted_mean(s))
-        .withColumn("sentiment", S.sentiment_label(F.col("weighted_mean")))
-        .withColumn("sentiment_score", S.sentiment_score(F.col("weighted_mean")))
+        .withColumn("weighted_mean", S.weighted_mean(s)),
+        zero_is_very_negative=zero_is_very_negative,
     )
 
 
-def label_sentiment(df: DataFrame, weighted: str = "weighted_mean") -> DataFrame:
+def label_sentiment(df: DataFrame, weighted: str = "weighted_mean", zero_is_very_negative: bool = False) -> DataFrame:
     """Map a weighted class mean to its label and numeric score."""
     w = F.col(weighted)
-    return df.withColumn("sentiment", S.sentiment_label(w)).withColumn("sentiment_score", S.sentiment_score(w))
+    return df.withColumn("sentiment", S.sentiment_label(w, zero_is_very_negative)).withColumn(
+        "sentiment_score", S.sentiment_score(w, zero_is_very_negative))
 
 
 def sentiment_records(posts: DataFrame, terms: list[str], lexicon: DataFrame, lang: str = "en",

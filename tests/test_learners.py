@@ -105,3 +105,8 @@ def test_regression_predictions_and_errors(spark):
         assert row.prediction == pytest.approx(w * x + b, abs=1e-12)
     errors = learners.regression_batch_errors(spark, base).toPandas()
     assert errors.points.sum() == len(preds)
+
+
+def test_regression_without_intercept_keeps_it_at_zero():
+    theta = O.regression_step(np.zeros(2), 3, 6.0, 14.0, 12.0, 28.0, intercept=False)
+    assert theta[1] == 0.0 and theta[0] > 0

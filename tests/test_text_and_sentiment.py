@@ -130,3 +130,11 @@ def test_kmeans_assign_and_regression_predict(spark):
     df = spark.createDataFrame([([0.0, 1.0],), ([9.0, 9.0],)], "features array<double>")
     assert [r["cluster"] for r in kmeans_assign(df, np.array([[0.0, 0.0], [10.0, 10.0]])).collect()] == [0, 1]
     assert [r["prediction"] for r in regression_predict(df, [2.0, 1.0], 0.5).collect()] == [1.5, 27.5]
+
+
+def test_zero_can_count_as_very_negative(spark):
+    from chatterlens.functions.sentiment import sentiment_label
+
+    df = spark.createDataFrame([(0.0,), (-1.0,), (0.5,)], "w double")
+    got = [r[0] for r in df.select(sentiment_label(F.col("w"), zero_is_very_negative=True)).collect()]
+    assert got == ["VERY_NEGATIVE", "NOT_UNDERSTOOD", "VERY_NEGATIVE"]
