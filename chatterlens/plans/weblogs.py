@@ -323,10 +323,13 @@ def landing_and_exit_pages(spark: SparkSession, base: str) -> DataFrame:
     """Per page: sessions that start on it and sessions that end on it."""
     cells = S.session_cells(_requests(spark, base), max_urls=1)
     sessions = S.sessions_from_cells(cells, max_urls=1)
-    landings = sessions.groupBy(F.col("landing_url").alias("url")).agg(F.count(F.lit(1)).alias("landings"))
-    exits = sessions.groupBy(F.col("exit_url").alias("url")).agg(F.count(F.lit(1)).alias("exits"))
-    return landings.join(exits, "url", "full").select(
-        "url", F.coalesce("landings", F.lit(0)).alias("landings"), F.coalesce("exits", F.lit(0)).alias("exits")
+    # one row per session end, so both counts come from a single aggregation
+    ends = sessions.select(F.explode(F.array(
+        F.struct(F.col("landing_url").alias("url"), F.lit(1).alias("l"), F.lit(0).alias("e")),
+        F.struct(F.col("exit_url").alias("url"), F.lit(0).alias("l"), F.lit(1).alias("e")),
+    )).alias("x"))
+    return ends.groupBy(F.col("x.url").alias("url")).agg(
+        F.sum("x.l").cast("long").alias("landings"), F.sum("x.e").cast("long").alias("exits")
     )
 
 
