@@ -486,3 +486,22 @@ SELECT hour_start, count(*) FILTER (WHERE NOT spam) AS posts, avg(sentiment_scor
   count(*) FILTER (WHERE spam) AS removed_spam
 FROM j GROUP BY 1 HAVING count(*) FILTER (WHERE NOT spam) > 0
 """
+
+
+def daily_language_sentiment(spark: SparkSession, base: str) -> DataFrame:
+    """Word-list sentiment per day and language tag: posts, mean score and the
+    positive and negative posts (score 0 kept)."""
+    scored = _scored_posts(spark, base, "created_at", "lang")
+    return scored.groupBy(_day(), "lang").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.avg("score").alias("mean_score"),
+        F.sum((F.col("score") > 0).cast("long")).alias("positive_posts"),
+        F.sum((F.col("score") < 0).cast("long")).alias("negative_posts"),
+    )
+
+
+DAILY_LANGUAGE_SENTIMENT_SQL = f"""
+SELECT CAST(created_at AS DATE) AS day, lang, count(*) AS posts, avg(score) AS mean_score,
+  count(*) FILTER (WHERE score > 0) AS positive_posts, count(*) FILTER (WHERE score < 0) AS negative_posts
+FROM ({_SCORED_POSTS_SQL}) GROUP BY 1, 2
+"""

@@ -374,3 +374,28 @@ def status_counts_with_watermark(spark: SparkSession, base: str, delay_s: int =
     window_end = F.date_trunc("hour", "ts") + F.expr("INTERVAL 1 HOUR")
     kept = entries.join(marks, "arrival").where(F.col("watermark").isNull() | (window_end > F.col("watermark")))
     return W.status_counts(kept)
+
+
+def daily_error_pages(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """The ten pages with most failed requests (status 400 and above) each day, with
+    client and server errors split and the distinct addresses that hit them."""
+    req = _requests(spark, base, "status").where(F.col("status") >= 400).select(
+        F.to_date("ts").alias("day"), "url", "ip", "status")
+    per_ip = req.groupBy("day", "url", "ip").agg(
+        F.count(F.lit(1)).alias("n"), F.sum((F.col("status") < 500).cast("long")).alias("c"))
+    counts = per_ip.groupBy("day", "url").agg(
+        F.sum("n").cast("long").alias("errors"), F.sum("c").cast("long").alias("client_errors"),
+        F.count(F.lit(1)).alias("visitors"))
+    counts = counts.withColumn("server_errors", F.col("errors") - F.col("client_errors"))
+    ranked = top_k_per_group(counts, ["day"], [F.desc("errors"), F.asc("url")], k)
+    return ranked.select("day", F.col("rank").cast("int"), "url", "errors", "client_errors", "server_errors", "visitors")
+
+
+DAILY_ERROR_PAGES_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(ts AS DATE) AS day,
+         CAST(row_number() OVER (PARTITION BY CAST(ts AS DATE) ORDER BY count(*) DESC, url) AS INTEGER) AS rank,
+         url, count(*) AS errors, count(*) FILTER (WHERE status < 500) AS client_errors,
+         count(*) FILTER (WHERE status >= 500) AS server_errors, count(DISTINCT ip) AS visitors
+  FROM ({REQUESTS_SQL}) WHERE status >= 400 GROUP BY CAST(ts AS DATE), url) WHERE rank <= 10
+"""
