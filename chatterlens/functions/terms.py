@@ -42,11 +42,16 @@ def matched_needles(text: Column | str, needles: list[str]) -> Column:
 
 
 def mentions_any(text: Column | str, terms: list[str]) -> Column:
-    """True when the text holds any term as a whole term, in any case."""
+    """True when the text holds any term as a whole term, in any case.
+
+    One pattern with a single boundary test on each side of an alternation of the
+    terms (longest first), so each text position is checked once for all terms.
+    """
     lowered = F.lower(as_text(text))
     if not terms:
         return F.lit(False)
-    return lowered.rlike("|".join(f"(?:{whole_term_pattern(t)})" for t in terms))
+    alternatives = "|".join(escape_regex(t) for t in sorted(terms, key=len, reverse=True))
+    return lowered.rlike(f"(?<!{WORD_CHAR})(?:{alternatives})(?!{WORD_CHAR})")
 
 
 # A maximal run of letters/digits, or of anything else: together they tile a text.
