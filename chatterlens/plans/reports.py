@@ -16,7 +16,7 @@ from chatterlens.plans.common import (
 )
 from chatterlens.plans.posts import SPAM_FLAGS_SQL
 from chatterlens.plans.sentiment import SENTIMENT_RECORDS_EXPORT_SQL
-from chatterlens.sources.lexicon import lexicon_word_sets
+from chatterlens.sources.lexicon import LITERAL_SET_LIMIT
 
 
 def _day(col: str = "created_at"):
@@ -218,9 +218,12 @@ FROM ({DEDUP_POSTS_SQL}) GROUP BY 1, 2
 def post_word_counts_by_language(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     """The twenty most frequent non-stop letter words of each language."""
     lexicon = C.lexicon(spark, base)
-    stops = [r["word"] for r in lexicon.where(F.col("is_stop") & F.col("word").rlike(r"\A[a-z]+\z")).select("word").collect()]
+    stop_table = lexicon.where(F.col("is_stop") & F.col("word").rlike(r"\A[a-z]+\z")).select("word")
+    stops = [r["word"] for r in stop_table.limit(LITERAL_SET_LIMIT + 1).collect()]
     words = C.posts(spark, base).select("lang", F.explode(letter_words("text")).alias("word"))
-    if stops:
+    if len(stops) > LITERAL_SET_LIMIT:
+        words = words.join(stop_table, "word", "left_anti")
+    elif stops:
         words = words.where(~F.col("word").isin(stops))
     counts = words.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("count"))
     ranked = top_k_per_group(counts, ["lang"], [F.desc("count"), F.asc("word")], k)
