@@ -322,3 +322,47 @@ def test_author_records_as_json_lines(spark, base):
     lines = [r["value"] for r in as_json_lines(records).collect()]
     assert len(lines) == records.count() and all("\n" not in line for line in lines)
     assert {json.loads(line)["post_id"] for line in lines} == {r["post_id"] for r in records.collect()}
+
+
+def test_watermarked_status_counts_drop_lines_of_closed_windows(spark, scratch_dir):
+    t = dt.datetime(2024, 5, 6, 10, 0, 0)
+
+    def line(i, when):
+        # made-up log line for the test
+        return ("f", i, f'10.0.0.1 - - [{when:%d/%b/%Y:%H:%M:%S} +0000] "GET /x HTTP/1.1" 200 1 "-" "test"')
+
+    watch = os.path.join(scratch_dir, "watch")
+    # Spark drops late rows against the watermark of the batch before last, so a
+    # quiet batch separates the jump of the watermark from the late line.
+    batches = [
+        [line(0, t), line(1, t + dt.timedelta(minutes=5))],
+        [line(2, t + dt.timedelta(hours=3))],               # moves the watermark to 12:30
+        [line(7, t + dt.timedelta(hours=3, seconds=30))],
+        [line(3, t + dt.timedelta(minutes=10)), line(4, t + dt.timedelta(hours=3, minutes=1))],  # 10:10 is too late
+        [line(5, t + dt.timedelta(hours=6))],               # closes the 13:00 window
+        [line(6, t + dt.timedelta(hours=6, minutes=1))],
+    ]
+    for i, rows in enumerate(batches):
+        path = os.path.join(watch, f"part-{i}.parquet")
+        os.makedirs(watch, exist_ok=True)
+        pq.write_table(pa.table({"source_file": [r[0] for r in rows], "byte_offset": pa.array([r[1] for r in rows], pa.int64()),
+                                 "value": [r[2] for r in rows]}), path)
+        _stamp(path)
+    stream = spark.readStream.schema(ACCESS_LINES).option("maxFilesPerTrigger", 1).parquet(watch)
+    q = J.status_counts_with_watermark_stream(stream, os.path.join(scratch_dir, "ckpt"), query_name="wm_counts", trigger=NOW)
+    _run(q)
+    got = {(r["window_start"], r["count"]) for r in spark.table("wm_counts").collect()}
+    assert got == {(t, 2), (t + dt.timedelta(hours=3), 3)}
+
+
+def test_line_feed_reads_any_streaming_source(spark, scratch_dir):
+    from chatterlens.sources.tables import line_feed
+
+    folder = os.path.join(scratch_dir, "lines")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.txt"), "w") as fh:
+        fh.write("[1,2]\n[3,4]\n")
+    feed = line_feed(spark, "text", path=folder)
+    q = J.run_stream(feed, "memory", os.path.join(scratch_dir, "ckpt"), NOW, query_name="feed_lines")
+    _run(q)
+    assert sorted(r["value"] for r in spark.table("feed_lines").collect()) == ["[1,2]", "[3,4]"]
