@@ -89,6 +89,31 @@ def filter_contains(posts: DataFrame, needles: list[str], text: str = "text") ->
     return posts.withColumn("matched", matched_needles(text, lowered)).where(F.size("matched") > 0)
 
 
+def filter_contains_join(posts: DataFrame, needles: DataFrame, text: str = "text", key: str = "post_id",
+                         gram: int = 3) -> DataFrame:
+    """Exact substring matching against a needle table of any size (``needle``).
+
+    Needles of at least ``gram`` characters are indexed by their first ``gram``
+    characters; every ``gram``-character window of each lower-cased text is joined to
+    that index and candidates are verified by comparing the substring. Shorter
+    needles are few by nature (bounded by the alphabet) and are checked directly.
+    Adds ``matched`` and keeps only posts with at least one needle.
+    """
+    table = needles.select(F.lower("needle").alias("needle")).where(F.col("needle") != "").distinct()
+    lowered = F.lower(F.col(text))
+    starts = F.sequence(F.lit(1), F.greatest(F.length(lowered) - gram + 1, F.lit(1)))
+    windows = posts.select(key, lowered.alias("_lt"), F.explode(starts).alias("_at")).withColumn(
+        "prefix", F.substring("_lt", F.col("_at"), gram))
+    long_needles = table.where(F.length("needle") >= gram).withColumn("prefix", F.substring("needle", 1, gram))
+    hits = windows.join(long_needles, "prefix").where(
+        F.substring("_lt", F.col("_at"), F.length("needle")) == F.col("needle")).select(key, "needle")
+    short = [r["needle"] for r in table.where(F.length("needle") < gram).collect()]
+    if short:
+        hits = hits.unionByName(posts.select(key, F.explode(matched_needles(text, short)).alias("needle")))
+    found = hits.groupBy(key).agg(F.array_sort(F.collect_set("needle")).alias("matched"))
+    return posts.join(found, key)
+
+
 def with_text_length(posts: DataFrame, unit: str = "chars", text: str = "text", name: str = "text_length") -> DataFrame:
     """Add the text length in code points (``chars``) or UTF-16 units (``utf16``)."""
     if unit == "chars":

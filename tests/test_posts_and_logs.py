@@ -192,3 +192,19 @@ def test_ranking_per_boundary_equals_ranking_every_window(spark):
     fast = sorted(spark_rows(sliding_top_k(hashtag_occurrences(posts), "tag", 10), cols), key=repr)
     every = sorted(spark_rows(trending_hashtags(hashtag_counts(posts), 10), cols), key=repr)
     assert fast == every
+
+
+def test_substring_join_equals_literal_needles(spark):
+    from chatterlens.operators.posts import filter_contains_join
+    from chatterlens.plans import common as C
+    from chatterlens.sources.tables import read_table
+    from tests.conftest import sf_dir
+
+    base = sf_dir("sf0.01")
+    posts = C.posts(spark, base).select("post_id", "text")
+    terms = read_table(spark, base, "track_terms")
+    needles = [r["term"] for r in terms.collect()] + ["a", "ab", "ไทย", ""]
+    table = spark.createDataFrame([(n,) for n in needles], "needle string")
+    joined = {r["post_id"]: r["matched"] for r in filter_contains_join(posts, table).collect()}
+    literal = {r["post_id"]: r["matched"] for r in filter_contains(posts, needles).collect()}
+    assert joined == literal

@@ -138,3 +138,13 @@ def test_zero_can_count_as_very_negative(spark):
     df = spark.createDataFrame([(0.0,), (-1.0,), (0.5,)], "w double")
     got = [r[0] for r in df.select(sentiment_label(F.col("w"), zero_is_very_negative=True)).collect()]
     assert got == ["VERY_NEGATIVE", "NOT_UNDERSTOOD", "VERY_NEGATIVE"]
+
+
+def test_row_level_operators_join_beyond_the_literal_limit(spark, lexicon):
+    from chatterlens.operators.text import remove_stop_words, tokenize, word_polarity
+
+    df = spark.createDataFrame([(1, "the GOOD good bad like x"), (2, "the and"), (3, "hate")], "post_id long, text string")
+    small = word_polarity(remove_stop_words(tokenize(df), lexicon), lexicon)
+    large = word_polarity(remove_stop_words(tokenize(df), lexicon, limit=0), lexicon, limit=0)
+    rows = lambda d: sorted((r["post_id"], r["words"], r["polarities"]) for r in d.collect())
+    assert rows(small) == rows(large) == [(1, ["good", "good", "bad", "x"], [1, 1, -1, 0]), (3, ["hate"], [-1])]
