@@ -35,18 +35,17 @@ def session_cells(requests: DataFrame, gap_s: int = GAP_SECONDS, max_urls: int =
     if cell_s > gap_s:
         raise ValueError("cells must not be wider than the idle gap")
     r = requests.select("ip", "ts", "url").withColumn("cell", _cell("ts", cell_s))
+    # partial (map-side) aggregation per cell; the last page is the greatest (ts, url)
     stats = r.groupBy("ip", "cell").agg(
-        F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+        F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+        F.max_by("url", F.struct("ts", "url")).alias("last_url"),
     )
     heads = (
         top_k_per_group(r, ["ip", "cell"], [F.asc("ts"), F.asc("url")], max_urls, "_r")
         .groupBy("ip", "cell")
         .agg(F.array_sort(F.collect_list(F.struct("ts", "url"))).alias("head"))
     )
-    tails = top_k_per_group(r, ["ip", "cell"], [F.desc("ts"), F.desc("url")], 1, "_r").select(
-        "ip", "cell", F.col("url").alias("last_url")
-    )
-    cells = stats.join(heads, ["ip", "cell"]).join(tails, ["ip", "cell"])
+    cells = stats.join(heads, ["ip", "cell"])
     along = Window.partitionBy("ip").orderBy("cell")
     gap_us = gap_s * 1_000_000
     prev_last = F.lag("last_ts").over(along)
