@@ -8,7 +8,6 @@ checkpoint neither loses nor repeats output.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterator
 
 import numpy as np
@@ -484,9 +483,3 @@ class OnlineRegression:
             out.select("line_id", "label", "prediction", "model_batch").write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
 
         return run_stream(points, predict, checkpoint, trigger)
-
-
-def utc(ts) -> dt.datetime:
-    """A naive UTC datetime of a pandas or Python timestamp."""
-    t = pd.Timestamp(ts)
-    return (t.tz_convert("UTC").tz_localize(None) if t.tzinfo else t).to_pydatetime()

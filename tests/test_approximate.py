@@ -1,6 +1,5 @@
 """Sketch-based jobs stay within their stated error of the exact answer."""
 
-import duckdb
 import numpy as np
 
 from chatterlens.plans import reports, weblogs
