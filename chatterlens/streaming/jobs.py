@@ -47,6 +47,28 @@ def post_preview_stream(posts: DataFrame, checkpoint: str, n: int = 10, trigger:
     return run_stream(posts.select("post_id", "received_at", "text"), preview(n), checkpoint, trigger)
 
 
+def sentiment_export_stream(posts: DataFrame, terms: list[str], lexicon: DataFrame, target: str, checkpoint: str,
+                            lang: str = "en", within: str = "3 days", trigger: dict | None = None) -> StreamingQuery:
+    """Sentence-based sentiment records of tracked posts, written as one JSON search
+    document per post (``_id`` = post id). Repeated deliveries within ``within`` are
+    dropped; per-batch folders make replays and restarts idempotent."""
+    from chatterlens.operators.sentiment import sentiment_records
+    from chatterlens.streaming.sinks import export_documents
+
+    records = sentiment_records(dedupe_post_stream(posts, within), terms, lexicon, lang)
+    return run_stream(records, export_documents(target), checkpoint, trigger)
+
+
+def archive_posts_stream(posts: DataFrame, folder: str, checkpoint: str, fmt: str = "json", within: str = "3 days",
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Archive every non-empty arrival second of posts (first deliveries) to its own
+    folder as JSON lines (or plain text with ``fmt="text"``)."""
+    from chatterlens.streaming.sinks import archive_batches
+
+    rows = dedupe_post_stream(posts, within).select("post_id", "created_at", "received_at", "text")
+    return run_stream(rows, archive_batches(rows, folder, fmt), checkpoint, trigger)
+
+
 def sliding_hashtag_counts_stream(posts: DataFrame, checkpoint: str, sink, size: str = "300 seconds",
                                   slide: str = "1 second", trigger: dict | None = None) -> StreamingQuery:
     """Sliding-window hashtag counts whose state is bounded by the window length: the

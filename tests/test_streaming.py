@@ -366,3 +366,20 @@ def test_line_feed_reads_any_streaming_source(spark, scratch_dir):
     q = J.run_stream(feed, "memory", os.path.join(scratch_dir, "ckpt"), NOW, query_name="feed_lines")
     _run(q)
     assert sorted(r["value"] for r in spark.table("feed_lines").collect()) == ["[1,2]", "[3,4]"]
+
+
+def test_export_and_archive_streams_drop_repeated_deliveries(spark, scratch_dir, base):
+    watch = os.path.join(scratch_dir, "watch")
+    raw = pq.read_table(f"{base}/posts.parquet")
+    raw = raw.take(pc.sort_indices(raw, [("received_at", "ascending")]))
+    _write_slices(raw, watch, _split(raw.num_rows, 2))
+    stream = spark.readStream.schema(POSTS).option("maxFilesPerTrigger", 1).parquet(watch)
+    docs, arch = os.path.join(scratch_dir, "docs"), os.path.join(scratch_dir, "archive")
+    _run(J.sentiment_export_stream(stream, C.terms(spark, base), C.lexicon(spark, base), docs, os.path.join(scratch_dir, "c1"), trigger=NOW))
+    written = spark.read.json(docs)
+    from chatterlens.plans import sentiment as S
+
+    assert sorted(r["_id"] for r in written.collect()) == sorted(r["post_id"] for r in S.sentiment_records_export(spark, base).collect())
+    _run(J.archive_posts_stream(stream, arch, os.path.join(scratch_dir, "c2"), trigger=NOW))
+    back = K.read_batch_archive(spark, arch)
+    assert back.count() == back.select("post_id").distinct().count() == C.posts(spark, base).count()
