@@ -395,6 +395,25 @@ def upsert_authors(spark: SparkSession, table_dir: str, posts: DataFrame, versio
     return author_view(spark.read.parquet(f"{table_dir}/version={version}"))
 
 
+def author_upsert_stream(posts: DataFrame, table_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the author table current from a post stream: each micro-batch is merged
+    into a new version ``version=<batch id>`` built from the previous one, so a
+    replayed batch rebuilds the same version and nothing is counted twice."""
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        upsert_authors(batch.sparkSession, table_dir, batch, batch_id)
+
+    return run_stream(posts, merge, checkpoint, trigger)
+
+
+def latest_authors(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest version of an author table kept by :func:`author_upsert_stream`."""
+    ledger = _latest_version(spark, table_dir, 1 << 62)
+    if ledger is None:
+        raise ValueError(f"no author table under {table_dir}")
+    return author_view(ledger)
+
+
 def author_view(ledger: DataFrame) -> DataFrame:
     """Author rows from the post ledger of :func:`upsert_authors`."""
     from chatterlens.plans.reports import PROFILE_FIELDS

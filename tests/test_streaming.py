@@ -383,3 +383,14 @@ def test_export_and_archive_streams_drop_repeated_deliveries(spark, scratch_dir,
     _run(J.archive_posts_stream(stream, arch, os.path.join(scratch_dir, "c2"), trigger=NOW))
     back = K.read_batch_archive(spark, arch)
     assert back.count() == back.select("post_id").distinct().count() == C.posts(spark, base).count()
+
+
+def test_author_upsert_stream_matches_table_and_restart_adds_nothing(spark, scratch_dir, base):
+    watch, table, ckpt = (os.path.join(scratch_dir, d) for d in ("watch", "authors", "ckpt"))
+    raw = pq.read_table(f"{base}/posts.parquet")
+    _write_slices(raw, watch, _split(raw.num_rows, 3))
+    stream = spark.readStream.schema(POSTS).option("maxFilesPerTrigger", 1).parquet(watch)
+    _run(J.author_upsert_stream(stream, table, ckpt, trigger=NOW))
+    _run(J.author_upsert_stream(stream, table, ckpt, trigger=NOW))
+    cols = ["user_id", "screen_name", "followers_count", "first_post_at", "last_post_at", "posts"]
+    assert _rows(J.latest_authors(spark, table), cols) == _rows(reports.author_latest_profile(spark, base), cols)
