@@ -394,3 +394,17 @@ def test_author_upsert_stream_matches_table_and_restart_adds_nothing(spark, scra
     _run(J.author_upsert_stream(stream, table, ckpt, trigger=NOW))
     cols = ["user_id", "screen_name", "followers_count", "first_post_at", "last_post_at", "posts"]
     assert _rows(J.latest_authors(spark, table), cols) == _rows(reports.author_latest_profile(spark, base), cols)
+
+
+def test_status_counts_stream_restart_does_not_double_count(spark, scratch_dir, base):
+    lines = weblogs.ingest_log_files(spark, base).toPandas()
+    table = pa.Table.from_pandas(lines, preserve_index=False)
+    watch, ckpt = os.path.join(scratch_dir, "watch"), os.path.join(scratch_dir, "ckpt")
+    halves = _split(table.num_rows, 2)
+    _write_slices(table, watch, halves[:1], prefix="first")
+    stream = spark.readStream.schema(ACCESS_LINES).option("maxFilesPerTrigger", 1).parquet(watch)
+    _run(J.hourly_status_counts_stream(stream, ckpt, query_name="counts_restart", trigger=NOW))
+    _write_slices(table, watch, halves[1:], prefix="second")
+    _run(J.hourly_status_counts_stream(stream, ckpt, query_name="counts_restart", trigger=NOW))
+    cols = ["window_start", "window_end", "status", "count"]
+    assert _rows(spark.table("counts_restart"), cols) == _rows(weblogs.hourly_status_counts(spark, base), cols)
