@@ -106,9 +106,13 @@ def track_clickstreams(requests: DataFrame, gap_s: int = GAP_SECONDS, max_urls:
     the rank inside the cell, so no task ever sorts a whole address.
     """
     cells = session_cells(requests, gap_s, max_urls, cell_s=1)
-    sessions = sessions_from_cells(cells, max_urls).select("ip", "session", "clickstream")
-    cell_info = cells.select("ip", "cell", "session", "offset", "session_start").join(sessions, ["ip", "session"])
-    r = requests.withColumn("cell", _cell("ts", 1)).join(cell_info, ["ip", "cell"])
+    # the session's first pages, gathered over its cells by a window on the cell table
+    # (same partitioning as the offsets, so no extra shuffle or join)
+    whole = Window.partitionBy("ip", "session")
+    heads = F.collect_list(F.when(F.col("offset") < max_urls, F.col("head"))).over(whole)
+    first_pages = F.transform(F.slice(F.array_sort(F.flatten(heads)), 1, max_urls), lambda x: x["url"])
+    cell_info = cells.select("ip", "cell", "session", "offset", "session_start", first_pages.alias("clickstream"))
+    r = requests.withColumn("cell", _cell("ts", 1)).join(cell_info.drop("session"), ["ip", "cell"])
     inside = Window.partitionBy("ip", "cell").orderBy("ts", "url", "source_file", "byte_offset")
     count = (F.col("offset") + F.row_number().over(inside)).cast("long")
     return r.withColumn("request_count", count).select(
