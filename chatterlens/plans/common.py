@@ -14,10 +14,15 @@ def posts(spark: SparkSession, base: str) -> DataFrame:
     return ingest_posts(read_table(spark, base, "posts"))
 
 
-def posts_where(spark: SparkSession, base: str, condition) -> DataFrame:
+def posts_where(spark: SparkSession, base: str, condition, columns: list | None = None) -> DataFrame:
     """Posts (first deliveries) that satisfy a selective ``condition``; see
-    :func:`chatterlens.sources.posts.ingest_posts_where`."""
-    return ingest_posts_where(read_table(spark, base, "posts"), condition)
+    :func:`chatterlens.sources.posts.ingest_posts_where`. ``columns`` (which must
+    keep ``post_id``, ``received_at`` and what ``condition`` reads) narrows the scan
+    to nested fields that the join would otherwise read whole."""
+    posts = read_table(spark, base, "posts")
+    if columns is not None:
+        posts = posts.select(*columns)
+    return ingest_posts_where(posts, condition)
 
 
 def lexicon(spark: SparkSession, base: str) -> DataFrame:

@@ -340,10 +340,12 @@ GROUP BY f.tag, f.first_seen
 
 def geo_post_grid(spark: SparkSession, base: str) -> DataFrame:
     """Geotagged posts and authors per one-degree latitude/longitude cell."""
-    posts = C.posts_where(spark, base, F.col("geo.latitude").isNotNull() & F.col("geo.longitude").isNotNull())
+    columns = ["post_id", "received_at", F.col("geo.latitude").alias("lat"), F.col("geo.longitude").alias("lon"),
+               F.col("user.id").alias("user_id")]
+    posts = C.posts_where(spark, base, F.col("lat").isNotNull() & F.col("lon").isNotNull(), columns)
     return posts.groupBy(
-        F.floor("geo.latitude").cast("int").alias("lat_cell"), F.floor("geo.longitude").cast("int").alias("lon_cell")
-    ).agg(F.count(F.lit(1)).alias("posts"), F.count_distinct("user.id").alias("authors"))
+        F.floor("lat").cast("int").alias("lat_cell"), F.floor("lon").cast("int").alias("lon_cell")
+    ).agg(F.count(F.lit(1)).alias("posts"), F.count_distinct("user_id").alias("authors"))
 
 
 GEO_POST_GRID_SQL = f"""
