@@ -34,19 +34,23 @@ def terms(spark: SparkSession, base: str) -> list[str] | None:
     return load_terms(read_table(spark, base, "track_terms"))
 
 
-def tracked_posts(spark: SparkSession, base: str, condition=None) -> DataFrame:
+def tracked_posts(spark: SparkSession, base: str, condition=None, columns: list | None = None) -> DataFrame:
     """First deliveries mentioning a tracked term (and meeting ``condition``), with the
-    sorted ``matched`` terms; patterns for small term tables, a join for large ones."""
+    sorted ``matched`` terms; patterns for small term tables, a join for large ones.
+    ``columns`` narrows the scan as in :func:`posts_where` (keep ``text``)."""
     from chatterlens.functions.terms import mentions_any
     from chatterlens.operators.posts import track_keywords, track_keywords_join
     from chatterlens.sources.lexicon import term_table
 
     listed = terms(spark, base)
     if listed is None:
-        selected = posts(spark, base) if condition is None else posts_where(spark, base, condition)
+        if condition is None:
+            selected = posts(spark, base) if columns is None else ingest_posts(read_table(spark, base, "posts").select(*columns))
+        else:
+            selected = posts_where(spark, base, condition, columns)
         return track_keywords_join(selected, term_table(read_table(spark, base, "track_terms")))
     cond = mentions_any("text", listed) if condition is None else condition & mentions_any("text", listed)
-    return track_keywords(posts_where(spark, base, cond), listed)
+    return track_keywords(posts_where(spark, base, cond, columns), listed)
 
 
 # SQL fragments shared by the result statements of the jobs (DuckDB dialect).

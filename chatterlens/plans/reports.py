@@ -372,7 +372,8 @@ SELECT CAST(created_at AS DATE) AS day, sentiment, count(*) AS posts FROM ({SENT
 
 def tracked_term_mentions_hourly(spark: SparkSession, base: str) -> DataFrame:
     """Posts and authors mentioning each tracked term per hour, all languages."""
-    tracked = C.tracked_posts(spark, base).withColumn("user_id", F.col("user.id"))
+    columns = ["post_id", "received_at", "created_at", "text", F.col("user.id").alias("user_id")]
+    tracked = C.tracked_posts(spark, base, columns=columns)
     return tracked.select(F.explode("matched").alias("term"), _hour(), "user_id").groupBy("term", "hour_start").agg(
         F.count(F.lit(1)).alias("posts"), F.count_distinct("user_id").alias("authors")
     )
