@@ -88,29 +88,29 @@ def _weights(count: int) -> np.ndarray:
 def _search(buffer: list[tuple], indexes: list[FMIndex], window: int) -> pa.RecordBatch:
     """First and last window of each buffered segment that a smaller document holds too.
 
-    All windows of a segment overlap, so these two tell which words are covered. Ends are
-    tried from the left until one matches ``window`` words back, and then from the right.
+    All windows of a segment overlap, so these two tell which words are covered. The outer
+    windows are searched first, and the others only where an outer one is not held.
     """
     anchors, contents, docs, windows, words = zip(*buffer)
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
     counts, docs = np.array(windows), np.array(docs)
-    first, last = np.full(len(buffer), -1), np.full(len(buffer), -1)
+    first, last = counts.copy(), np.full(len(buffer), -1)
     flat = np.concatenate(words)
     for index in indexes:
         symbols = index.symbols(flat)
-        for found, step in ((first, 1), (last, -1)):
-            at = np.zeros(len(buffer), np.int64) if step > 0 else counts - 1
-            open_ = np.arange(len(buffer)) if step > 0 else np.flatnonzero(hit)
-            hit = np.zeros(len(buffer), bool)
-            while len(open_):
-                whole = index.match_lengths(symbols, starts[open_] + at[open_] + window, docs[open_], window) == window
-                hit[open_[whole]] = True
-                open_ = open_[~whole]
-                at[open_] += step
-                open_ = open_[(at[open_] >= 0) & (at[open_] < counts[open_])]
-            known = found[hit] >= 0
-            found[hit] = np.where(known, np.minimum(found[hit] * step, at[hit] * step) * step, at[hit])
+
+        def note(segment: np.ndarray, at: np.ndarray) -> None:
+            whole = index.match_lengths(symbols, starts[segment] + at + window, docs[segment], window) == window
+            np.minimum.at(first, segment[whole], at[whole])
+            np.maximum.at(last, segment[whole], at[whole])
+
+        every = np.arange(len(buffer))
+        note(np.tile(every, 2), np.concatenate([np.zeros_like(counts), counts - 1]))
+        partly = np.flatnonzero(((first > 0) | (last < counts - 1)) & (counts > 2))
+        inner = np.repeat(partly, counts[partly] - 2)
+        note(inner, np.arange(len(inner)) - np.repeat(np.cumsum(counts[partly] - 2) - counts[partly] + 2, counts[partly] - 2) + 1)
+    first[last < 0] = -1
     return pa.RecordBatch.from_arrays([pa.array(np.array(c)) for c in (anchors, contents, first, last)],
                                       ["anchor", "content", "first", "last"])
 
