@@ -124,21 +124,21 @@ def pack(pieces: DataFrame, ties: list[str], length: int = 1024, lanes: int = 64
     counts: dict[int, int] = {}
     before = []
     for size, lane, count in loads:
-        before.append({"l": size, "k": lane, "before": counts.get(size, 0)})
+        before.append({"_l": size, "_k": lane, "_before": counts.get(size, 0)})
         counts[size] = counts.get(size, 0) + count
 
     def table(rows: list[dict], kind: str) -> DataFrame:
         return F.broadcast(spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{kind}>>"))))
 
-    names = ("n", "first", "past", "sequence", "each", "base")
+    names = ("_n", "_first", "_past", "_sequence", "_each", "_base")
     places = table([dict(zip(names, p)) for p in best_fit(counts, length)], ",".join(f"{n}:bigint" for n in names))
     ranked = dealt.withColumn("_rank", F.row_number().over(Window.partitionBy("length", "_lane").orderBy(*ties)) - 1)
-    ranked = ranked.join(table(before, "l:bigint,k:int,before:bigint"), (F.col("length") == F.col("l")) & (F.col("_lane") == F.col("k")))
-    ranked = ranked.withColumn("_rank", F.col("_rank") + F.col("before"))
-    found = ranked.join(places, (F.col("length") == F.col("n")) & (F.col("_rank") >= F.col("first")) & (F.col("_rank") < F.col("past")))
-    nth = F.col("_rank") - F.col("first")
-    return found.select(*pieces.columns, (F.col("sequence") + F.floor(nth / F.col("each"))).alias("sequence_id"),
-                        (F.col("base") + nth % F.col("each") * F.col("length")).alias("offset"))
+    ranked = ranked.join(table(before, "_l:bigint,_k:int,_before:bigint"), (F.col("length") == F.col("_l")) & (F.col("_lane") == F.col("_k")))
+    ranked = ranked.withColumn("_rank", F.col("_rank") + F.col("_before"))
+    found = ranked.join(places, (F.col("length") == F.col("_n")) & (F.col("_rank") >= F.col("_first")) & (F.col("_rank") < F.col("_past")))
+    nth = F.col("_rank") - F.col("_first")
+    return found.select(*pieces.columns, (F.col("_sequence") + F.floor(nth / F.col("_each"))).alias("sequence_id"),
+                        (F.col("_base") + nth % F.col("_each") * F.col("length")).alias("offset"))
 
 
 def packed_documents(documents: DataFrame, length: int = 1024, ranks: bytes | None = None) -> DataFrame:

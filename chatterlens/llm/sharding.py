@@ -77,14 +77,15 @@ def assign_shards(df: DataFrame, key: str, ties: list[Column], shards: int, virt
     cells = materialize(cells, "shards")
     loads = {(r[0], r[1]): r[2] for r in cells.groupBy("_ring", "_lane").count().collect()}  # ring x lanes rows
     placed = _placements(loads, _clockwise_shards(spark, shards, virtual_nodes, ring), shards)
-    kind = "array<struct<r:int,l:int,first:bigint,past:bigint,shard:int,base:bigint>>"
-    names = ("r", "l", "first", "past", "shard", "base")
+    kind = "array<struct<_r:int,_l:int,_first:bigint,_past:bigint,_shard:int,_base:bigint>>"
+    names = ("_r", "_l", "_first", "_past", "_shard", "_base")
     plan = spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps([dict(zip(names, p)) for p in placed])), kind)))
     rank = F.row_number().over(Window.partitionBy("_ring", "_lane").orderBy(F.col(key), *ties)) - 1
     ranked = cells.withColumn("_rank", rank)
-    found = ranked.join(F.broadcast(plan), (F.col("_ring") == F.col("r")) & (F.col("_lane") == F.col("l"))
-                        & (F.col("_rank") >= F.col("first")) & (F.col("_rank") < F.col("past")))
-    return found.select(*[found[c] for c in df.columns], "shard", (F.col("base") + F.col("_rank") - F.col("first")).alias("slot"))
+    found = ranked.join(F.broadcast(plan), (F.col("_ring") == F.col("_r")) & (F.col("_lane") == F.col("_l"))
+                        & (F.col("_rank") >= F.col("_first")) & (F.col("_rank") < F.col("_past")))
+    return found.select(*[c for c in df.columns if c not in ("shard", "slot")], F.col("_shard").alias("shard"),
+                        (F.col("_base") + F.col("_rank") - F.col("_first")).alias("slot"))
 
 
 def document_shards(spark: SparkSession, base: str, shards: int = 8) -> DataFrame:

@@ -181,9 +181,9 @@ def without_repeats(df: DataFrame, window: int = 50) -> DataFrame:
     are joined by one space; a text without cuts is returned unchanged, null included.
     """
     others = [c for c in df.columns if c not in ("text", "n_words", "n_removed")]
-    spans = repeated_spans(df, window).select(F.col("doc_id").alias("_doc"), "spans")
+    spans = repeated_spans(df, window).select(F.col("doc_id").alias("_doc"), F.col("spans").alias("_spans"))
     joined = df.select(*others, "text").join(spans, df["doc_id"] == F.col("_doc"), "left").select(
-        *others, "text", F.col("spans.start").alias("_starts"), F.col("spans.stop").alias("_stops"))
+        *others, "text", F.col("_spans.start").alias("_starts"), F.col("_spans.stop").alias("_stops"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
