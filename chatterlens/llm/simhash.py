@@ -176,7 +176,8 @@ def fingerprint_links(prints: DataFrame, radius: int = 4, members: int = 8192) -
         if len(values) < 2:
             return []
         if len(values) <= 32:  # too few to fill the bit slices
-            apart = np.bitwise_count(values[:, None] ^ values[None, :])
+            bits = values.view(np.uint64)  # unsigned, as a signed number's bits are counted without its sign
+            apart = np.bitwise_count(bits[:, None] ^ bits[None, :])
             a, b = np.nonzero(np.triu(apart <= radius, 1))
             return [np.stack([values[b], values[a]], axis=1)] if len(a) < len(values) else [_star(values, radius)]
         return [_star(values, radius)]

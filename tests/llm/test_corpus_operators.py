@@ -186,7 +186,8 @@ def test_bit_slices_find_all_links_in_crowded_blocks(spark):
     root = {v: v for v in signed}
     changed = True
     array = np.array(signed)
-    near = np.bitwise_count(array[:, None] ^ array[None, :]) <= 4
+    bits = array.view(np.uint64)
+    near = np.bitwise_count(bits[:, None] ^ bits[None, :]) <= 4
     label = array.copy()
     while changed:
         new = np.where(near, label[None, :], np.iinfo(np.int64).max).min(axis=1)
