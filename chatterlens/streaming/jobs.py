@@ -25,6 +25,11 @@ from chatterlens.schemas import ACCESS_LINES
 from chatterlens.sources.tables import watch_lines
 from chatterlens.streaming.runner import path_exists, run_stream
 
+# Tables that a stream writes and reads back are read with a declared schema: a first batch
+# that died while writing leaves a folder without any file to infer one from.
+LINE_TABLE = "source_file string, byte_offset bigint, value string, batch bigint"
+REGRESSION_VERSIONS = "batch_start timestamp, weight double, intercept double"
+
 
 def dedupe_post_stream(posts: DataFrame, within: str = "3 days") -> DataFrame:
     """Drop repeated deliveries of a post arriving within ``within`` of each other;
@@ -122,7 +127,7 @@ def ingest_log_files_stream(spark: SparkSession, watch_dir: str, table_dir: str,
         if path_exists(spark, table_dir):
             files = [r[0] for r in fresh.select("source_file").distinct().collect()]
             landed = (
-                spark.read.parquet(table_dir)
+                spark.read.schema(LINE_TABLE).parquet(table_dir)
                 .where((F.col("batch") != batch_id) & F.col("source_file").isin(files))
                 .select("source_file", "byte_offset")
             )
@@ -136,7 +141,7 @@ def ingest_log_files_stream(spark: SparkSession, watch_dir: str, table_dir: str,
 
 def read_line_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The landed line table as ``source_file, byte_offset, value``."""
-    return spark.read.parquet(table_dir).select("source_file", "byte_offset", "value")
+    return spark.read.schema(LINE_TABLE).parquet(table_dir).select("source_file", "byte_offset", "value")
 
 
 def hourly_status_counts_stream(lines: DataFrame, checkpoint: str, sink: str = "memory",
@@ -281,7 +286,7 @@ def session_snapshot_publisher(snapshot_dir: str, view: str = "live_sessions", s
 def _latest_version(spark: SparkSession, folder: str, before: int) -> DataFrame | None:
     if not path_exists(spark, folder):
         return None
-    versions = spark.read.parquet(folder).select("version").distinct().where(F.col("version") < before)
+    versions = spark.read.schema("version bigint").parquet(folder).select("version").distinct().where(F.col("version") < before)
     top = versions.agg(F.max("version")).first()[0]
     if top is None:
         return None
@@ -343,7 +348,7 @@ def running_length_stream(posts: DataFrame, out_dir: str, checkpoint: str, trigg
             return
         spark = batch.sparkSession
         if path_exists(spark, out_dir):
-            before = spark.read.parquet(out_dir).where(F.col("batch_id") < batch_id).agg(F.max("total_posts")).first()[0]
+            before = spark.read.schema("total_posts bigint, batch_id int").parquet(out_dir).where(F.col("batch_id") < batch_id).agg(F.max("total_posts")).first()[0]
             if before == row["total_posts"]:
                 return
         out = batch.select("batch_start", "total_posts", "total_chars",
@@ -499,9 +504,10 @@ class OnlineRegression:
         def update(batch: DataFrame, batch_id: int) -> None:
             theta, last = np.zeros(2), None
             if path_exists(self.spark, self.model_dir):
-                versions = self.spark.read.parquet(self.model_dir)
+                versions = self.spark.read.schema(REGRESSION_VERSIONS).parquet(self.model_dir)
                 top = versions.orderBy(F.desc("batch_start")).first()
-                theta, last = np.array([top["weight"], top["intercept"]]), top["batch_start"]
+                if top is not None:
+                    theta, last = np.array([top["weight"], top["intercept"]]), top["batch_start"]
             rows = batch.withColumn("batch_start", F.date_trunc("second", "received_at"))
             if last is not None:
                 rows = rows.where(F.col("batch_start") > F.lit(last))
@@ -517,7 +523,7 @@ class OnlineRegression:
         def predict(batch: DataFrame, batch_id: int) -> None:
             scored = batch.withColumn("score_second", F.date_trunc("second", "received_at"))
             if path_exists(self.spark, self.model_dir):
-                versions = self.spark.read.parquet(self.model_dir).select("batch_start", "weight", "intercept")
+                versions = self.spark.read.schema(REGRESSION_VERSIONS).parquet(self.model_dir)
             else:
                 versions = self.spark.createDataFrame([], "batch_start timestamp, weight double, intercept double")
             out = O.regression_predictions(scored, versions)

@@ -408,3 +408,27 @@ def test_status_counts_stream_restart_does_not_double_count(spark, scratch_dir,
     _run(J.hourly_status_counts_stream(stream, ckpt, query_name="counts_restart", trigger=NOW))
     cols = ["window_start", "window_end", "status", "count"]
     assert _rows(spark.table("counts_restart"), cols) == _rows(weblogs.hourly_status_counts(spark, base), cols)
+
+
+def test_archive_keeps_both_parts_of_a_second_and_replays_only_its_own(spark, scratch_dir):
+    arch = os.path.join(scratch_dir, "archive")
+    rows = spark.sql("SELECT id AS post_id, timestamp'2024-05-06 10:00:00' AS created_at, "
+                     "timestamp'2024-05-06 10:00:07.25' + make_interval(0, 0, 0, 0, 0, 0, id / 10) AS received_at, "
+                     "concat('line ', id, '\\n', 'next') AS text FROM range(6)")
+    write = K.archive_batches(rows, arch)
+    for part, (low, high) in enumerate([(0, 2), (2, 6), (0, 2)]):
+        write(rows.where(f"post_id >= {low} AND post_id < {high}"), part % 2)
+    back = K.read_batch_archive(spark, arch)
+    assert sorted(r["post_id"] for r in back.collect()) == list(range(6))
+    assert back.select("batch_start").distinct().count() == 1
+    lines = os.path.join(scratch_dir, "lines")
+    K.archive_batches(rows, lines, fmt="text")(rows, 0)
+    assert spark.read.text(lines).count() == 6
+
+
+def test_log_landing_restarts_after_a_first_batch_that_died_while_writing(spark, scratch_dir):
+    watch, table, ckpt = (os.path.join(scratch_dir, d) for d in ("watch", "lines", "ckpt"))
+    os.makedirs(os.path.join(table, "batch=0", "_temporary", "0"))
+    spark.sql("SELECT 'a.log' AS source_file, id AS byte_offset, 'made-up line' AS value FROM range(5)").write.parquet(watch)
+    _run(J.ingest_log_files_stream(spark, watch, table, ckpt, fmt="parquet", trigger=NOW))
+    assert J.read_line_table(spark, table).count() == 5
