@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlens.llm.batches import utf8
-from chatterlens.llm.storage import materialize
+from chatterlens.llm.storage import materialize, written_sample
 from chatterlens.sources.tables import read_table
 
 BUCKETS = 1 << 16
@@ -39,10 +39,10 @@ class LanguageModel:
 
 
 def fit_languages(labelled: DataFrame, max_rows: int = 8_000) -> LanguageModel:
-    """Count the n-grams of ``text`` per ``lang`` in at most ``max_rows`` rows, drawn by a hash
-    of the text. Rows without a language or text are left out; at least one must be left."""
+    """Count the n-grams of ``text`` per ``lang`` in a random sample of about ``max_rows``
+    rows. Rows without a language or text are left out; at least one must be left."""
     rows = labelled.where("lang is not null and text is not null").select("text", "lang")
-    rows = materialize(rows.orderBy(F.xxhash64("text")).limit(max_rows).repartition(12), "language-sample")
+    rows = written_sample(rows, max_rows, "language-sample")
     languages = sorted(r[0] for r in rows.select("lang").distinct().collect())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

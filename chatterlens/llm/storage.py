@@ -17,3 +17,13 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def written_sample(df: DataFrame, rows: int, purpose: str, parts: int = 24) -> DataFrame:
+    """About ``rows`` random rows of ``df`` (all, if there are no more), materialized.
+
+    Each row is drawn by itself, so no task gathers the sample and copies of one text
+    get no more than their share of it.
+    """
+    share = rows / max(rows, df.count())
+    return materialize((df.sample(share, seed=20240506) if share < 1 else df).repartition(parts), purpose)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from chatterlens.llm.storage import materialize
+from chatterlens.llm.storage import written_sample
 from chatterlens.sources.tables import read_table
 
 BUCKETS = 1 << 18
@@ -76,13 +76,13 @@ def fit_toxicity(labelled: DataFrame, max_rows: int = 24_000, features: int = 81
     """Fit on ``text, label`` (0 or 1; others are left out).
 
     An n-gram's feature is its naive Bayes log-count ratio between the labels if the text
-    holds it, else 0, and a logistic regression weighs these features. At most ``max_rows``
-    rows are used, drawn by a hash of the text, and the ``features`` n-grams whose ratio
+    holds it, else 0, and a logistic regression weighs these features. A random sample of about
+    ``max_rows`` rows is used, and the ``features`` n-grams whose ratio
     stands out most against its standard error. Without rows of both labels every text
     gets the labels' mean (0.5 if there are none).
     """
     rows = labelled.where("label in (0, 1)").select("text", F.col("label").cast("int").alias("label"))
-    rows = materialize(rows.orderBy(F.xxhash64("text")).limit(max_rows).repartition(24), "toxicity-sample")
+    rows = written_sample(rows, max_rows, "toxicity-sample")
     totals = {r[0]: r[1] for r in rows.groupBy("label").count().collect()}
     clean, toxic = totals.get(0, 0), totals.get(1, 0)
     model = ToxicityModel(np.zeros(BUCKETS), np.zeros(BUCKETS, bool), 0.0)

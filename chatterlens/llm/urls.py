@@ -38,9 +38,9 @@ def _reversed_host(host: Column) -> Column:
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit("."))
 
 
-def _splits(urls: DataFrame, parts: int) -> list[tuple[str, str]]:
+def _splits(urls: DataFrame, parts: int) -> list[tuple[str, str, int]]:
     """Keys that cut ``urls`` into about equal ranges, from a fixed number of them per range."""
-    sample = urls.select("host_key", "path").orderBy(F.xxhash64("host_key", "path", "_row")).limit(40 * parts)
+    sample = urls.select("host_key", "path", "_row").orderBy(F.xxhash64("_row")).limit(40 * parts)
     keys = sorted(tuple(r) for r in sample.collect())
     return sorted({keys[len(keys) * k // parts] for k in range(1, parts)}) if keys else []
 
@@ -67,20 +67,21 @@ def match_url_rules(df: DataFrame, rules: DataFrame, url: str = "url", key: str
         """Range number of each url, or of each range that a rule's interval meets."""
         for batch in batches:
             at, numbers = [], []
-            for k, (rule, host, path) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("is_rule", "host_key", "path")))):
-                first = bisect_right(splits, (host, "" if rule else path))
-                last = bisect_right(splits, (host + "\U0010ffff", "")) if rule else first
+            for k, (host, path, row) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("host_key", "path", "_row")))):
+                rule = row is None
+                first = bisect_right(splits, (host,) if rule else (host, path, row))
+                last = bisect_right(splits, (host + "\U0010ffff",)) if rule else first
                 at += [k] * (last - first + 1)
                 numbers += range(first, last + 1)
             chosen = batch.take(pa.array(at, pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), *chosen.columns], ["range", *batch.schema.names])
+            yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), *chosen.columns[:-1]], ["range", *batch.schema.names[:-1]])
 
     marks = rules.dropna().select(
         F.lit(None).cast(urls.schema[key].dataType).alias(key), "host", "path", _reversed_host(F.lower("host")).alias("host_key"),
-        F.lit(True).alias("is_rule"), F.col("verdict"))
-    rows = urls.select(key, "host", "path", "host_key", F.lit(False).alias("is_rule"), F.lit(None).cast("string").alias("verdict"))
+        F.lit(True).alias("is_rule"), F.col("verdict"), F.lit(None).cast("bigint").alias("_row"))
+    rows = urls.select(key, "host", "path", "host_key", F.lit(False).alias("is_rule"), F.lit(None).cast("string").alias("verdict"), "_row")
     both = rows.unionByName(marks)
-    dealt = both.mapInArrow(ranges, "range int, " + ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in both.schema))
+    dealt = both.mapInArrow(ranges, "range int, " + ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in both.drop("_row").schema))
     kind = df.schema[key].dataType.simpleString()
 
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
