@@ -39,8 +39,9 @@ def _reversed_host(host: Column) -> Column:
 
 
 def _splits(urls: DataFrame, parts: int) -> list[tuple[str, str, int]]:
-    """Keys that cut ``urls`` into about equal ranges, from a fixed number of them per range."""
-    sample = urls.select("host_key", "path", "_row").orderBy(F.xxhash64("_row")).limit(40 * parts)
+    """Keys that cut ``urls`` into about equal ranges, from a random sample of some 40 per range."""
+    share = 40 * parts / max(40 * parts, urls.count())
+    sample = urls.select("host_key", "path", "_row").sample(share, seed=20240506)
     keys = sorted(tuple(r) for r in sample.collect())
     return sorted({keys[len(keys) * k // parts] for k in range(1, parts)}) if keys else []
 
