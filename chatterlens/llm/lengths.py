@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chatterlens.llm.storage import materialize
 from chatterlens.llm.tokens import encoder, vocabulary
 from chatterlens.sources.tables import read_table
 
@@ -36,6 +37,7 @@ def context_limits(lengths: DataFrame, block: int = 1024) -> DataFrame:
     that histogram, in blocks of lengths. An empty table gives no rows.
     """
     counts = lengths.groupBy("tokens").agg(F.count("*").alias("documents")).withColumn("block", F.floor(F.col("tokens") / block))
+    counts = materialize(counts, "length-histogram")  # read twice below, while texts are encoded once
     totals = counts.groupBy("block").agg(F.sum("documents").alias("n"), F.sum(F.col("documents") * F.col("tokens")).alias("t"))
     before, after = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1), Window.orderBy("block").rowsBetween(1, Window.unboundedFollowing)
     offsets = totals.select("block", *(F.coalesce(F.sum(c).over(w), F.lit(0)).alias(name) for c, w, name in (
