@@ -8,17 +8,17 @@ time order. The data work of a batch is distributed; only model-sized results
 * Regression needs just five sums per batch (n, sum x, sum x^2, sum y, sum xy):
   one grouped aggregation computes them for every batch at once, and the
   gradient steps then run on those sums.
-* K-means must assign each point with the current centres. Batches bigger than
-  ``chunk_points`` are assigned and summed as a Spark job with the centres as
-  literals. Runs of smaller batches are fetched together (at most
-  ``chunk_points`` points per fetch) and stepped through in NumPy, which keeps the
-  number of jobs low when batches are small; the fetch bound caps driver memory.
+* K-means must assign each point with the centres its batch finds. These are first
+  guessed for many batches at once, one Spark job sums all those batches under their
+  guesses, and the steps taken on the sums correct the guesses, until none changes.
 """
 
 from __future__ import annotations
 
+import json
 import math
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,36 +29,18 @@ from chatterlens.session import scratch_path
 
 # ---------------------------------------------------------------- k-means ---
 
+KMEANS_VERSIONS = "batch_start timestamp, cluster int, center array<double>, weight double"
+
 @dataclass
 class KMeansModel:
     centers: np.ndarray          # k x d
     weights: np.ndarray          # k
-    batch_start: object = None   # time of the last batch applied
-    history: list = field(default_factory=list)
-
-
-def kmeans_step(model: KMeansModel, points: np.ndarray, decay: float = 1.0) -> None:
-    """Apply one batch in place: assign with the old centres, decay the weights,
-    move each centre to the weighted mean of itself and its new points, and split
-    the heaviest cluster when the lightest is dying."""
-    c, w = model.centers, model.weights
-    if len(points):
-        assign = kmeans_assign_np(points, c)
-        w *= decay
-        for j in range(len(c)):
-            mine = points[assign == j]
-            m = len(mine)
-            if m:
-                s = mine.sum(axis=0)
-                c[j] = (c[j] * w[j] + s) / (w[j] + m)
-                w[j] = w[j] + m
-    else:
-        w *= decay
-    _split_dying(c, w)
 
 
 def apply_cluster_sums(model: KMeansModel, counts: np.ndarray, sums: np.ndarray, decay: float = 1.0) -> None:
-    """Apply one batch given per-cluster point counts and coordinate sums."""
+    """Apply one batch in place, given its point counts and coordinate sums per cluster:
+    decay the weights, move each centre to the weighted mean of itself and its new points,
+    and split the heaviest cluster when the lightest is dying."""
     c, w = model.centers, model.weights
     w *= decay
     for j in range(len(c)):
@@ -81,12 +63,6 @@ def _split_dying(c: np.ndarray, w: np.ndarray) -> None:
         c[smallest] = x - p
 
 
-def kmeans_assign_np(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """Nearest centre by squared distance, the lowest index on ties."""
-    d = ((points[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
-    return d.argmin(axis=1)
-
-
 def nearest_center(features: Column, centers: Column) -> Column:
     """Index (0-based) of the centre nearest to ``features`` in squared Euclidean
     distance; the lowest index wins an exact tie."""
@@ -106,7 +82,7 @@ def initial_centers(points: DataFrame, k: int, order: str = "line_id") -> np.nda
 
 
 def kmeans_versions(spark: SparkSession, points: DataFrame, k: int = 5, decay: float = 1.0,
-                    init: np.ndarray | None = None, chunk_points: int = 200_000) -> tuple[DataFrame, np.ndarray]:
+                    init: np.ndarray | None = None, ahead: int = 4096) -> tuple[DataFrame, np.ndarray]:
     """Fit k-means batch by batch over ``points(batch_start, line_id, features)``.
 
     Returns the model versions ``(batch_start, cluster, center, weight)`` - one row per
@@ -115,88 +91,80 @@ def kmeans_versions(spark: SparkSession, points: DataFrame, k: int = 5, decay: f
     if init is None:
         init = initial_centers(points, k)
     model = KMeansModel(centers=init.copy(), weights=np.zeros(len(init)))
-    staged = _stage_by_batch(spark, points.select("batch_start", "line_id", "features"), "kmeans_points")
-    versions = apply_kmeans_batches(model, staged, decay, chunk_points)
-    schema = "batch_start timestamp, cluster int, center array<double>, weight double"
-    return spark.createDataFrame(versions, schema), init
+    staged, path = scratch_path(spark, "kmeans_points"), scratch_path(spark, "kmeans_versions")
+    # sorted by batch, so that a read of some batches skips the rest by file statistics
+    points.select(F.unix_micros("batch_start").alias("batch"), "line_id", "features").repartitionByRange(
+        "batch").sortWithinPartitions("batch").write.parquet(staged)
+    for versions in apply_kmeans_batches(model, spark.read.parquet(staged), decay, ahead):
+        kmeans_version_table(spark, versions).write.mode("append").parquet(path)
+    return spark.read.schema(KMEANS_VERSIONS).parquet(path), init
+
 
+def kmeans_version_table(spark: SparkSession, versions: list[tuple]) -> DataFrame:
+    """Version rows (their batch in epoch microseconds) as a table with ``batch_start``."""
+    rows = spark.createDataFrame(versions, "batch bigint, cluster int, center array<double>, weight double")
+    return rows.select(F.timestamp_micros("batch").alias("batch_start"), "cluster", "center", "weight")
 
-def apply_kmeans_batches(model: KMeansModel, points: DataFrame, decay: float = 1.0,
-                         chunk_points: int = 200_000) -> list[tuple]:
-    """Apply the batches of ``points(batch_start, line_id, features)`` to ``model`` in
-    time order and return the version rows written after each batch.
 
-    Batch sizes come from one small aggregate. A batch larger than ``chunk_points``
-    is assigned and summed by Spark; runs of smaller batches are fetched together,
-    never more than ``chunk_points`` points at a time, and stepped through locally.
+def apply_kmeans_batches(model: KMeansModel, points: DataFrame, decay: float = 1.0, ahead: int = 4096) -> Iterator[list[tuple]]:
+    """Apply the batches of ``points(batch, line_id, features)`` to ``model`` in order of
+    ``batch`` (epoch microseconds) and yield the version rows ``batch, cluster, center,
+    weight``, those of up to ``ahead`` batches at a time.
+
+    Points stay in Spark. The driver holds the centres and sums of ``ahead`` batches.
     """
-    sizes = points.groupBy("batch_start").agg(F.count(F.lit(1)).alias("n")).orderBy("batch_start").collect()
-    versions = []
-    for lo, hi, total in _chunks(sizes, chunk_points):
-        if lo == hi and total > chunk_points:
-            counts, sums = _distributed_cluster_sums(points.where(F.col("batch_start") == F.lit(lo)), model.centers)
-            apply_cluster_sums(model, counts, sums, decay)
-            versions.extend(_version_rows(lo, model))
-            continue
-        chunk = points.where(F.col("batch_start").between(F.lit(lo), F.lit(hi))).select("batch_start", "line_id", "features").toPandas()
-        for batch_start, grp in chunk.sort_values(["batch_start", "line_id"]).groupby("batch_start", sort=True):
-            kmeans_step(model, np.array(grp["features"].tolist(), dtype=float), decay)
-            versions.extend(_version_rows(batch_start, model))
-    return versions
+    while True:
+        batches = [r[0] for r in points.select("batch").distinct().orderBy("batch").limit(ahead).collect()]
+        if not batches:
+            return
+        yield _settled(model, points.where(F.col("batch") <= batches[-1]), batches, decay)
+        points = points.where(F.col("batch") > batches[-1])
+
 
+def _settled(model: KMeansModel, points: DataFrame, batches: list[int], decay: float) -> list[tuple]:
+    """Version rows of ``batches``, applied to ``model`` in place.
 
-def _version_rows(batch_start, model: KMeansModel) -> list[tuple]:
-    if hasattr(batch_start, "to_pydatetime"):
-        batch_start = batch_start.to_pydatetime()
-    return [(batch_start, j, [float(x) for x in model.centers[j]], float(model.weights[j])) for j in range(len(model.centers))]
+    A batch is final once it was summed under just the centres that the final batches
+    before it leave. The first open batch always is, so each pass settles one at least,
+    and all that follow up to the first wrong guess.
+    """
+    guesses = {b: model.centers.copy() for b in batches}
+    sums: dict[int, tuple] = {}
+    versions = []
+    while guesses:
+        for batch, new in _cluster_sums(points.where(F.col("batch") >= min(guesses)), guesses).items():
+            if batch not in sums or sums[batch][0] != new[0]:  # same points: keep the sums to the last bit
+                sums[batch] = new
+        trial, final = KMeansModel(model.centers.copy(), model.weights.copy()), True
+        for batch in list(guesses):
+            final = final and np.array_equal(guesses[batch], trial.centers)
+            guesses[batch] = trial.centers.copy()
+            apply_cluster_sums(trial, *sums[batch][1:], decay)
+            if final:
+                del guesses[batch]
+                model.centers, model.weights = trial.centers.copy(), trial.weights.copy()
+                versions += [(batch, j, c.tolist(), float(w)) for j, (c, w) in enumerate(zip(model.centers, model.weights))]
+    return versions
 
 
-def _distributed_cluster_sums(batch: DataFrame, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    lit_centers = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centers])
-    d = centers.shape[1]
-    assigned = batch.withColumn("cluster", nearest_center(F.col("features"), lit_centers))
-    rows = assigned.groupBy("cluster").agg(
-        F.count(F.lit(1)).alias("m"), *[F.sum(F.col("features")[i]).alias(f"s{i}") for i in range(d)]
-    ).collect()
-    counts = np.zeros(len(centers))
-    sums = np.zeros_like(centers)
+def _cluster_sums(points: DataFrame, centers: dict[int, np.ndarray]) -> dict[int, tuple]:
+    """Per batch, with its points assigned to its own ``centers``: a mark that tells which
+    points each cluster got, their counts and their coordinate sums."""
+    k, d = next(iter(centers.values())).shape
+    table = json.dumps([{"_batch": b, "_centers": c.tolist()} for b, c in centers.items()])
+    models = points.sparkSession.range(1).select(F.inline(F.from_json(
+        F.lit(table), "array<struct<_batch:bigint,_centers:array<array<double>>>>")))
+    assigned = points.join(F.broadcast(models), F.col("batch") == F.col("_batch")).withColumn(
+        "cluster", nearest_center(F.col("features"), F.col("_centers")))
+    rows = assigned.groupBy("batch", "cluster").agg(
+        F.count("*").alias("m"), F.bit_xor(F.xxhash64("line_id", "features")).alias("mark"),
+        F.array(*[F.sum(F.col("features")[i]) for i in range(d)]).alias("s")).collect()
+    found = {b: ({}, np.zeros(k), np.zeros((k, d))) for b in centers}
     for r in rows:
-        counts[r["cluster"]] = r["m"]
-        sums[r["cluster"]] = [r[f"s{i}"] for i in range(d)]
-    return counts, sums
-
-
-def _chunks(sizes, limit: int):
-    """Group consecutive batches into runs of at most ``limit`` points; a batch
-    larger than ``limit`` is a run of its own."""
-    lo = hi = None
-    total = 0
-    for row in sizes:
-        b, n = row["batch_start"], row["n"]
-        if n > limit:
-            if lo is not None:
-                yield lo, hi, total
-                lo, total = None, 0
-            yield b, b, n
-            continue
-        if lo is not None and total + n > limit:
-            yield lo, hi, total
-            lo, total = None, 0
-        if lo is None:
-            lo = b
-        hi = b
-        total += n
-    if lo is not None:
-        yield lo, hi, total
-
-
-def _stage_by_batch(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` range-partitioned and sorted by batch to the shared checkpoint
-    folder, so per-batch reads skip files and row groups by their statistics and
-    never recompute the parse."""
-    path = scratch_path(spark, purpose)
-    df.repartitionByRange("batch_start").sortWithinPartitions("batch_start", "line_id").write.parquet(path)
-    return spark.read.parquet(path)
+        marks, counts, sums = found[r["batch"]]
+        marks[r["cluster"]] = (r["m"], r["mark"])
+        counts[r["cluster"]], sums[r["cluster"]] = r["m"], r["s"]
+    return found
 
 
 def kmeans_scores(points: DataFrame, versions: DataFrame, init: np.ndarray, time: str = "score_second") -> DataFrame:

@@ -442,10 +442,8 @@ class OnlineKMeans:
     applied again, so replays and restarts leave the model unchanged.
     """
 
-    def __init__(self, spark: SparkSession, model_dir: str, init: np.ndarray, decay: float = 1.0,
-                 chunk_points: int = 200_000):
+    def __init__(self, spark: SparkSession, model_dir: str, init: np.ndarray, decay: float = 1.0):
         self.spark, self.model_dir, self.init, self.decay = spark, model_dir, np.asarray(init, dtype=float), decay
-        self.chunk_points = chunk_points
 
     def _current(self) -> tuple[O.KMeansModel, object]:
         if not path_exists(self.spark, self.model_dir):
@@ -463,14 +461,13 @@ class OnlineKMeans:
             rows = batch.select(F.date_trunc("second", "received_at").alias("batch_start"), "line_id", "features")
             if last is not None:
                 rows = rows.where(F.col("batch_start") > F.lit(last))
-            rows = rows.persist()
-            versions = O.apply_kmeans_batches(model, rows, self.decay, self.chunk_points)
+            rows = rows.select(F.unix_micros("batch_start").alias("batch"), "line_id", "features").persist()
+            for versions in O.apply_kmeans_batches(model, rows, self.decay):
+                for i in range(0, len(versions), len(self.init)):
+                    second = pd.Timestamp(versions[i][0], unit="us").strftime("%Y%m%dT%H%M%S")
+                    O.kmeans_version_table(self.spark, versions[i:i + len(self.init)]).write.mode("overwrite").parquet(
+                        f"{self.model_dir}/second={second}")
             rows.unpersist()
-            schema = "batch_start timestamp, cluster int, center array<double>, weight double"
-            for i in range(0, len(versions), len(self.init)):
-                second = versions[i][0]
-                self.spark.createDataFrame(versions[i:i + len(self.init)], schema).write.mode("overwrite").parquet(
-                    f"{self.model_dir}/second={pd.Timestamp(second).strftime('%Y%m%dT%H%M%S')}")
 
         return run_stream(points, update, checkpoint, trigger)
 

@@ -1,6 +1,8 @@
 """Online learners against a brute-force single-machine version, plus parsing and
 the nearest-centre rule."""
 
+import time
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -33,7 +35,7 @@ def test_nearest_center_lowest_index_on_tie(spark):
 
 def test_split_rule_revives_a_dead_cluster():
     model = O.KMeansModel(centers=np.array([[0.0, 0.0], [10.0, 10.0]]), weights=np.zeros(2))
-    O.kmeans_step(model, np.array([[1.0, 1.0], [2.0, 2.0]]))
+    O.apply_cluster_sums(model, np.array([2, 0]), np.array([[3.0, 3.0], [0.0, 0.0]]))
     assert model.weights.tolist() == [1.0, 1.0]
     assert np.allclose(model.centers[0], [1.5, 1.5]) and np.allclose(model.centers[1], [1.5, 1.5])
     assert model.centers[0][0] > model.centers[1][0]
@@ -50,17 +52,30 @@ def test_kmeans_versions_match_brute_force(spark):
     assert np.allclose(got["weight"].values, np.concatenate([v[2] for v in expected]))
 
 
-def test_kmeans_distributed_batches_equal_local_steps(spark):
-    base = sf_dir("sf0.001")
-    points = learners._train_points(spark, base)
-    local, _ = O.kmeans_versions(spark, points, chunk_points=10_000)
-    spread, _ = O.kmeans_versions(spark, points, chunk_points=1)
-    a = local.toPandas().sort_values(["batch_start", "cluster"])
-    b = spread.toPandas().sort_values(["batch_start", "cluster"])
+def test_kmeans_is_the_same_however_many_batches_are_guessed_ahead(spark):
+    points = learners._train_points(spark, sf_dir("sf0.001")).orderBy("line_id").limit(40)
+    single, _ = O.kmeans_versions(spark, points, ahead=1)
+    many, _ = O.kmeans_versions(spark, points)
+    a = single.toPandas().sort_values(["batch_start", "cluster"])
+    b = many.toPandas().sort_values(["batch_start", "cluster"])
+    assert len(a) == len(b) > 0
     assert np.allclose(np.array(a["center"].tolist()), np.array(b["center"].tolist()), rtol=1e-9)
     assert np.allclose(a["weight"].values, b["weight"].values)
 
 
+def test_kmeans_times_do_not_depend_on_the_hosts_zone(spark, monkeypatch):
+    points = learners._train_points(spark, sf_dir("sf0.001")).orderBy("line_id").limit(40)
+    expected = {r[0] for r in points.select(F.unix_micros("batch_start")).collect()}
+    monkeypatch.setenv("TZ", "Asia/Bangkok")
+    time.tzset()
+    try:
+        versions, _ = O.kmeans_versions(spark, points)
+        assert {r[0] for r in versions.select(F.unix_micros("batch_start")).collect()} == expected
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
 def test_kmeans_labels_use_the_model_of_their_second(spark):
     base = sf_dir("sf0.001")
     feed = pd.read_parquet(f"{base}/cluster_feed.parquet")
