@@ -145,14 +145,16 @@ def trending_hashtags(counts: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("window_start", "window_end", "tag", "count", F.col("rank").cast("int").alias("rank"))
 
 
-def running_length_stats(posts: DataFrame, time: str = "received_at", text: str = "text") -> DataFrame:
-    """After each one-second batch holding a post with text: running post count,
-    running code-point total and their integer quotient."""
-    batches = (
-        posts.where(F.col(text).isNotNull())
-        .groupBy(F.date_trunc("second", F.col(time)).alias("batch_start"))
-        .agg(F.count(F.lit(1)).alias("n"), F.sum(code_points(text).cast("long")).alias("chars"))
-    )
+def second_lengths(posts: DataFrame, time: str = "received_at", text: str = "text") -> DataFrame:
+    """Posts with text and their code points per arrival second: ``batch_start, n, chars``."""
+    return posts.where(F.col(text).isNotNull()).groupBy(F.date_trunc("second", F.col(time)).alias("batch_start")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(code_points(text).cast("long")).alias("chars"))
+
+
+def running_means(lengths: DataFrame) -> DataFrame:
+    """Running totals and their integer quotient over :func:`second_lengths`, whose seconds
+    may come in several rows."""
+    batches = lengths.groupBy("batch_start").agg(F.sum("n").alias("n"), F.sum("chars").alias("chars"))
     totals = running_totals(batches, "batch_start", {"n": "total_posts", "chars": "total_chars"})
     return totals.select(
         "batch_start", "total_posts", "total_chars",
@@ -160,6 +162,12 @@ def running_length_stats(posts: DataFrame, time: str = "received_at", text: str
     )
 
 
+def running_length_stats(posts: DataFrame, time: str = "received_at", text: str = "text") -> DataFrame:
+    """After each one-second batch holding a post with text: running post count,
+    running code-point total and their integer quotient."""
+    return running_means(second_lengths(posts, time, text))
+
+
 def capped_batches(posts: DataFrame, cap: int = 1000, time: str = "received_at") -> DataFrame:
     """Posts of the one-second batches written by a capped archive.
 

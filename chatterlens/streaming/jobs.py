@@ -1,39 +1,46 @@
 """Streaming forms of the jobs.
 
 Stateless jobs reuse the batch operators unchanged on streaming DataFrames. Jobs
-with state use Spark's state store (aggregations, ``applyInPandasWithState``) or
-per-batch callbacks that are idempotent per batch id, so a restart from the
-checkpoint neither loses nor repeats output.
+with state use Spark's state store or per-batch callbacks that replace what an earlier
+attempt of the same batch wrote, so a restart from the checkpoint neither loses nor
+repeats output.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from chatterlens.functions.text import hashtag_pieces
 from chatterlens.operators import online as O
-from chatterlens.operators.sessions import GAP_SECONDS
-from chatterlens.operators.trends import trending_hashtags
+from chatterlens.operators.sessions import GAP_SECONDS, session_snapshot, sessionize, track_clickstreams
+from chatterlens.operators.trends import running_means, second_lengths, trending_hashtags
 from chatterlens.operators.weblogs import access_log_table, page_requests, status_counts
 from chatterlens.schemas import ACCESS_LINES
 from chatterlens.sources.tables import watch_lines
+from chatterlens.streaming.held import HeldRows, whole_seconds
 from chatterlens.streaming.runner import path_exists, run_stream
 
 # Tables that a stream writes and reads back are read with a declared schema: a first batch
 # that died while writing leaves a folder without any file to infer one from.
+SECOND_LENGTHS = "batch_start timestamp, n bigint, chars bigint"
 LINE_TABLE = "source_file string, byte_offset bigint, value string, batch bigint"
+KMEANS_VERSIONS = "batch_start timestamp, cluster int, center array<double>, weight double"
 REGRESSION_VERSIONS = "batch_start timestamp, weight double, intercept double"
 
 
-def dedupe_post_stream(posts: DataFrame, within: str = "3 days") -> DataFrame:
-    """Drop repeated deliveries of a post arriving within ``within`` of each other;
-    the watermark on ``received_at`` bounds the de-duplication state."""
+def dedupe_post_stream(posts: DataFrame, within: str | None = None) -> DataFrame:
+    """Drop repeated deliveries of a post.
+
+    The state store keeps every post id, so no post is lost or repeated however late its
+    file is picked up. ``within`` bounds that state instead: ids are forgotten when their
+    arrival is older than this, and posts that arrive still later are dropped.
+    """
+    if within is None:
+        return posts.dropDuplicates(["post_id"])
     return posts.withWatermark("received_at", within).dropDuplicatesWithinWatermark(["post_id"])
 
 
@@ -49,14 +56,14 @@ def post_preview_stream(posts: DataFrame, checkpoint: str, n: int = 10, trigger:
     """Print up to ``n`` posts of every arrival second as batches arrive."""
     from chatterlens.streaming.sinks import preview
 
-    return run_stream(posts.select("post_id", "received_at", "text"), preview(n), checkpoint, trigger)
+    return run_stream(dedupe_post_stream(posts).select("post_id", "received_at", "text"), preview(n), checkpoint, trigger)
 
 
 def sentiment_export_stream(posts: DataFrame, terms: list[str], lexicon: DataFrame, target: str, checkpoint: str,
-                            lang: str = "en", within: str = "3 days", trigger: dict | None = None) -> StreamingQuery:
+                            lang: str = "en", within: str | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Sentence-based sentiment records of tracked posts, written as one JSON search
-    document per post (``_id`` = post id). Repeated deliveries within ``within`` are
-    dropped; per-batch folders make replays and restarts idempotent."""
+    document per post (``_id`` = post id). Repeated deliveries are dropped
+    (``within`` as in :func:`dedupe_post_stream`); per-batch folders make replays and restarts idempotent."""
     from chatterlens.operators.sentiment import sentiment_records
     from chatterlens.streaming.sinks import export_documents
 
@@ -64,7 +71,7 @@ def sentiment_export_stream(posts: DataFrame, terms: list[str], lexicon: DataFra
     return run_stream(records, export_documents(target), checkpoint, trigger)
 
 
-def archive_posts_stream(posts: DataFrame, folder: str, checkpoint: str, fmt: str = "json", within: str = "3 days",
+def archive_posts_stream(posts: DataFrame, folder: str, checkpoint: str, fmt: str = "json", within: str | None = None,
                          trigger: dict | None = None) -> StreamingQuery:
     """Archive every non-empty arrival second of posts (first deliveries) to its own
     folder as JSON lines (or plain text with ``fmt="text"``)."""
@@ -74,17 +81,24 @@ def archive_posts_stream(posts: DataFrame, folder: str, checkpoint: str, fmt: st
     return run_stream(rows, archive_batches(rows, folder, fmt), checkpoint, trigger)
 
 
-def sliding_hashtag_counts_stream(posts: DataFrame, checkpoint: str, sink, size: str = "300 seconds",
-                                  slide: str = "1 second", trigger: dict | None = None) -> StreamingQuery:
-    """Sliding-window hashtag counts whose state is bounded by the window length: the
-    watermark trails the latest post time by ``size``, each window is emitted once
-    when it can no longer change (append mode) and its state is then dropped."""
-    from chatterlens.functions.text import hashtag_pieces
+def _hashtag_windows(posts: DataFrame, delay: str, size: str, slide: str) -> DataFrame:
+    """Uses of each hashtag per sliding window, given out when the window is ``delay`` past.
+
+    Posts are first counted per ``slide`` and tag. Only those counts wait for late posts;
+    they reach the overlapping windows (``size`` is a multiple of ``slide``) when final, so
+    the windows in state at any time are those of about one ``size``.
+    """
+    tags = dedupe_post_stream(posts).withWatermark("created_at", delay).select("created_at", F.explode(hashtag_pieces("text")).alias("tag"))
+    steps = tags.groupBy(F.window("created_at", slide).alias("step"), "tag").agg(F.count(F.lit(1)).alias("n"))
+    counts = steps.groupBy(F.window(F.window_time("step"), size, slide).alias("w"), "tag").agg(F.sum("n").alias("count"))
+    return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "tag", "count")
+
 
-    tags = posts.withWatermark("created_at", size).select("created_at", F.explode(hashtag_pieces("text")).alias("tag"))
-    counts = tags.groupBy(F.window("created_at", size, slide).alias("w"), "tag").agg(F.count(F.lit(1)).alias("count"))
-    counts = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "tag", "count")
-    return run_stream(counts, sink, checkpoint, trigger)
+def sliding_hashtag_counts_stream(posts: DataFrame, checkpoint: str, sink, size: str = "300 seconds",
+                                  slide: str = "1 second", delay: str = "3 days", trigger: dict | None = None) -> StreamingQuery:
+    """Sliding-window hashtag counts. Each window is emitted once, when the latest post is
+    ``delay`` newer than its end; posts that come late by up to ``delay`` are counted."""
+    return run_stream(_hashtag_windows(posts, delay, size, slide), sink, checkpoint, trigger)
 
 
 def capped_archive_stream(posts: DataFrame, folder: str, checkpoint: str, cap: int = 1000,
@@ -95,7 +109,7 @@ def capped_archive_stream(posts: DataFrame, folder: str, checkpoint: str, cap: i
 
     writer = capture_until(folder, cap)
     spark = posts.sparkSession
-    rows = posts.where(F.col("text").isNotNull()).select("post_id", "created_at", "received_at", "text")
+    rows = dedupe_post_stream(posts).where(F.col("text").isNotNull()).select("post_id", "created_at", "received_at", "text")
     query = run_stream(rows, writer, checkpoint, trigger)
     while query.isActive:
         if writer.done(spark):
@@ -171,116 +185,93 @@ def status_counts_with_watermark_stream(lines: DataFrame, checkpoint: str, delay
 
 # --------------------------------------------------------------- sessions ---
 
-STATE_SCHEMA = "session_start timestamp, last_seen timestamp, requests long, urls array<string>"
-STATE_LOG_SCHEMA = (
-    "source_file string, byte_offset long, ip string, ts timestamp, session_start timestamp, "
-    "request_count long, clickstream array<string>"
-)
-CLOSED_SCHEMA = "ip string, first_seen timestamp, last_seen timestamp, session_length long, clickstream array<string>"
-
-
-def _session_updates(gap_s: int, max_urls: int, emit_requests: bool):
-    gap = pd.Timedelta(seconds=gap_s)
-
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (ip,) = key
-        if state.hasTimedOut:
-            if not emit_requests and state.exists:
-                start, last, count, urls = state.get
-                yield pd.DataFrame([{"ip": ip, "first_seen": start, "last_seen": last, "session_length": count,
-                                     "clickstream": list(urls)}])
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows.sort_values(["ts", "url", "source_file", "byte_offset"], kind="mergesort")
-        start, last, count, urls = state.get if state.exists else (None, None, 0, [])
-        urls = list(urls)
-        out = []
-        for r in rows.itertuples(index=False):
-            ts = pd.Timestamp(r.ts)
-            if last is None or ts - pd.Timestamp(last) > gap:
-                if last is not None and not emit_requests:
-                    out.append({"ip": ip, "first_seen": start, "last_seen": last, "session_length": count, "clickstream": urls})
-                start, count, urls, last = ts, 0, [], ts
-            count += 1
-            if len(urls) < max_urls:
-                urls = urls + [r.url]
-            last = max(pd.Timestamp(last), ts)
-            if emit_requests:
-                out.append({"source_file": r.source_file, "byte_offset": r.byte_offset, "ip": ip, "ts": ts,
-                            "session_start": start, "request_count": count, "clickstream": list(urls)})
-        state.update((start, last, count, urls))
-        state.setTimeoutTimestamp(int((pd.Timestamp(last) + gap).timestamp() * 1000) + 1)
-        if out:
-            yield pd.DataFrame(out)
-
-    return update
-
-
-def _keyed_requests(lines: DataFrame, watermark: str) -> DataFrame:
-    entries = access_log_table(lines, keep=("source_file", "byte_offset"))
-    return page_requests(entries).select("source_file", "byte_offset", "ip", "ts", "url").withWatermark("ts", watermark)
+REQUESTS = "source_file string, byte_offset bigint, ip string, ts timestamp, url string"
+SECOND = 1_000_000
+
+
+def _open_requests(requests: DataFrame, until: int, gap_s: int) -> DataFrame:
+    """Requests of the sessions that a request at ``until`` (epoch microseconds) or later may still join."""
+    still = sessionize(requests, gap_s, 1).where(F.unix_micros("last_seen") + gap_s * SECOND >= until)
+    return requests.join(still.groupBy("ip").agg(F.min("first_seen").alias("_from")), "ip").where("ts >= _from").drop("_from")
+
+
+def _session_stream(lines: DataFrame, checkpoint: str, gap_s: int, delay_s: int, trigger: dict | None, use) -> StreamingQuery:
+    """Run ``use(requests, since, until, batch_id)`` on the requests of all open sessions.
+
+    Requests up to ``until``, which trails the latest request by ``delay_s``, are complete:
+    lines can come in any order within that delay, and older ones are dropped. ``since`` is
+    the batch before's ``until``; both are epoch microseconds. Requests of open sessions are
+    held in a table below the checkpoint and cut into sessions by the same operators as a
+    full table, which spread a busy address over many tasks.
+    """
+    requests = page_requests(access_log_table(lines, keep=("source_file", "byte_offset"))).select(
+        "source_file", "byte_offset", "ip", "ts", "url")
+    held, clock = HeldRows(f"{checkpoint}/held/requests"), HeldRows(f"{checkpoint}/held/clock")
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        row = clock.before(spark, batch_id, "until bigint").first()
+        since = row["until"] if row else None
+        if since is not None:
+            older = _open_requests(held.before(spark, batch_id, REQUESTS), since, gap_s)
+            batch = older.unionByName(batch.where(F.unix_micros("ts") >= since))
+        rows = held.keep(batch.dropDuplicates(["source_file", "byte_offset"]), batch_id)
+        newest = rows.agg(F.max(F.unix_micros("ts"))).first()[0]
+        ends = [x for x in (since, None if newest is None else newest - delay_s * SECOND) if x is not None]
+        until = max(ends, default=None)
+        clock.keep(spark.createDataFrame([(until,)], "until bigint"), batch_id)
+        if until is not None:
+            use(rows, since, until, batch_id)
+
+    return run_stream(requests, step, checkpoint, trigger)
 
 
 def clickstream_state_stream(lines: DataFrame, checkpoint: str, sink, gap_s: int = GAP_SECONDS, max_urls: int = 10,
-                             watermark: str = "30 minutes", trigger: dict | None = None) -> StreamingQuery:
-    """Per-address session state after every request, appended to a log.
+                             delay_s: int = 3 * 3600, trigger: dict | None = None) -> StreamingQuery:
+    """Session state after every request, given to ``sink(rows, batch_id)`` once.
 
-    State per address is the open session's start, last time, request count and
-    first ``max_urls`` pages; it expires (event-time timeout) once the watermark
-    passes ``last_seen + gap``.
+    A request is given out when the latest one is ``delay_s`` newer, so that lines which
+    come late by up to that time still count in their place.
     """
-    requests = _keyed_requests(lines, watermark)
-    updates = requests.groupBy("ip").applyInPandasWithState(
-        _session_updates(gap_s, max_urls, True), STATE_LOG_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    return run_stream(updates, sink, checkpoint, trigger)
+    def use(requests: DataFrame, since: int | None, until: int, batch_id: int) -> None:
+        time = F.unix_micros("ts")
+        states = track_clickstreams(requests, gap_s, max_urls).where(time < until)
+        sink(states if since is None else states.where(time >= since), batch_id)
+
+    return _session_stream(lines, checkpoint, gap_s, delay_s, trigger, use)
 
 
 def closed_sessions_stream(lines: DataFrame, checkpoint: str, sink, gap_s: int = GAP_SECONDS, max_urls: int = 10,
-                           watermark: str = "30 minutes", trigger: dict | None = None) -> StreamingQuery:
-    """Sessions emitted once they have been idle for ``gap_s`` (or a later request
-    opens a new one); their state is then dropped."""
-    requests = _keyed_requests(lines, watermark)
-    closed = requests.groupBy("ip").applyInPandasWithState(
-        _session_updates(gap_s, max_urls, False), CLOSED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    return run_stream(closed, sink, checkpoint, trigger)
+                           delay_s: int = 3 * 3600, trigger: dict | None = None) -> StreamingQuery:
+    """Sessions, given to ``sink(rows, batch_id)`` once no request can join them any more:
+    ``gap_s`` idle seconds have passed and lines late by ``delay_s`` have been waited for."""
+    def use(requests: DataFrame, since: int | None, until: int, batch_id: int) -> None:
+        sink(sessionize(requests, gap_s, max_urls).where(F.unix_micros("last_seen") + gap_s * SECOND < until), batch_id)
 
+    return _session_stream(lines, checkpoint, gap_s, delay_s, trigger, use)
 
-def session_snapshot_publisher(snapshot_dir: str, view: str = "live_sessions", sql: str | None = None,
-                               gap_s: int = GAP_SECONDS, results: list | None = None):
-    """Per-batch callback over the clickstream state log that keeps a table of the
-    latest state of every address, publishes all live sessions (changed or not) as
-    the global temporary view ``global_temp.<view>`` - visible to every session of
-    the application - and runs ``sql`` on it (``{view}`` in ``sql`` names the view).
 
-    The snapshot is versioned by batch id under ``snapshot_dir``, so a replayed
-    batch rebuilds the same version. Sessions idle for more than ``gap_s`` at the
-    latest request time are dropped from the snapshot.
-    """
+def session_snapshot_stream(lines: DataFrame, checkpoint: str, snapshot_dir: str, view: str = "live_sessions",
+                            sql: str | None = None, results: list | None = None, gap_s: int = GAP_SECONDS,
+                            max_urls: int = 10, delay_s: int = 3 * 3600, trigger: dict | None = None) -> StreamingQuery:
+    """Publish all live sessions, changed or not, after every micro-batch.
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        latest = batch.groupBy("ip").agg(
-            F.max_by(F.struct("session_start", "ts", "request_count", "clickstream"), F.struct("ts", "request_count")).alias("s")
-        ).select("ip", F.col("s.session_start").alias("first_seen"), F.col("s.ts").alias("last_seen"),
-                 F.col("s.request_count").alias("session_length"), F.col("s.clickstream").alias("clickstream"))
-        previous = _latest_version(spark, snapshot_dir, batch_id)
-        merged = latest if previous is None else previous.unionByName(latest)
-        merged = merged.groupBy("ip").agg(
-            F.max_by(F.struct("first_seen", "last_seen", "session_length", "clickstream"), F.struct("last_seen", "session_length")).alias("s")
-        ).select("ip", "s.*")
-        as_of = merged.agg(F.max("last_seen")).first()[0]
-        live = merged.where(F.unix_micros(F.lit(as_of)) - F.unix_micros("last_seen") <= gap_s * 1_000_000)
-        live.write.mode("overwrite").parquet(f"{snapshot_dir}/version={batch_id}")
-        spark.read.parquet(f"{snapshot_dir}/version={batch_id}").createOrReplaceGlobalTempView(view)
+    They are written as ``version=<batch id>`` below ``snapshot_dir``, which a replay
+    replaces, and shown to every session of the application as the global temporary view
+    ``global_temp.<view>``. Then ``sql`` runs on it (``{view}`` names the view) and its rows
+    are added to ``results``. A session is live if idle for at most ``gap_s`` at the time of
+    the latest request.
+    """
+    def use(requests: DataFrame, since: int | None, until: int, batch_id: int) -> None:
+        spark, version = requests.sparkSession, f"{snapshot_dir}/version={batch_id}"
+        session_snapshot(requests, None, gap_s, max_urls).write.mode("overwrite").parquet(version)
+        spark.read.parquet(version).createOrReplaceGlobalTempView(view)
         if sql:
             out = spark.sql(sql.format(view=f"global_temp.{view}"))
             if results is not None:
                 results.append(out.collect())
 
-    return publish
+    return _session_stream(lines, checkpoint, gap_s, delay_s, trigger, use)
 
 
 def _latest_version(spark: SparkSession, folder: str, before: int) -> DataFrame | None:
@@ -330,53 +321,35 @@ def hourly_post_volume_stream(posts: DataFrame, ledger_dir: str, result_dir: str
 
 
 def running_length_stream(posts: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Running post count, code-point total and integer mean after each batch.
+    """Keep post counts and code-point totals per arrival second for :func:`running_lengths`.
 
-    A global streaming aggregation keeps the totals in the state store, so they
-    survive restarts; each batch that added posts appends one row, keyed by the
-    latest arrival second, to ``out_dir``.
+    Each post counts once. A micro-batch writes the sums of its own posts to
+    ``batch=<id>``, which a replay replaces.
     """
-    totals = posts.where(F.col("text").isNotNull()).groupBy().agg(
-        F.count(F.lit(1)).alias("total_posts"),
-        F.sum(F.length("text")).cast("long").alias("total_chars"),
-        F.max(F.date_trunc("second", "received_at")).alias("batch_start"),
-    )
-
     def record(batch: DataFrame, batch_id: int) -> None:
-        row = batch.first()
-        if row is None or not row["total_posts"]:
-            return
-        spark = batch.sparkSession
-        if path_exists(spark, out_dir):
-            before = spark.read.schema("total_posts bigint, batch_id int").parquet(out_dir).where(F.col("batch_id") < batch_id).agg(F.max("total_posts")).first()[0]
-            if before == row["total_posts"]:
-                return
-        out = batch.select("batch_start", "total_posts", "total_chars",
-                           F.expr("total_chars div total_posts").alias("average_length"), F.lit(batch_id).alias("batch_id"))
-        out.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        second_lengths(batch).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+
+    return run_stream(dedupe_post_stream(posts), record, checkpoint, trigger)
 
-    return run_stream(totals, record, checkpoint, trigger, mode="complete")
 
+def running_lengths(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Running post count, code-point total and integer mean after each arrival second that
+    :func:`running_length_stream` has seen, however its posts were split into batches."""
+    return running_means(spark.read.schema(SECOND_LENGTHS).parquet(out_dir))
 
-def trending_hashtags_stream(posts: DataFrame, out_dir: str, checkpoint: str, delay: str = "10 minutes",
+
+def trending_hashtags_stream(posts: DataFrame, out_dir: str, checkpoint: str, delay: str = "3 days",
                              size: str = "300 seconds", slide: str = "1 second", k: int = 10,
                              trigger: dict | None = None) -> StreamingQuery:
     """Ranks of every sliding window, published once the window is final.
 
-    Counts per window and tag run in append mode behind a watermark of ``delay``;
-    all rows of a window are emitted in the same batch once the watermark passes
-    its end, so each batch ranks complete windows.
+    A window is final when the latest post is ``delay`` newer than its end. All its rows
+    are then emitted in the same batch, so each batch ranks complete windows.
     """
-    from chatterlens.functions.text import hashtag_pieces
-
-    tags = posts.withWatermark("created_at", delay).select("created_at", F.explode(hashtag_pieces("text")).alias("tag"))
-    counts = tags.groupBy(F.window("created_at", size, slide).alias("w"), "tag").agg(F.count(F.lit(1)).alias("count"))
-    counts = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "tag", "count")
-
     def rank(batch: DataFrame, batch_id: int) -> None:
         trending_hashtags(batch, k).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
 
-    return run_stream(counts, rank, checkpoint, trigger)
+    return run_stream(_hashtag_windows(posts, delay, size, slide), rank, checkpoint, trigger)
 
 
 def upsert_authors(spark: SparkSession, table_dir: str, posts: DataFrame, version: int) -> DataFrame:
@@ -438,31 +411,35 @@ class OnlineKMeans:
     scoring stream assigns points with the latest version.
 
     Model versions live in ``model_dir`` as ``batch_start, cluster, center, weight``
-    rows, one folder per training second; a second already present is never
-    applied again, so replays and restarts leave the model unchanged.
+    rows, one folder per training second. The newest second is applied anew, from the
+    version before it, when more of its points arrive; so replays, restarts and seconds
+    that span two micro-batches end with the model that whole seconds give.
     """
 
     def __init__(self, spark: SparkSession, model_dir: str, init: np.ndarray, decay: float = 1.0):
         self.spark, self.model_dir, self.init, self.decay = spark, model_dir, np.asarray(init, dtype=float), decay
 
-    def _current(self) -> tuple[O.KMeansModel, object]:
-        if not path_exists(self.spark, self.model_dir):
-            return O.KMeansModel(self.init.copy(), np.zeros(len(self.init))), None
-        versions = self.spark.read.parquet(self.model_dir)
-        last = versions.agg(F.max("batch_start")).first()[0]
-        rows = versions.where(F.col("batch_start") == F.lit(last)).orderBy("cluster").collect()
-        return O.KMeansModel(np.array([r["center"] for r in rows]), np.array([r["weight"] for r in rows])), last
+    def _before(self, second: int) -> O.KMeansModel:
+        """The model that the seconds before ``second`` (epoch microseconds) gave."""
+        rows = []
+        if path_exists(self.spark, self.model_dir):
+            versions = self.spark.read.schema(KMEANS_VERSIONS).parquet(self.model_dir).where(F.unix_micros("batch_start") < second)
+            last = versions.agg(F.max(F.unix_micros("batch_start"))).first()[0]
+            if last is not None:
+                rows = versions.where(F.unix_micros("batch_start") == last).orderBy("cluster").collect()
+        if not rows:
+            return O.KMeansModel(self.init.copy(), np.zeros(len(self.init)))
+        return O.KMeansModel(np.array([r["center"] for r in rows]), np.array([r["weight"] for r in rows]))
 
     def train(self, points: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
         """``points``: a stream with ``line_id, received_at, features`` (valid only)."""
 
+        held = HeldRows(f"{checkpoint}/held")
+
         def update(batch: DataFrame, batch_id: int) -> None:
-            model, last = self._current()
-            rows = batch.select(F.date_trunc("second", "received_at").alias("batch_start"), "line_id", "features")
-            if last is not None:
-                rows = rows.where(F.col("batch_start") > F.lit(last))
-            rows = rows.select(F.unix_micros("batch_start").alias("batch"), "line_id", "features").persist()
-            for versions in O.apply_kmeans_batches(model, rows, self.decay):
+            rows = whole_seconds(held, batch, batch_id).select(F.unix_micros("batch_start").alias("batch"), "line_id", "features").persist()
+            first = rows.agg(F.min("batch")).first()[0]
+            for versions in O.apply_kmeans_batches(self._before(first), rows, self.decay) if first is not None else ():
                 for i in range(0, len(versions), len(self.init)):
                     second = pd.Timestamp(versions[i][0], unit="us").strftime("%Y%m%dT%H%M%S")
                     O.kmeans_version_table(self.spark, versions[i:i + len(self.init)]).write.mode("overwrite").parquet(
@@ -498,17 +475,17 @@ class OnlineRegression:
         self.spark, self.model_dir, self.step, self.iterations = spark, model_dir, step, iterations
 
     def train(self, points: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+        held = HeldRows(f"{checkpoint}/held")
+
         def update(batch: DataFrame, batch_id: int) -> None:
-            theta, last = np.zeros(2), None
-            if path_exists(self.spark, self.model_dir):
+            sums = O.regression_batch_sums(whole_seconds(held, batch, batch_id)).orderBy("batch_start").collect()
+            theta = np.zeros(2)
+            if sums and path_exists(self.spark, self.model_dir):
                 versions = self.spark.read.schema(REGRESSION_VERSIONS).parquet(self.model_dir)
-                top = versions.orderBy(F.desc("batch_start")).first()
+                top = versions.where(F.col("batch_start") < F.lit(sums[0]["batch_start"])).orderBy(F.desc("batch_start")).first()
                 if top is not None:
-                    theta, last = np.array([top["weight"], top["intercept"]]), top["batch_start"]
-            rows = batch.withColumn("batch_start", F.date_trunc("second", "received_at"))
-            if last is not None:
-                rows = rows.where(F.col("batch_start") > F.lit(last))
-            for r in O.regression_batch_sums(rows).orderBy("batch_start").collect():
+                    theta = np.array([top["weight"], top["intercept"]])
+            for r in sums:
                 theta = O.regression_step(theta, r["n"], r["sx"], r["sxx"], r["sy"], r["sxy"], self.step, self.iterations)
                 self.spark.createDataFrame([(r["batch_start"], float(theta[0]), float(theta[1]), int(r["n"]))],
                                            "batch_start timestamp, weight double, intercept double, points bigint").write.mode(

@@ -85,44 +85,40 @@ def test_ingest_lands_each_line_once_across_repeats_and_restart(spark, scratch_d
     assert _rows(spark.table("status_counts_test"), cols) == _rows(weblogs.hourly_status_counts(spark, base), cols)
 
 
-def _time_ordered_lines(spark, base, folder, parts):
-    lines = weblogs.ingest_log_files(spark, base)
-    parsed = lines.join(weblogs.parse_access_logs(spark, base).select("source_file", "byte_offset", "ts"),
-                        ["source_file", "byte_offset"], "left")
-    ordered = parsed.orderBy(F.col("ts").asc_nulls_first(), "source_file", "byte_offset").select(*lines.columns).toPandas()
+def _late_lines(spark, base, folder, parts):
+    """The log in files whose lines are up to two hours late, some shipped again in the next
+    file, then a made-up request far in the future that completes all earlier ones."""
+    parsed = weblogs.ingest_log_files(spark, base).join(
+        weblogs.parse_access_logs(spark, base).select("source_file", "byte_offset", "ts"), ["source_file", "byte_offset"])
+    late = F.pmod(F.xxhash64("source_file", "byte_offset"), F.lit(7200))
+    ordered = parsed.withColumn("at", F.unix_seconds("ts") + late).orderBy("at", "byte_offset").select(
+        "source_file", "byte_offset", "value").toPandas()
     table = pa.Table.from_pandas(ordered, preserve_index=False)
-    _write_slices(table, folder, _split(table.num_rows, parts))
-    return table
+    _write_slices(table, folder, [(max(0, low - 20), high) for low, high in _split(table.num_rows, parts)])
+    end = '192.0.2.1 - - [01/Jan/2030:00:00:00 +0000] "GET /end HTTP/1.1" 200 1 "-" "test"'
+    path = os.path.join(folder, "zz.parquet")
+    pq.write_table(pa.table({"source_file": ["end"], "byte_offset": pa.array([0], pa.int64()), "value": [end]}), path)
+    _stamp(path)
 
 
-def test_clickstream_state_stream_equals_table_and_survives_restart(spark, scratch_dir, base):
-    watch, out, ckpt = (os.path.join(scratch_dir, d) for d in ("watch", "out", "ckpt"))
-    _time_ordered_lines(spark, base, watch, 3)
+def test_session_streams_equal_tables_on_late_and_repeated_lines(spark, scratch_dir, base):
+    watch = os.path.join(scratch_dir, "watch")
+    _late_lines(spark, base, watch, 3)
     stream = spark.readStream.schema(ACCESS_LINES).option("maxFilesPerTrigger", 1).parquet(watch)
-    sink = lambda b, i: b.write.mode("overwrite").parquet(f"{out}/batch={i}")
-    _run(J.clickstream_state_stream(stream, ckpt, sink, trigger=NOW))
-    got = spark.read.parquet(out).drop("batch")
-    cols = ["source_file", "byte_offset", "ip", "ts", "session_start", "request_count", "clickstream"]
-    assert _rows(got, cols) == _rows(weblogs.clickstream_state_log(spark, base), cols)
+    for start, table, cols in [
+        (J.clickstream_state_stream, weblogs.clickstream_state_log,
+         ["source_file", "byte_offset", "ip", "ts", "session_start", "request_count", "clickstream"]),
+        (J.closed_sessions_stream, weblogs.closed_ip_sessions,
+         ["ip", "first_seen", "last_seen", "session_length", "clickstream"]),
+    ]:
+        out = os.path.join(scratch_dir, start.__name__)
 
+        def sink(rows, batch_id, out=out):
+            rows.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
-def test_closed_sessions_stream_emits_idle_sessions(spark, scratch_dir, base):
-    watch, out, ckpt = (os.path.join(scratch_dir, d) for d in ("watch", "out", "ckpt"))
-    _time_ordered_lines(spark, base, watch, 2)
-    far = dt.datetime(2030, 1, 1)
-    for i, offset in enumerate([0, 1]):
-        t = far + dt.timedelta(seconds=offset)
-        # made-up sentinel request far in the future, to move the watermark past every session
-        line = f'192.0.2.{i + 1} - - [{t:%d/%b/%Y:%H:%M:%S} +0000] "GET /end HTTP/1.1" 200 1 "-" "test"'
-        pq.write_table(pa.table({"source_file": ["sentinel"], "byte_offset": pa.array([i], pa.int64()), "value": [line]}),
-                       os.path.join(watch, f"zz-{i}.parquet"))
-        _stamp(os.path.join(watch, f"zz-{i}.parquet"))
-    stream = spark.readStream.schema(ACCESS_LINES).option("maxFilesPerTrigger", 1).parquet(watch)
-    sink = lambda b, i: b.write.mode("overwrite").parquet(f"{out}/batch={i}")
-    _run(J.closed_sessions_stream(stream, ckpt, sink, trigger=NOW))
-    got = spark.read.parquet(out).drop("batch").where(~F.col("ip").startswith("192.0.2."))
-    cols = ["ip", "first_seen", "last_seen", "session_length", "clickstream"]
-    assert _rows(got, cols) == _rows(weblogs.closed_ip_sessions(spark, base), cols)
+        for _ in range(2):  # the second start finds nothing new
+            _run(start(stream, out + "-ckpt", sink, trigger=NOW))
+        assert _rows(spark.read.parquet(out).drop("batch"), cols) == _rows(table(spark, base), cols)
 
 
 def _deduped_posts_by_arrival(spark, base, folder, parts):
@@ -138,25 +134,46 @@ def spark_schema_arrow(spark):
     return to_arrow_schema(spark.createDataFrame([], POSTS).schema)
 
 
-def test_running_length_stream_totals_survive_restart(spark, scratch_dir, base):
-    staging, watch, out, ckpt = (os.path.join(scratch_dir, d) for d in ("staging", "watch", "out", "ckpt"))
-    _deduped_posts_by_arrival(spark, base, staging, 3)
+def test_running_length_stream_equals_table_on_raw_posts(spark, scratch_dir, base):
+    watch, out, ckpt = (os.path.join(scratch_dir, d) for d in ("watch", "out", "ckpt"))
+    raw = pq.read_table(f"{base}/posts.parquet")
+    raw = raw.take(pc.sort_indices(raw, [("received_at", "ascending")]))
+    cuts = _split(raw.num_rows, 3)
     os.makedirs(watch)
-    for name in ["part-000.parquet", "part-001.parquet"]:
-        shutil.copy(os.path.join(staging, name), os.path.join(watch, name))
-        _stamp(os.path.join(watch, name))
     stream = spark.readStream.schema(POSTS).option("maxFilesPerTrigger", 1).parquet(watch)
-    _run(J.running_length_stream(stream, out, ckpt, trigger=NOW))
-    assert spark.read.parquet(out).count() == 2
-    shutil.copy(os.path.join(staging, "part-002.parquet"), os.path.join(watch, "part-002.parquet"))
-    _stamp(os.path.join(watch, "part-002.parquet"))
-    _run(J.running_length_stream(stream, out, ckpt, trigger=NOW))
-    table_form = {r["batch_start"]: r for r in trends.running_length_stats(spark, base).collect()}
-    rows = spark.read.parquet(out).orderBy("batch_id").collect()
-    assert len(rows) == 3
-    for r in rows:
-        t = table_form[r["batch_start"]]
-        assert (r["total_posts"], r["total_chars"], r["average_length"]) == (t["total_posts"], t["total_chars"], t["average_length"])
+    for name, bounds in [("first", cuts[:2]), ("second", cuts[2:])]:
+        _write_slices(raw, watch, bounds, prefix=name)
+        _run(J.running_length_stream(stream, out, ckpt, trigger=NOW))
+    cols = ["batch_start", "total_posts", "total_chars", "average_length"]
+    assert _rows(J.running_lengths(spark, out), cols) == _rows(trends.running_length_stats(spark, base), cols)
+
+
+def test_steps_by_second_keep_a_second_that_spans_two_batches(spark, scratch_dir):
+    # made-up points and posts: seconds 0, 1 and 2 with the middle one cut between two batches
+    rows = spark.sql("SELECT id AS line_id, id AS post_id, timestamp'2024-05-06 10:00:00' + make_interval(0, 0, 0, 0, 0, 0, id / 4) "
+                     "AS received_at, array(double(id % 5)) AS features, double(id) AS label, concat('post ', id) AS text FROM range(12)")
+    parts = [rows.where("line_id < 6"), rows.where("line_id >= 6")]
+    results = []
+    for name, batches in [("whole", [rows]), ("cut", parts)]:
+        watch = os.path.join(scratch_dir, name)
+        for i, part in enumerate(batches):
+            os.makedirs(watch, exist_ok=True)
+            path = os.path.join(watch, f"part-{i}.parquet")
+            part.toPandas().to_parquet(path, coerce_timestamps="us")
+            _stamp(path)
+        stream = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(watch)
+        means, line = os.path.join(watch + "-means"), os.path.join(watch + "-line")
+        _run(J.OnlineKMeans(spark, means, np.array([[0.0], [4.0]])).train(stream, means + "-ckpt", NOW))
+        _run(J.OnlineRegression(spark, line).train(stream, line + "-ckpt", NOW))
+        writer = K.capture_until(watch + "-posts", cap=5)
+        _run(J.run_stream(stream.select("post_id", "received_at", "text"), writer, watch + "-posts-ckpt", NOW))
+        writer(batches[-1].select("post_id", "received_at", "text"), len(batches) - 1)  # a replay changes nothing
+        assert writer.done(spark)
+        results.append((_rows(spark.read.parquet(means), ["batch_start", "cluster", "center", "weight"]),
+                        _rows(spark.read.parquet(line), ["batch_start", "weight", "intercept", "points"]),
+                        sorted(r["post_id"] for r in K.read_batch_archive(spark, watch + "-posts").collect())))
+    assert results[0] == results[1]
+    assert results[0][2] == list(range(8)) and len(results[0][1]) == 3
 
 
 def test_capped_archive_stream_matches_table_and_restart_adds_nothing(spark, scratch_dir, base):
@@ -226,11 +243,11 @@ def test_author_upserts_are_order_and_replay_free(spark, scratch_dir, base):
 
 def test_session_snapshot_publishes_all_live_sessions(spark, scratch_dir, base):
     watch, snap, ckpt = (os.path.join(scratch_dir, d) for d in ("watch", "snap", "ckpt"))
-    _time_ordered_lines(spark, base, watch, 2)
+    _late_lines(spark, base, watch, 2)
+    os.rename(os.path.join(watch, "zz.parquet"), os.path.join(scratch_dir, "unused.parquet"))
     stream = spark.readStream.schema(ACCESS_LINES).option("maxFilesPerTrigger", 1).parquet(watch)
     results = []
-    publish = J.session_snapshot_publisher(snap, sql="SELECT count(*) AS live FROM {view}", results=results)
-    _run(J.clickstream_state_stream(stream, ckpt, publish, trigger=NOW))
+    _run(J.session_snapshot_stream(stream, ckpt, snap, sql="SELECT count(*) AS live FROM {view}", results=results, trigger=NOW))
     cols = ["ip", "first_seen", "last_seen", "session_length", "clickstream"]
     assert _rows(spark.table("global_temp.live_sessions"), cols) == _rows(weblogs.ip_session_snapshot(spark, base), cols)
     assert results[-1][0]["live"] == spark.table("global_temp.live_sessions").count()
@@ -241,7 +258,7 @@ def test_trending_stream_ranks_final_windows(spark, scratch_dir):
     # made-up posts for the test: two tags at nearby times and a late sentinel
     rows = [(1, t, t, "en", "#a #b #a", None, None, None, None),
             (2, t + dt.timedelta(seconds=100), t, "en", "#b", None, None, None, None),
-            (3, t + dt.timedelta(hours=2), t, "en", "#z", None, None, None, None)]
+            (3, t + dt.timedelta(days=4), t, "en", "#z", None, None, None, None)]
     df = spark.createDataFrame(rows, POSTS)
     watch = os.path.join(scratch_dir, "watch")
     df.coalesce(1).write.parquet(watch + "/p0")
@@ -298,7 +315,7 @@ def test_sliding_counts_stream_equals_table_on_final_windows(spark, scratch_dir)
     # made-up posts for the test; the last one only moves the watermark on
     rows = [(1, t, t, "en", "#a #b", None, None, None, None),
             (2, t + dt.timedelta(seconds=30), t, "en", "#a", None, None, None, None),
-            (3, t + dt.timedelta(hours=1), t, "en", "#z", None, None, None, None)]
+            (3, t + dt.timedelta(days=4), t, "en", "#z", None, None, None, None)]
     df = spark.createDataFrame(rows, POSTS)
     df.coalesce(1).write.parquet(os.path.join(scratch_dir, "p0"))
     stream = spark.readStream.schema(POSTS).parquet(os.path.join(scratch_dir, "p0"))
