@@ -85,9 +85,9 @@ def test_ingest_lands_each_line_once_across_repeats_and_restart(spark, scratch_d
     assert _rows(spark.table("status_counts_test"), cols) == _rows(weblogs.hourly_status_counts(spark, base), cols)
 
 
-def _late_lines(spark, base, folder, parts):
+def _late_lines(spark, base, folder, parts, complete=True):
     """The log in files whose lines are up to two hours late, some shipped again in the next
-    file, then a made-up request far in the future that completes all earlier ones."""
+    file, then (``complete``) a made-up request far in the future that completes all others."""
     parsed = weblogs.ingest_log_files(spark, base).join(
         weblogs.parse_access_logs(spark, base).select("source_file", "byte_offset", "ts"), ["source_file", "byte_offset"])
     late = F.pmod(F.xxhash64("source_file", "byte_offset"), F.lit(7200))
@@ -95,6 +95,8 @@ def _late_lines(spark, base, folder, parts):
         "source_file", "byte_offset", "value").toPandas()
     table = pa.Table.from_pandas(ordered, preserve_index=False)
     _write_slices(table, folder, [(max(0, low - 20), high) for low, high in _split(table.num_rows, parts)])
+    if not complete:
+        return
     end = '192.0.2.1 - - [01/Jan/2030:00:00:00 +0000] "GET /end HTTP/1.1" 200 1 "-" "test"'
     path = os.path.join(folder, "zz.parquet")
     pq.write_table(pa.table({"source_file": ["end"], "byte_offset": pa.array([0], pa.int64()), "value": [end]}), path)
@@ -243,8 +245,7 @@ def test_author_upserts_are_order_and_replay_free(spark, scratch_dir, base):
 
 def test_session_snapshot_publishes_all_live_sessions(spark, scratch_dir, base):
     watch, snap, ckpt = (os.path.join(scratch_dir, d) for d in ("watch", "snap", "ckpt"))
-    _late_lines(spark, base, watch, 2)
-    os.rename(os.path.join(watch, "zz.parquet"), os.path.join(scratch_dir, "unused.parquet"))
+    _late_lines(spark, base, watch, 2, complete=False)
     stream = spark.readStream.schema(ACCESS_LINES).option("maxFilesPerTrigger", 1).parquet(watch)
     results = []
     _run(J.session_snapshot_stream(stream, ckpt, snap, sql="SELECT count(*) AS live FROM {view}", results=results, trigger=NOW))
