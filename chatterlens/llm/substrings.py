@@ -49,7 +49,11 @@ def _anchors(docs: DataFrame, window: int) -> DataFrame:
 
 def _segments(docs: DataFrame, window: int) -> DataFrame:
     """Runs of windows that share an anchor listed in the document's ``anchors``:
-    ``anchor, content`` (hash of the words), ``doc_id, start`` (word), ``windows, words``."""
+    ``anchor, content`` (hash of the words), ``doc_id, start`` (word), ``windows, words``.
+
+    Where the anchor's words recur, a run can be of any length. It is cut into segments of
+    at most ``window + 1`` windows, so that the first and last window of each still touch.
+    """
     fields = ["anchor", "content", "doc_id", "start", "windows", "words"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,7 +65,8 @@ def _segments(docs: DataFrame, window: int) -> DataFrame:
                 short = (words >> np.uint64(32)).astype(np.uint32)
                 edges = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1], [True]]))
                 shared = np.isin(anchors[edges[:-1]].view(np.int64), wanted.values.to_numpy(zero_copy_only=False))
-                for start, stop in zip(edges[:-1][shared].tolist(), edges[1:][shared].tolist()):
+                runs = zip(edges[:-1][shared].tolist(), edges[1:][shared].tolist())
+                for start, stop in ((at, min(at + window + 1, end)) for begin, end in runs for at in range(begin, end, window + 1)):
                     part = words[start:stop + window - 1]
                     content = mixed(np.array([(part * _weights(len(part))).sum()]))[0]
                     rows.append((int(anchors[start].view(np.int64)), int(content.view(np.int64)), doc, start, stop - start,
@@ -88,7 +93,7 @@ def _weights(count: int) -> np.ndarray:
 def _search(buffer: list[tuple], indexes: list[FMIndex], window: int) -> pa.RecordBatch:
     """First and last window of each buffered segment that a smaller document holds too.
 
-    All windows of a segment overlap, so these two tell which words are covered. The outer
+    All windows of a segment overlap or touch, so these two tell which words are covered. The outer
     windows are searched first, and the others only where an outer one is not held.
     """
     anchors, contents, docs, windows, words = zip(*buffer)

@@ -127,25 +127,45 @@ def test_url_rules_match_one_by_one(spark):
     assert urls.match_url_rules(pages.limit(0), rules).count() == 0
 
 
-def test_repeated_passages_equal_brute_force(spark, texts, monkeypatch):
-    window, seen, want = 12, {}, {}
+def words_of(text):
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
+def digest(words):
+    return hashlib.sha256(" ".join(words).encode()).hexdigest()
+
+
+def cut_by_brute_force(texts, window):
+    seen, want = {}, {}
     for doc, text in enumerate(texts):
-        words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        words = words_of(text)
         runs = [tuple(words[i:i + window]) for i in range(len(words) - window + 1)]
         gone = {i + k for i, run in enumerate(runs) if seen.setdefault(run, doc) < doc for k in range(window)}
-        want[doc] = (len(words), len(gone), hashlib.sha256(" ".join(w for i, w in enumerate(words) if i not in gone).encode()).hexdigest())
-    monkeypatch.setattr(substrings, "SHARD_WORDS", 300)
-    cut = substrings.without_repeats(documents(spark, texts), window)
+        want[doc] = (len(words), len(gone), digest(w for i, w in enumerate(words) if i not in gone))
+    return want
 
-    def digest(text):
-        return hashlib.sha256(" ".join(re.findall(r"[^\x20\x09-\x0D]+", text or "")).encode()).hexdigest()
 
-    rows = cut.collect()
-    assert {r.doc_id: (r.n_words, r.n_removed, digest(r.text)) for r in rows} == want
+def test_repeated_passages_equal_brute_force(spark, texts, monkeypatch):
+    monkeypatch.setattr(substrings, "SHARD_WORDS", 300)
+    rows = substrings.without_repeats(documents(spark, texts), 12).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, digest(words_of(r.text))) for r in rows} == cut_by_brute_force(texts, 12)
     assert {r.text for r in rows if texts[r.doc_id] is None} == {None} and {r.spans for r in rows} == {"x"}
     assert substrings.without_repeats(documents(spark, texts).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("shard_words", [300, 400_000])
+def test_new_words_between_repeated_lines_stay(spark, monkeypatch, shard_words):
+    """Earlier documents hold the text before and after, but not the words between two copies of a line."""
+    rng, made = random.Random(11), []
+    for _ in range(150):
+        before, line, after = prose(rng, rng.randrange(35, 70)), prose(rng, rng.randrange(10, 21)), prose(rng, rng.randrange(35, 70))
+        between = [prose(rng, rng.randrange(1, 9)) for _ in range(rng.randrange(1, 5))]
+        made += [f"{before} {line}", f"{line} {after}", " ".join([before, *(f"{line} {new}" for new in between), line, after])]
+    monkeypatch.setattr(substrings, "SHARD_WORDS", shard_words)
+    rows = substrings.without_repeats(documents(spark, made), 50).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, digest(words_of(r.text))) for r in rows} == cut_by_brute_force(made, 50)
+
+
 def test_context_limits(spark, texts):
     encode = tokens.encoder(tokens.vocabulary())
     sizes = [len(encode(t or "")) // 4 for t in texts]
