@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlens.llm.batches import utf8
-from chatterlens.llm.storage import materialize, written_sample
+from chatterlens.llm.storage import materialize
 from chatterlens.sources.tables import read_table
 
 BUCKETS = 1 << 16
@@ -38,12 +38,18 @@ class LanguageModel:
         return sum((self.logs[part].sum(axis=0) for part in np.array_split(grams, len(grams) // 65536 + 1)), np.zeros(len(self.languages)))
 
 
-def fit_languages(labelled: DataFrame, max_rows: int = 8_000) -> LanguageModel:
-    """Count the n-grams of ``text`` per ``lang`` in a random sample of about ``max_rows``
-    rows. Rows without a language or text are left out; at least one must be left."""
+def fit_languages(labelled: DataFrame, rows_per_language: int = 2_000) -> LanguageModel:
+    """Count the n-grams of ``text`` per ``lang``, for every language that any row has.
+
+    Each language is counted in a random sample of about ``rows_per_language`` of its rows (all,
+    if there are no more), so that a rare one is known however large the table is. Rows without
+    a language or text are left out; at least one must be left.
+    """
     rows = labelled.where("lang is not null and text is not null").select("text", "lang")
-    rows = written_sample(rows, max_rows, "language-sample")
-    languages = sorted(r[0] for r in rows.select("lang").distinct().collect())
+    sizes = dict(map(tuple, rows.groupBy("lang").count().collect()))
+    languages = sorted(sizes)
+    sample = rows.sampleBy("lang", {lang: min(1.0, rows_per_language / n) for lang, n in sizes.items()}, seed=20240506)
+    rows = materialize(sample.repartition(24), "language-sample")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = {lang: np.zeros(BUCKETS, np.int64) for lang in languages}

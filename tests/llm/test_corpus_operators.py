@@ -73,6 +73,14 @@ def test_language_evidence_and_rejects(spark):
     assert kept.count() == len(rows)
 
 
+def test_rare_languages_are_known_in_large_tables(spark):
+    common = spark.range(30_000).select(F.lit("the house with and").alias("text"), F.lit("en").alias("lang"))
+    rare = {f"x{k}": f"q{chr(97 + k)}{chr(97 + k)}z" * 3 for k in range(12)}  # made-up languages of one text each
+    model = language.fit_languages(common.union(spark.createDataFrame([(t, lang) for lang, t in rare.items()], "text string, lang string")))
+    assert model.languages == sorted(["en", *rare])
+    assert all(model.languages[model.log_likelihoods(t.encode()).argmax()] == lang for lang, t in rare.items())
+
+
 def test_token_ids_equal_the_plain_tokenizer():
     from tokenizers import Tokenizer
 
