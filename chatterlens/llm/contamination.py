@@ -9,19 +9,42 @@ from chatterlens.llm.storage import materialize
 from chatterlens.sources.tables import read_table
 
 
-def _shingled(df: DataFrame, text: str, words: int) -> DataFrame:
-    """Add ``shingles``: hashes of every run of ``words`` words, lower-cased and without
-    punctuation. Shorter and null texts have none."""
-    tokens = F.array_remove(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[^\p{L}\p{N}]+"), "")
-    hashed = F.transform(tokens, lambda word: F.xxhash64(word))
+# Scripts written without spaces between words: each of their characters counts as a word.
+# The range spares most letters of other scripts the slow look-up of their script.
+UNSPACED = r"[\x{E00}-\x{10FFFF}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]]"
+
+
+def _hashed_words(text: str) -> Column:
+    """Hashes of the words of column ``text``, lower-cased and without punctuation; null has none."""
+    spaced = F.regexp_replace(F.lower(F.coalesce(F.col(text), F.lit(""))), UNSPACED, " $0 ")
+    return F.transform(F.array_remove(F.split(spaced, r"[^\p{L}\p{N}]+"), ""), lambda word: F.xxhash64(word))
+
+
+def _runs(found: Column, words: int) -> Column:
+    """Hashes of every run of ``words`` words."""
+    return F.when(F.size(found) >= words, F.transform(
+        F.sequence(F.lit(0), F.size(found) - words), lambda i: F.xxhash64(*(found[i + k] for k in range(words)))
+    )).otherwise(F.array().cast("array<bigint>"))
+
+
+def _shingled(df: DataFrame, text: str, lengths: list[int]) -> DataFrame:
+    """Add ``shingles``: hashes of every run of as many words as one of ``lengths`` says."""
 
     def runs(found: Column) -> Column:
-        return F.when(F.size(found) >= words, F.transform(
-            F.sequence(F.lit(0), F.size(found) - words), lambda i: F.xxhash64(*(found[i + k] for k in range(words)))
-        )).otherwise(F.array().cast("array<bigint>"))
+        return F.concat(*(_runs(found, n) for n in lengths)) if len(lengths) > 1 else _runs(found, lengths[0])
 
     # the outer transform binds the words to a variable, so that they are hashed once and not per run
-    return df.withColumn("shingles", F.transform(F.array(hashed), runs)[0])
+    return df.withColumn("shingles", F.transform(F.array(_hashed_words(text)), runs)[0])
+
+
+def _item_shingles(items: DataFrame, words: int) -> DataFrame:
+    """Add ``length``, the words of a shingle, and ``shingles``. An item of fewer than ``words``
+    words is one shingle as a whole."""
+    hashed = items.withColumn("_hashed", _hashed_words("text"))
+    shingles = _runs(F.col("_hashed"), words)
+    for n in range(1, words):
+        shingles = F.when(F.size("_hashed") == n, _runs(F.col("_hashed"), n)).otherwise(shingles)
+    return hashed.select(*items.columns, F.least(F.size("_hashed"), F.lit(words)).alias("length"), shingles.alias("shingles"))
 
 
 def _sketch_length(size: Column, containment: float) -> Column:
@@ -42,24 +65,27 @@ def contaminated_documents(documents: DataFrame, items: DataFrame, words: int =
 
     Both tables need a ``text`` and their id. Each item is searched by a MinHash sketch (its
     smallest shingle hashes) whose length depends on its size partition, so that no such
-    document is missed however long it is; exact containment then decides. Items of fewer
-    than ``words`` words have no shingle and are never reported. The sketches are broadcast
-    if there are at most ``broadcast_rows`` of them and joined by hash partitions otherwise.
+    document is missed however long it is; exact containment then decides. An item of fewer
+    than ``words`` words is a single shingle, held by documents with the same run of words;
+    one without any word is never reported. Scripts without spaces count by characters. The
+    sketches are broadcast if there are at most ``broadcast_rows`` of them and joined by hash
+    partitions otherwise.
     Rows that repeat an id are judged by all their texts together. Null ids are ids.
     """
     texts = documents.select(F.col(doc).alias("doc"), "text")
-    sized = _shingled(items.select(F.col(item).alias("item"), "text"), "text", words).groupBy("item").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("shingles")))).alias("wanted"))
+    sized = _item_shingles(items.select(F.col(item).alias("item"), "text"), words).groupBy("item").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("shingles")))).alias("wanted"), F.collect_set("length").alias("lengths"))
     sized = materialize(sized.where(F.size("wanted") > 0), "test-items")
+    lengths = sorted(r[0] for r in sized.select(F.explode("lengths")).distinct().collect() if r[0]) or [words]
     sketches = materialize(sized.select("item", F.explode(
         F.slice("wanted", F.lit(1), _sketch_length(F.size("wanted"), containment))).alias("hash")), "test-sketches")
     small = sketches.count() <= broadcast_rows
-    found = _shingled(texts, "text", words).select("doc", F.explode_outer("shingles").alias("hash"))
+    found = _shingled(texts, "text", lengths).select("doc", F.explode_outer("shingles").alias("hash"))
     candidates = found.join(F.broadcast(sketches) if small else sketches, "hash").select("doc", "item").distinct()
     candidates = materialize(candidates, "test-candidates")
 
     suspects = candidates.select(F.col("doc").alias("suspect")).distinct()
-    held = _shingled(texts.join(suspects, F.col("doc").eqNullSafe(F.col("suspect")), "left_semi"), "text", words)
+    held = _shingled(texts.join(suspects, F.col("doc").eqNullSafe(F.col("suspect")), "left_semi"), "text", lengths)
     held = held.select("doc", F.explode_outer(F.array_distinct("shingles")).alias("hash"))
     wanted = candidates.join(sized, candidates["item"].eqNullSafe(sized["item"])).select(
         candidates["doc"], candidates["item"], F.size("wanted").alias("n"), F.explode("wanted").alias("hash"))

@@ -227,23 +227,34 @@ def test_contamination_equals_exact_containment(spark, texts):
     rng = random.Random(9)
     words = (texts[4] + " " + texts[5]).split()
     items = [" ".join(words[3:15]), "W" + " ".join(words[20:60])[1:].replace(" ", ", "), " ".join(words[5:25] + ["other"] * 4), "w1 w2", "", None,
-             prose(rng, 20), " ".join(words[2:9])]
+             prose(rng, 20), " ".join(words[2:9]), " ".join(words[6:9]), words[11]]
     bench = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
 
-    def shingles(text):
+    def shingles(text, length):
         found = re.findall(r"[^\W_]+", (text or "").lower())
-        return {tuple(found[i:i + 5]) for i in range(len(found) - 4)}
+        return {tuple(found[i:i + length]) for i in range(len(found) - length + 1)}
 
-    want = {(d, i): len(shingles(t) & s) for d, t in enumerate(texts) for i, item in enumerate(items)
-            if (s := shingles(item)) and len(shingles(t) & s) >= 0.8 * len(s) - 1e-9}
+    want = {}
+    for i, item in enumerate(items):
+        length = min(5, len(re.findall(r"[^\W_]+", item or "")))
+        wanted = shingles(item, length) if length else set()
+        want |= {(d, i): n for d, t in enumerate(texts) if wanted and (n := len(shingles(t, length) & wanted)) >= 0.8 * len(wanted) - 1e-9}
     for limit in (0, 10**6):
         found = contamination.contaminated_documents(documents(spark, texts), bench, broadcast_rows=limit).collect()
         assert {(r.doc_id, r.item_id): r.shared for r in found} == want
-    assert want
+    assert {8, 9} <= {i for _, i in want}
     kept = contamination.without_contaminated(documents(spark, texts), bench)
     assert {r.doc_id for r in kept.collect()} == set(range(len(texts))) - {d for d, _ in want}
 
 
+def test_short_and_unspaced_items_are_found(spark):
+    texts = ["He said: Blue  moon, rising.", "blue sky, moon rising", "昨天我们问中国的首都是哪里？然后回家", "中国的河流", "ถามว่าเมืองหลวงคือที่ใดครับ", "blue"]
+    items = ["blue moon rising", "中国的首都是哪里", "เมืองหลวงคือที่ใด", "首都", "?!"]
+    found = contamination.contaminated_documents(
+        documents(spark, texts), spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, 0), (2, 1), (4, 2), (2, 3)}
+
+
 def test_shards_are_balanced_and_move_little(spark):
     rows = spark.createDataFrame([(None if i % 3 == 0 else i, i) for i in range(3001)], "key bigint, other bigint").withColumn("slot", F.lit("x"))
 
