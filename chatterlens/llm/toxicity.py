@@ -139,12 +139,17 @@ def with_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text") -> Da
     return df.select(*others, text).mapInArrow(score, df.select(*others).schema.add("score", DoubleType()))
 
 
-def document_toxicity(spark: SparkSession, base: str, threshold: float = 0.3) -> DataFrame:
+def document_toxicity(spark: SparkSession, base: str, threshold: float = 0.3, max_rows: int = 24_000) -> DataFrame:
     """Toxicity of every document. Documents with crc32(doc_id) mod 4 = 2 are held out: their
-    labels are never read, so they measure the classifier."""
+    labels are never read, so they measure the classifier.
+
+    The classifier learns from about ``max_rows`` labels. They are drawn before any text is
+    read and go to where the documents are, so no text is shuffled but those of the sample.
+    """
     documents = read_table(spark, base, "documents").select("doc_id", "text")
     labels = read_table(spark, base, "labels").select("doc_id", F.col("toxic").alias("label"))
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
-    model = fit_toxicity(documents.join(labels.where(~held_out), "doc_id").select("text", "label"))
+    drawn = written_sample(labels.where(~held_out & F.col("label").isin(0, 1)), max_rows, "toxicity-labels", 1)
+    model = fit_toxicity(documents.join(F.broadcast(drawn), "doc_id").select("text", "label"), max_rows)
     scored = with_toxicity(documents, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
