@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chatterlens.functions import sentiment as S
 from chatterlens.functions import with_column_once
-from chatterlens.functions.text import code_points, letter_words, lower_tags, score_digest
+from chatterlens.functions.text import code_points, letter_runs, letter_words, lower_tags, score_digest
 from chatterlens.operators.posts import filter_language, track_keywords
 from chatterlens.sources.lexicon import lexicon_word_sets
 
@@ -45,6 +45,25 @@ def lexicon_sentiment_join(df: DataFrame, lexicon: DataFrame, text: str = "text"
     return df.join(sums, key, "left").withColumn("score", F.coalesce(F.col("score"), F.lit(0)))
 
 
+def mood_batches(scored: DataFrame, every: str = "5 seconds", time: str = "received_at") -> DataFrame:
+    """Scored posts (``post_id, score, digest``) per arrival batch: how many are positive and
+    negative, and the digest lines of all that are not neutral, by post id."""
+    lines = F.array_sort(F.collect_list(F.struct("post_id", "digest")))
+    return scored.where("score <> 0").groupBy(F.window(time, every)["start"].alias("batch_start")).agg(
+        F.count_if(F.col("score") > 0).alias("positive_posts"), F.count_if(F.col("score") < 0).alias("negative_posts"),
+        lines["digest"].alias("digests"))
+
+
+def with_word_list_class(df: DataFrame, lexicon: DataFrame, key: str, text: str = "sentence", name: str = "word_list_class") -> DataFrame:
+    """Add the class 0..4 that the word lists, of any size, give a text taken as one sentence.
+    ``key`` identifies rows."""
+    scoring = lexicon.where(~F.col("is_stop") & (F.col("polarity") != 0)).select("word", "polarity")
+    words = df.select(key, F.explode(letter_runs(text)).alias("word")).join(scoring, "word")
+    scores = words.groupBy(key).agg(F.sum("polarity").alias("_score"))
+    cls = F.greatest(F.lit(0), F.least(F.lit(4), F.lit(2) + F.coalesce("_score", F.lit(0)))).cast("int")
+    return df.join(scores, key, "left").withColumn(name, cls).drop("_score")
+
+
 def with_digest(scored: DataFrame, width: int = 80) -> DataFrame:
     """Add the ``digest`` report line of a scored text."""
     return scored.withColumn("digest", score_digest("score", "text", width))
@@ -188,30 +207,40 @@ def classify_sentences_with_model(sentences: DataFrame, predict, text: str = "se
     return sentences.withColumn("cls", _classify(F.col(text)))
 
 
-def fit_sentence_model(sentences: DataFrame, text: str = "sentence", label: str = "cls", features: int = 1 << 18):
-    """Fit a sentence classifier (letter-run tokens, hashed term counts, multinomial
-    logistic regression) with Spark ML; each optimiser step is one distributed pass
-    over the sentences.
+def fit_sentence_model(sentences: DataFrame, text: str = "sentence", label: str = "label", features: int = 1 << 16):
+    """Fit a sentence classifier on readers' labels with Spark ML.
 
-    The fitted ``PipelineModel`` can be saved and reloaded as a user's pretrained
-    model for :func:`apply_sentence_model`.
+    Words, single and in pairs ("not happy"), are hashed to ``features`` columns that a
+    multinomial logistic regression weighs; its L1 penalty drops those that tell nothing.
+    Each optimiser step is one distributed pass. Only rows labelled 0..4 take part. The
+    fitted ``PipelineModel`` can be saved and reloaded for :func:`apply_sentence_model`.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import HashingTF, RegexTokenizer
+    from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer
 
     stages = [
-        RegexTokenizer(inputCol=text, outputCol="_tokens", pattern="[a-z]+", gaps=False, toLowercase=True),
-        HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=features),
+        RegexTokenizer(inputCol=text, outputCol="_words", pattern=r"[\p{L}\p{M}']+", gaps=False, toLowercase=True),
+        NGram(n=2, inputCol="_words", outputCol="_pairs"),
+        SQLTransformer(statement="SELECT *, concat(_words, _pairs) AS _tokens FROM __THIS__"),
+        HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=features, binary=True),
         LogisticRegression(featuresCol="_features", labelCol="_label", predictionCol="_prediction",
-                           family="multinomial", maxIter=100, regParam=0.0),
+                           family="multinomial", maxIter=60, regParam=0.003, elasticNetParam=1.0),
     ]
-    return Pipeline(stages=stages).fit(sentences.withColumn("_label", F.col(label).cast("double")))
+    labelled = sentences.where(F.col(label).between(0, 4)).withColumn("_label", F.col(label).cast("double"))
+    return Pipeline(stages=stages).fit(labelled)
 
 
-def apply_sentence_model(sentences: DataFrame, model, text: str = "sentence") -> DataFrame:
-    """Replace ``cls`` by the classes a pretrained Spark ML ``PipelineModel`` predicts
-    from column ``text`` (clamped to 0..4). Prediction runs in the JVM."""
-    scored = model.transform(sentences)
+def apply_sentence_model(sentences: DataFrame, model, text: str = "sentence", name: str = "cls") -> DataFrame:
+    """Add (or replace) ``name``: the class 0..4 that a Spark ML ``PipelineModel`` predicts from
+    column ``text``, which must be the one it was fitted on. Prediction runs in the JVM."""
     cls = F.greatest(F.lit(0), F.least(F.lit(4), F.col("_prediction").cast("int")))
-    return scored.withColumn("cls", cls).drop("_tokens", "_features", "_prediction", "rawPrediction", "probability")
+    kept = [c for c in sentences.columns if c != name]
+    return model.transform(sentences.withColumn(text, F.coalesce(text, F.lit("")))).select(*kept, cls.alias(name))
+
+
+def classifier_report(scored: DataFrame, classifiers: list[str], label: str = "label") -> DataFrame:
+    """How often each of the class columns ``classifiers`` meets the readers' ``label``: one row
+    per label with its recall, and one with a null label for the accuracy over all rows."""
+    right = [F.avg((F.col(c) == F.col(label)).cast("double")).alias(c) for c in classifiers]
+    return scored.rollup(label).agg(F.count(F.lit(1)).alias("sentences"), *right).orderBy(F.col(label).asc_nulls_last())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chatterlens.functions.logs import FIELDS, field_array, log_time, packed_fields, request_url
 from chatterlens.functions import with_column_once
+from chatterlens.operators.ranking import top_k_per_group
 from chatterlens.sources.posts import unique_lines
 
 ENTRY_COLUMNS = ["ip", "client", "remote_user", "ts", "request", "status", "bytes", "referer", "agent"]
@@ -61,6 +62,31 @@ def page_requests(entries: DataFrame) -> DataFrame:
     return entries.where(F.col("ip").isNotNull() & F.col("ts").isNotNull()).withColumn("url", request_url(F.col("request")))
 
 
+def visitor_requests(lines: DataFrame) -> DataFrame:
+    """Every line as a request of a visitor: ``source_file, byte_offset, visitor, ts, url``.
+
+    The visitor is the line's address (null if it has none). Lines that don't match the
+    grammar belong to the visitor ``error`` and have the url ``error``, so none is left out.
+    """
+    value, key = F.col("value"), ["source_file", "byte_offset"]
+    packed = lines.select(*key, "value", packed_fields(value).alias("_packed"))
+    split = with_column_once(packed, "_f", field_array(value, F.col("_packed")))
+    f = {name: F.col("_f")[i] for i, name in enumerate(FIELDS)}
+    read = F.col("_f").isNotNull()
+    return split.select(
+        *key, F.when(read, F.nullif(f["ip"], F.lit(""))).otherwise("error").alias("visitor"),
+        F.when(read, log_time(f["time"])).alias("ts"), F.when(read, request_url(f["request"])).otherwise("error").alias("url"))
+
+
+def click_totals(requests: DataFrame, max_urls: int = 10) -> DataFrame:
+    """``visitor, requests, clickstream``: all requests of each visitor counted, however long it
+    pauses, and the urls of its first ``max_urls`` by time (unknown times last), then url."""
+    totals = requests.groupBy("visitor").agg(F.count(F.lit(1)).alias("requests"))
+    first = top_k_per_group(requests.select("visitor", "ts", "url"), ["visitor"], [F.asc_nulls_last("ts"), F.asc("url")], max_urls)
+    first = first.groupBy(F.col("visitor").alias("_visitor")).agg(F.array_sort(F.collect_list(F.struct("rank", "url")))["url"].alias("clickstream"))
+    return totals.join(first, F.col("visitor").eqNullSafe(F.col("_visitor"))).drop("_visitor")
+
+
 def status_counts(entries: DataFrame, size: str = "1 hour") -> DataFrame:
     """Tumbling event-time count per HTTP status; entries without a time fall in no window."""
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlens.operators import online as O
-from chatterlens.sources.feeds import parse_labeled_points, parse_vectors
+from chatterlens.sources.feeds import learnable, parse_labeled_points, parse_vectors
 from chatterlens.sources.tables import read_table
 
 
@@ -44,6 +44,19 @@ def parse_labeled_lines(spark: SparkSession, base: str) -> DataFrame:
     return _labeled(spark, base).select("source", "line_id", "channel", "received_at", "label", "features", "valid")
 
 
+def feed_lines(spark: SparkSession, base: str) -> DataFrame:
+    """The lines of both learning feeds with the name of their feed in ``source``."""
+    feeds = [read_table(spark, base, name).select(F.lit(name).alias("source"), "line_id", "channel", "received_at", "value")
+             for name in ("cluster_feed", "regression_feed")]
+    return feeds[0].unionByName(feeds[1])
+
+
+def feed_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Lines of the two learning feeds that no learner can use, unchanged, for repair and replay
+    (stream form: :func:`chatterlens.streaming.live.quarantine_stream`)."""
+    return learnable(feed_lines(spark, base)).where("NOT usable").drop("usable")
+
+
 _LABELED_SOURCE_SQL = """
 SELECT 'cluster_feed' AS source, line_id, channel, received_at, value FROM cluster_feed WHERE channel = 'score'
 UNION ALL SELECT 'regression_feed' AS source, line_id, channel, received_at, value FROM regression_feed
@@ -60,6 +73,15 @@ SELECT source, line_id, channel, received_at,
 FROM ({_LABELED_SOURCE_SQL})
 """
 
+FEED_REJECTS_SQL = f"""
+WITH l AS (SELECT 'cluster_feed' AS source, * FROM cluster_feed UNION ALL SELECT 'regression_feed', * FROM regression_feed),
+usable AS (
+  SELECT 'cluster_feed' AS source, line_id FROM ({PARSE_CLUSTER_LINES_SQL}) WHERE valid
+  UNION ALL SELECT source, line_id FROM ({PARSE_LABELED_LINES_SQL})
+  WHERE valid AND len(features) = CASE source WHEN 'cluster_feed' THEN 2 ELSE 1 END)
+SELECT source, line_id, channel, received_at, value FROM l ANTI JOIN usable USING (source, line_id)
+"""
+
 
 def _train_points(spark: SparkSession, base: str) -> DataFrame:
     parsed = parse_cluster_lines(spark, base).where(F.col("valid"))

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatterlens.functions.sentiment import split_sentences
 from chatterlens.operators import sentiment as M
 from chatterlens.plans import common as C
 from chatterlens.plans.common import (
     DEDUP_POSTS_SQL, LABEL_SQL, LEXICON_SQL, SCORE_SQL, SCORING_SETS_SQL, SENTENCE_CLASS_SQL, SENTENCES_SQL,
     TERM_MATCH_SQL, TERMS_SQL, WORD_SCORE_SQL,
 )
+from chatterlens.session import scratch_path
 from chatterlens.sources.tables import read_table
 
 
@@ -138,21 +140,53 @@ FROM w
 """
 
 
+def sentence_model(spark: SparkSession, base: str, model_path: str | None = None):
+    """The sentence model saved at ``model_path``. Without a path it is trained first, on the
+    training rows of ``labeled_sentences``, and saved below the checkpoint folder."""
+    from pyspark.ml import PipelineModel
+
+    if model_path is None:
+        model_path = scratch_path(spark, "sentence_model")
+        labelled = read_table(spark, base, "labeled_sentences").where("split = 'train'")
+        M.fit_sentence_model(labelled.select(F.col("text").alias("sentence"), "label")).write().overwrite().save(model_path)
+    return PipelineModel.load(model_path)
+
+
 def sentence_classes_pretrained(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
-    """Sentence table of all posts classed by a pretrained sentence model.
+    """Sentence table of all posts, classed by a model trained on readers' labels.
 
-    With ``model_path`` a saved Spark ML ``PipelineModel`` (predicting 0..4 from the
-    ``sentence`` column) is loaded. Without it a model is fitted first on the posts'
-    own sentences, labelled by the word-list stand-in, and saved below the checkpoint
-    folder - the same classes, learnt as a reusable model.
+    Give the ``model_path`` of a saved model (see :func:`sentence_model`) to class without
+    training again. Equal sentences get equal classes.
     """
-    from pyspark.ml import PipelineModel
+    posts = C.posts(spark, base).select("post_id", F.posexplode(split_sentences("text")).alias("pos", "sentence"))
+    sentences = posts.withColumn("length", F.length("sentence").cast("int"))
+    return M.apply_sentence_model(sentences, sentence_model(spark, base, model_path))
 
-    from chatterlens.session import scratch_path
 
-    sentences = post_sentence_table(spark, base)
-    if model_path is None:
-        model_path = scratch_path(spark, "sentence_model")
-        M.fit_sentence_model(sentences).write().overwrite().save(model_path)
-    model = PipelineModel.load(model_path)
-    return M.apply_sentence_model(sentences, model).select("post_id", "pos", "sentence", "length", "cls")
+def sentence_model_evaluation(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
+    """The sentence model and the word lists beside readers' labels, on held-out sentences.
+
+    Every text is classed whole, as one sentence. Prints the accuracy of both classifiers
+    and their recall per label.
+    """
+    held_out = read_table(spark, base, "labeled_sentences").where("split = 'test' AND label BETWEEN 0 AND 4")
+    listed = M.with_word_list_class(held_out.select("sentence_id", "label", F.col("text").alias("sentence")), C.lexicon(spark, base), "sentence_id")
+    scored = M.apply_sentence_model(listed, sentence_model(spark, base, model_path), name="predicted")
+    out = scored.select("sentence_id", "label", "predicted", "word_list_class")
+    M.classifier_report(out, ["predicted", "word_list_class"]).show(truncate=False)
+    return out
+
+
+def live_sentiment_feed(spark: SparkSession, base: str) -> DataFrame:
+    """Mood of arriving posts: per five-second batch the positive and negative posts and their
+    digest lines (table form of :func:`chatterlens.streaming.live.live_sentiment_stream`)."""
+    posts = C.posts(spark, base).select("post_id", "received_at", "text")
+    return M.mood_batches(M.with_digest(M.lexicon_sentiment(posts, C.lexicon(spark, base))))
+
+
+LIVE_SENTIMENT_FEED_SQL = f"""
+WITH p AS ({DEDUP_POSTS_SQL}), s AS ({WORD_LIST_SENTIMENT_SCORES_SQL})
+SELECT time_bucket(INTERVAL 5 SECOND, received_at) AS batch_start, count(*) FILTER (WHERE score > 0) AS positive_posts,
+  count(*) FILTER (WHERE score < 0) AS negative_posts, list(digest ORDER BY post_id) AS digests
+FROM s JOIN (SELECT post_id, received_at FROM p) USING (post_id) GROUP BY 1
+"""

@@ -72,6 +72,20 @@ def parse_access_logs(spark: SparkSession, base: str) -> DataFrame:
 PARSE_ACCESS_LOGS_SQL = ENTRIES_SQL
 
 
+def visitor_click_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Every log line accounted for by visitor: its total requests and first ten pages, with
+    unreadable lines under the visitor ``error`` (stream form:
+    :func:`chatterlens.streaming.live.visitor_totals_stream`)."""
+    return W.click_totals(unique_lines(W.visitor_requests(_lines(spark, base)), "visitor", "ts", "url"))
+
+
+VISITOR_CLICK_TOTALS_SQL = f"""
+WITH l AS (SELECT ip AS visitor, ts, coalesce(string_split(rtrim(request, ' '), ' ')[2], '[error]') AS url FROM ({ENTRIES_SQL})
+           UNION ALL SELECT 'error', NULL, 'error' FROM ({LINES_SQL}) WHERE NOT regexp_full_match(value, '{_PATTERN}'))
+SELECT visitor, count(*) AS requests, list(url ORDER BY ts NULLS LAST, url)[1:10] AS clickstream FROM l GROUP BY visitor
+"""
+
+
 def access_log_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Lines that do not match the log grammar, each once, with their raw value."""
     return W.access_log_rejects(unique_lines(_lines(spark, base), "value"))

@@ -24,6 +24,8 @@ FEED_LINES = "line_id bigint, channel string, received_at timestamp, value strin
 
 CORPUS_LINES = "file_name string, line_no int, value string"
 
+LABELED_SENTENCES = "sentence_id bigint, split string, text string, label int"
+
 TABLE_SCHEMAS = {
     "posts": POSTS,
     "access_lines": ACCESS_LINES,
@@ -32,4 +34,5 @@ TABLE_SCHEMAS = {
     "cluster_feed": FEED_LINES,
     "regression_feed": FEED_LINES,
     "corpus_lines": CORPUS_LINES,
+    "labeled_sentences": LABELED_SENTENCES,
 }

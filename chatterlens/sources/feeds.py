@@ -1,8 +1,8 @@
 """Parsers for the text lines of the feature feeds.
 
 Lines are parsed with anchored regular expressions and casts, all inside the JVM.
-A malformed line gets ``valid = false`` and null values; :func:`feed_rejects`
-lists such lines with their raw text for a reject table.
+A malformed line gets ``valid = false`` and null values; :func:`learnable` tells which
+lines of the feeds belong in a reject table.
 """
 
 from __future__ import annotations
@@ -52,9 +52,16 @@ def parse_labeled_points(lines: DataFrame, value: str = "value") -> DataFrame:
     return lines.withColumn("label", label.cast("double")).withColumn("features", features).withColumn("valid", ok)
 
 
-def feed_rejects(parsed: DataFrame, *keys: str) -> DataFrame:
-    """Rejected lines with their keys and raw ``value``."""
-    return parsed.where(~F.col("valid")).select(*keys, "value")
+def learnable(lines: DataFrame) -> DataFrame:
+    """Add ``usable`` to the lines of both feeds (``source, channel, value``): can the learner
+    that its feed and channel feed read it? The clustering learner trains on vectors and
+    scores labelled points of two numbers, the regression learner takes points of one."""
+    parsed = parse_labeled_points(parse_vectors(lines).withColumnRenamed("valid", "_vector").drop("features"))
+    cluster, size = F.col("source") == "cluster_feed", F.size("features")
+    usable = F.when(cluster & (F.col("channel") == "train"), F.col("_vector")).when(
+        cluster & (F.col("channel") == "score"), F.col("valid") & (size == 2)).when(
+        F.col("source") == "regression_feed", F.col("valid") & (size == 1))
+    return parsed.select(*lines.columns, F.coalesce(usable, F.lit(False)).alias("usable"))
 
 
 # Names used for these parsers elsewhere in the documentation.

@@ -10,7 +10,8 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["posts", "access_lines", "word_lists", "track_terms", "cluster_feed", "regression_feed", "corpus_lines"]
+TABLES = ["posts", "access_lines", "word_lists", "track_terms", "cluster_feed", "regression_feed", "corpus_lines",
+          "labeled_sentences"]
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:

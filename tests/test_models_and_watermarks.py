@@ -3,25 +3,41 @@
 import pandas as pd
 from pyspark.sql import functions as F
 
-from chatterlens.operators.sentiment import apply_sentence_model, fit_sentence_model
+from chatterlens.operators.sentiment import apply_sentence_model, fit_sentence_model, with_word_list_class
 from chatterlens.plans import sentiment, weblogs
 from tests.conftest import sf_dir
 
 
-def test_sentence_model_learns_the_stand_in_classes_on_held_out_sentences(spark):
-    sentences = sentiment.post_sentence_table(spark, sf_dir("sf0.01"))
-    train, test = sentences.randomSplit([0.8, 0.2], seed=7)
-    model = fit_sentence_model(train)
-    scored = apply_sentence_model(test.withColumnRenamed("cls", "truth"), model)
-    accuracy = scored.select(F.avg((F.col("cls") == F.col("truth")).cast("double"))).first()[0]
-    assert accuracy >= 0.8
-    assert scored.where((F.col("cls") < 0) | (F.col("cls") > 4)).count() == 0
+def test_sentence_model_meets_readers_labels_on_held_out_sentences(spark, capfd):
+    got = sentiment.sentence_model_evaluation(spark, sf_dir("sf0.001")).toPandas()
+    right = got.predicted == got.label
+    assert right.mean() >= 0.6
+    assert right.groupby(got.label).mean().min() >= 0.3 and set(got.label) == {0, 1, 2, 3, 4}
+    assert right.mean() > (got.word_list_class == got.label).mean()
+    assert "word_list_class" in capfd.readouterr().out
 
 
-def test_pretrained_job_classifies_every_sentence(spark):
+def test_word_list_class_is_the_sentence_rule(spark):
     base = sf_dir("sf0.001")
-    got = sentiment.sentence_classes_pretrained(spark, base)
-    assert got.count() == sentiment.post_sentence_table(spark, base).count()
+    sentences = sentiment.post_sentence_table(spark, base).withColumn("key", F.concat_ws("-", "post_id", "pos"))
+    classed = with_word_list_class(sentences, sentiment.load_word_lists(spark, base), "key")
+    assert classed.where("cls <> word_list_class").isEmpty() and classed.count() == sentences.count()
+
+
+def test_saved_sentence_model_is_reused(spark, scratch_dir):
+    # made-up labels: only the words can tell them apart
+    rows = [(f"this is {word} no {i}", label) for i in range(30) for label, word in enumerate(["awful", "bad", "plain", "good", "great"])]
+    df = spark.createDataFrame([*rows, ("awful", None), ("awful", 9)], "sentence string, label int")
+    fit_sentence_model(df).write().save(f"{scratch_dir}/model")
+    base = sf_dir("sf0.001")
+    first, again = (sentiment.sentence_classes_pretrained(spark, base, f"{scratch_dir}/model") for _ in range(2))
+    assert first.exceptAll(again.orderBy("sentence")).isEmpty()
+    table = sentiment.post_sentence_table(spark, base).drop("cls")
+    assert first.drop("cls").exceptAll(table).isEmpty() and first.count() == table.count()
+    assert first.groupBy("sentence").agg(F.count_distinct("cls").alias("n")).where("n > 1").isEmpty()
+    model = sentiment.sentence_model(spark, base, f"{scratch_dir}/model")
+    odd = spark.createDataFrame([("GREAT!",), ("awful",), (None,), ("",)], "sentence string")
+    assert [r.cls for r in apply_sentence_model(odd, model).collect()][:2] == [4, 0]
 
 
 def test_watermark_drops_only_lines_of_closed_windows(spark):
