@@ -153,8 +153,8 @@ def second_lengths(posts: DataFrame, time: str = "received_at", text: str = "tex
 
 def running_means(lengths: DataFrame) -> DataFrame:
     """Running totals and their integer quotient over :func:`second_lengths`, whose seconds
-    may come in several rows."""
-    batches = lengths.groupBy("batch_start").agg(F.sum("n").alias("n"), F.sum("chars").alias("chars"))
+    may come in several rows, also negative ones that take posts back."""
+    batches = lengths.groupBy("batch_start").agg(F.sum("n").alias("n"), F.sum("chars").alias("chars")).where("n > 0")
     totals = running_totals(batches, "batch_start", {"n": "total_posts", "chars": "total_chars"})
     return totals.select(
         "batch_start", "total_posts", "total_chars",

@@ -21,7 +21,7 @@ from chatterlens.operators.trends import running_means, second_lengths, trending
 from chatterlens.operators.weblogs import access_log_table, page_requests, status_counts
 from chatterlens.schemas import ACCESS_LINES
 from chatterlens.sources.tables import watch_lines
-from chatterlens.streaming.held import HeldRows, whole_seconds
+from chatterlens.streaming.held import FirstDeliveries, HeldRows, new_posts, whole_seconds
 from chatterlens.streaming.runner import path_exists, run_stream
 
 # Tables that a stream writes and reads back are read with a declared schema: a first batch
@@ -33,11 +33,12 @@ REGRESSION_VERSIONS = "batch_start timestamp, weight double, intercept double"
 
 
 def dedupe_post_stream(posts: DataFrame, within: str | None = None) -> DataFrame:
-    """Drop repeated deliveries of a post.
+    """Drop repeated deliveries of a post, for jobs that don't use the arrival time.
 
     The state store keeps every post id, so no post is lost or repeated however late its
     file is picked up. ``within`` bounds that state instead: ids are forgotten when their
-    arrival is older than this, and posts that arrive still later are dropped.
+    arrival is older than this, and posts that arrive still later are dropped. Jobs that
+    batch posts by arrival use :class:`chatterlens.streaming.held.FirstDeliveries`.
     """
     if within is None:
         return posts.dropDuplicates(["post_id"])
@@ -56,7 +57,8 @@ def post_preview_stream(posts: DataFrame, checkpoint: str, n: int = 10, trigger:
     """Print up to ``n`` posts of every arrival second as batches arrive."""
     from chatterlens.streaming.sinks import preview
 
-    return run_stream(dedupe_post_stream(posts).select("post_id", "received_at", "text"), preview(n), checkpoint, trigger)
+    rows = posts.select("post_id", "created_at", "received_at", "text")
+    return run_stream(rows, new_posts(f"{checkpoint}/held/seen", preview(n)), checkpoint, trigger)
 
 
 def sentiment_export_stream(posts: DataFrame, terms: list[str], lexicon: DataFrame, target: str, checkpoint: str,
@@ -71,14 +73,16 @@ def sentiment_export_stream(posts: DataFrame, terms: list[str], lexicon: DataFra
     return run_stream(records, export_documents(target), checkpoint, trigger)
 
 
-def archive_posts_stream(posts: DataFrame, folder: str, checkpoint: str, fmt: str = "json", within: str | None = None,
+def archive_posts_stream(posts: DataFrame, folder: str, checkpoint: str, fmt: str = "json",
                          trigger: dict | None = None) -> StreamingQuery:
-    """Archive every non-empty arrival second of posts (first deliveries) to its own
-    folder as JSON lines (or plain text with ``fmt="text"``)."""
+    """Archive every non-empty arrival second of posts to its own folder as JSON lines (or
+    plain text with ``fmt="text"``). A post whose first delivery lands after a later one is
+    archived in both seconds; :func:`chatterlens.streaming.sinks.read_post_archive` takes the first."""
     from chatterlens.streaming.sinks import archive_batches
 
-    rows = dedupe_post_stream(posts, within).select("post_id", "created_at", "received_at", "text")
-    return run_stream(rows, archive_batches(rows, folder, fmt), checkpoint, trigger)
+    rows = posts.select("post_id", "created_at", "received_at", "text")
+    first, write = FirstDeliveries(f"{checkpoint}/held/seen"), archive_batches(rows, folder, fmt)
+    return run_stream(rows, lambda batch, batch_id: write(first(batch, batch_id).drop("replaces"), batch_id), checkpoint, trigger)
 
 
 def _hashtag_windows(posts: DataFrame, delay: str, size: str, slide: str) -> DataFrame:
@@ -88,7 +92,9 @@ def _hashtag_windows(posts: DataFrame, delay: str, size: str, slide: str) -> Dat
     they reach the overlapping windows (``size`` is a multiple of ``slide``) when final, so
     the windows in state at any time are those of about one ``size``.
     """
-    tags = dedupe_post_stream(posts).withWatermark("created_at", delay).select("created_at", F.explode(hashtag_pieces("text")).alias("tag"))
+    # All deliveries of a post share its time of posting, so its id can leave the state with it.
+    once = posts.select("post_id", "created_at", "text").withWatermark("created_at", delay).dropDuplicates(["post_id", "created_at"])
+    tags = once.select("created_at", F.explode(hashtag_pieces("text")).alias("tag"))
     steps = tags.groupBy(F.window("created_at", slide).alias("step"), "tag").agg(F.count(F.lit(1)).alias("n"))
     counts = steps.groupBy(F.window(F.window_time("step"), size, slide).alias("w"), "tag").agg(F.sum("n").alias("count"))
     return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "tag", "count")
@@ -109,8 +115,8 @@ def capped_archive_stream(posts: DataFrame, folder: str, checkpoint: str, cap: i
 
     writer = capture_until(folder, cap)
     spark = posts.sparkSession
-    rows = dedupe_post_stream(posts).where(F.col("text").isNotNull()).select("post_id", "created_at", "received_at", "text")
-    query = run_stream(rows, writer, checkpoint, trigger)
+    rows = posts.where(F.col("text").isNotNull()).select("post_id", "created_at", "received_at", "text")
+    query = run_stream(rows, new_posts(f"{checkpoint}/held/seen", writer), checkpoint, trigger)
     while query.isActive:
         if writer.done(spark):
             query.stop()
@@ -323,13 +329,19 @@ def hourly_post_volume_stream(posts: DataFrame, ledger_dir: str, result_dir: str
 def running_length_stream(posts: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep post counts and code-point totals per arrival second for :func:`running_lengths`.
 
-    Each post counts once. A micro-batch writes the sums of its own posts to
-    ``batch=<id>``, which a replay replaces.
+    Each post counts once, in the second of its first delivery; when an earlier delivery
+    lands later, the post is taken from the second where it was counted. A micro-batch
+    writes the sums of its own posts to ``batch=<id>``, which a replay replaces.
     """
+    first = FirstDeliveries(f"{checkpoint}/held/seen")
+
     def record(batch: DataFrame, batch_id: int) -> None:
-        second_lengths(batch).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+        rows = first(batch, batch_id)
+        moved = second_lengths(rows.where("replaces IS NOT NULL").drop("received_at").withColumnRenamed("replaces", "received_at"))
+        lengths = second_lengths(rows).unionByName(moved.select("batch_start", (-F.col("n")).alias("n"), (-F.col("chars")).alias("chars")))
+        lengths.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
 
-    return run_stream(dedupe_post_stream(posts), record, checkpoint, trigger)
+    return run_stream(posts.select("post_id", "created_at", "received_at", "text"), record, checkpoint, trigger)
 
 
 def running_lengths(spark: SparkSession, out_dir: str) -> DataFrame:
