@@ -12,9 +12,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from chatterlens.plans import learners, posts, reports, sentiment, trends, weblogs
+from chatterlens.plans import delivery, learners, posts, reports, sentiment, trends, weblogs
 
-MODULES = [posts, sentiment, trends, weblogs, learners, reports]
+MODULES = [posts, sentiment, trends, weblogs, learners, reports, delivery]
 
 
 def jobs() -> dict:

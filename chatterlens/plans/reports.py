@@ -9,6 +9,7 @@ from chatterlens.functions.sentiment import LABELS
 from chatterlens.functions.text import code_points, hashtag_pieces, letter_words, lower_tags
 from chatterlens.operators import posts as P
 from chatterlens.operators import sentiment as M
+from chatterlens.operators.influence import link_influence, mention_links
 from chatterlens.operators.ranking import top_k_per_group
 from chatterlens.plans import common as C
 from chatterlens.plans.common import (
@@ -215,6 +216,11 @@ FROM ({DEDUP_POSTS_SQL}) GROUP BY 1, 2
 """
 
 
+def mention_influence(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts ranked by influence in the network of who mentions whom, with their mentions."""
+    return link_influence(mention_links(C.posts(spark, base).select("post_id", "text", "user.screen_name"), author="screen_name"))
+
+
 def post_word_counts_by_language(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     """The twenty most frequent non-stop letter words of each language."""
     lexicon = C.lexicon(spark, base)

@@ -140,7 +140,7 @@ FROM w
 """
 
 
-def sentence_model(spark: SparkSession, base: str, model_path: str | None = None):
+def _sentence_model(spark: SparkSession, base: str, model_path: str | None = None):
     """The sentence model saved at ``model_path``. Without a path it is trained first, on the
     training rows of ``labeled_sentences``, and saved below the checkpoint folder."""
     from pyspark.ml import PipelineModel
@@ -155,12 +155,12 @@ def sentence_model(spark: SparkSession, base: str, model_path: str | None = None
 def sentence_classes_pretrained(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
     """Sentence table of all posts, classed by a model trained on readers' labels.
 
-    Give the ``model_path`` of a saved model (see :func:`sentence_model`) to class without
-    training again. Equal sentences get equal classes.
+    Give the ``model_path`` of a saved model to class without training again; a model trained
+    here is saved below the checkpoint folder. Equal sentences get equal classes.
     """
     posts = C.posts(spark, base).select("post_id", F.posexplode(split_sentences("text")).alias("pos", "sentence"))
     sentences = posts.withColumn("length", F.length("sentence").cast("int"))
-    return M.apply_sentence_model(sentences, sentence_model(spark, base, model_path))
+    return M.apply_sentence_model(sentences, _sentence_model(spark, base, model_path))
 
 
 def sentence_model_evaluation(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
@@ -171,7 +171,7 @@ def sentence_model_evaluation(spark: SparkSession, base: str, model_path: str |
     """
     held_out = read_table(spark, base, "labeled_sentences").where("split = 'test' AND label BETWEEN 0 AND 4")
     listed = M.with_word_list_class(held_out.select("sentence_id", "label", F.col("text").alias("sentence")), C.lexicon(spark, base), "sentence_id")
-    scored = M.apply_sentence_model(listed, sentence_model(spark, base, model_path), name="predicted")
+    scored = M.apply_sentence_model(listed, _sentence_model(spark, base, model_path), name="predicted")
     out = scored.select("sentence_id", "label", "predicted", "word_list_class")
     M.classifier_report(out, ["predicted", "word_list_class"]).show(truncate=False)
     return out

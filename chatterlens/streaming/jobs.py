@@ -16,10 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chatterlens.functions.text import hashtag_pieces
 from chatterlens.operators import online as O
+from chatterlens.operators.posts import as_json_lines, author_records, filter_language
 from chatterlens.operators.sessions import GAP_SECONDS, session_snapshot, sessionize, track_clickstreams
 from chatterlens.operators.trends import running_means, second_lengths, trending_hashtags
 from chatterlens.operators.weblogs import access_log_table, page_requests, status_counts
 from chatterlens.schemas import ACCESS_LINES
+from chatterlens.sources.documents import DocumentIndex, as_documents
 from chatterlens.sources.tables import watch_lines
 from chatterlens.streaming.held import FirstDeliveries, HeldRows, new_posts, whole_seconds
 from chatterlens.streaming.runner import path_exists, run_stream
@@ -73,6 +75,20 @@ def sentiment_export_stream(posts: DataFrame, terms: list[str], lexicon: DataFra
     return run_stream(records, export_documents(target), checkpoint, trigger)
 
 
+def index_stream(records: DataFrame, kind: str, index: str, checkpoint: str, name: str, trigger: dict | None = None) -> StreamingQuery:
+    """Deliver a stream of records (with ``post_id``) to a document index. ``name`` tells this
+    stream's batches from those of others and stays the same over restarts."""
+    records.sparkSession.dataSource.register(DocumentIndex)
+    return run_stream(as_documents(records, kind), "documents", checkpoint, trigger, path=index, stream=name)
+
+
+def author_lines_stream(posts: DataFrame, folder: str, checkpoint: str, lang: str = "th", within: str | None = None,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Author records of the posts of one language as JSON lines, one object per line."""
+    records = author_records(dedupe_post_stream(filter_language(posts, lang), within))
+    return run_stream(as_json_lines(records), "text", checkpoint, trigger, path=folder)
+
+
 def archive_posts_stream(posts: DataFrame, folder: str, checkpoint: str, fmt: str = "json",
                          trigger: dict | None = None) -> StreamingQuery:
     """Archive every non-empty arrival second of posts to its own folder as JSON lines (or

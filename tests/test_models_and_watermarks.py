@@ -1,6 +1,7 @@
 """The pretrained-sentence-model hook and the watermarked status counts."""
 
 import pandas as pd
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from chatterlens.operators.sentiment import apply_sentence_model, fit_sentence_model, with_word_list_class
@@ -35,7 +36,7 @@ def test_saved_sentence_model_is_reused(spark, scratch_dir):
     table = sentiment.post_sentence_table(spark, base).drop("cls")
     assert first.drop("cls").exceptAll(table).isEmpty() and first.count() == table.count()
     assert first.groupBy("sentence").agg(F.count_distinct("cls").alias("n")).where("n > 1").isEmpty()
-    model = sentiment.sentence_model(spark, base, f"{scratch_dir}/model")
+    model = PipelineModel.load(f"{scratch_dir}/model")
     odd = spark.createDataFrame([("GREAT!",), ("awful",), (None,), ("",)], "sentence string")
     assert [r.cls for r in apply_sentence_model(odd, model).collect()][:2] == [4, 0]
 

@@ -330,14 +330,18 @@ def test_sliding_counts_stream_equals_table_on_final_windows(spark, scratch_dir)
     assert got.count() == 630 and _rows(got, cols) == _rows(hashtag_counts(df.where(F.col("post_id") < 3)), cols)
 
 
-def test_author_records_as_json_lines(spark, base):
+def test_author_records_as_a_stream_of_json_lines(spark, scratch_dir, base):
     import json
 
-    from chatterlens.operators.posts import as_json_lines
     from chatterlens.plans import posts as P
 
-    records = P.thai_author_records(spark, base)
-    lines = [r["value"] for r in as_json_lines(records).collect()]
+    records, out = P.thai_author_records(spark, base), os.path.join(scratch_dir, "authors")
+    raw = pq.read_table(f"{base}/posts.parquet")
+    _write_slices(raw, os.path.join(scratch_dir, "posts"), _split(raw.num_rows, 2))
+    stream = spark.readStream.schema(POSTS).option("maxFilesPerTrigger", 1).parquet(os.path.join(scratch_dir, "posts"))
+    for _ in range(2):
+        _run(J.author_lines_stream(stream, out, os.path.join(scratch_dir, "c"), trigger=NOW))
+    lines = [r["value"] for r in spark.read.text(out).collect()]
     assert len(lines) == records.count() and all("\n" not in line for line in lines)
     assert {json.loads(line)["post_id"] for line in lines} == {r["post_id"] for r in records.collect()}
 
