@@ -19,33 +19,37 @@ def mention_links(posts: DataFrame, text: str = "text", author: str = "user.scre
     return named.where("source <> target").groupBy("source", "target").agg(F.count(F.lit(1)).alias("weight"))
 
 
-def link_influence(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, steps: int = 500) -> DataFrame:
+def link_influence(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-7, steps: int = 10, writes: int = 50) -> DataFrame:
     """``handle, influence, mentions`` of every account with a link.
 
     An account passes ``damping`` of its influence on along its links by weight; what is left,
     and all of an account without links out, goes to everyone alike. Shares sum to 1.
 
-    As those equal gifts are the same for all accounts, the shares are proportional to what
-    one unit per account adds up to when it is passed on step by step. Each step joins only
-    what was passed on last to the links, and is written, so a lost executor costs one step.
-    It ends when no account receives more than ``tolerance`` of a unit.
+    As those equal gifts are the same for all accounts, the shares are proportional to one
+    unit per account plus what it receives when everyone passes its units on. This is
+    repeated, and written every ``steps`` times so that a lost executor costs little, until
+    no account's units change by more than ``tolerance`` of themselves between two writes.
     """
     spark, path = links.sparkSession, scratch_path(links.sparkSession, "influence")
     out = links.groupBy("source").agg(F.sum("weight").alias("_out"))
     links.join(out, "source").select("source", "target", "weight", (damping * F.col("weight") / F.col("_out")).alias("share")).write.parquet(f"{path}/links")
     links = spark.read.schema("source string, target string, weight bigint, share double").parquet(f"{path}/links")
-    schema = "handle string, part double"
-    ends = links.select(F.col("source").alias("handle")).unionByName(links.select(F.col("target").alias("handle"))).distinct()
-    ends.withColumn("part", F.lit(1.0)).write.parquet(f"{path}/parts/step=0")
-    for step in range(1, steps + 1):
+    before = spark.createDataFrame([], "handle string, received double")
+    for number in range(writes):
+        received = before
+        for _ in range(steps):
+            units = 1 + F.coalesce("received", F.lit(0.0))
+            received = links.join(received, F.col("source") == F.col("handle"), "left").groupBy(F.col("target").alias("handle")).agg(
+                F.sum(F.col("share") * units).alias("received"))
+        known = before.select("handle", F.col("received").alias("_before"))
+        change = (F.col("received") - F.coalesce("_before", F.lit(0.0))) / (1 + F.col("received"))
         seen = Observation()
-        last = spark.read.schema(schema).parquet(f"{path}/parts/step={step - 1}")
-        passed = links.join(last, F.col("source") == F.col("handle")).groupBy(F.col("target").alias("handle")).agg(
-            F.sum(F.col("share") * F.col("part")).alias("part"))
-        passed.observe(seen, F.max("part").alias("largest")).write.parquet(f"{path}/parts/step={step}")
-        if (seen.get["largest"] or 0.0) <= tolerance:
+        received.join(known, "handle", "left").observe(seen, F.max(change).alias("change")).drop("_before").write.parquet(f"{path}/{number}")
+        before = spark.read.schema("handle string, received double").parquet(f"{path}/{number}")
+        if (seen.get["change"] or 0.0) <= tolerance:
             break
-    units = spark.read.schema(schema).parquet(f"{path}/parts").groupBy("handle").agg(F.sum("part").alias("units"))
+    accounts = links.select(F.col("source").alias("handle")).unionByName(links.select(F.col("target").alias("handle"))).distinct()
+    units = accounts.join(before, "handle", "left").select("handle", (1 + F.coalesce("received", F.lit(0.0))).alias("units"))
     whole = units.agg(F.sum("units")).first()[0] or 1.0
     mentions = links.groupBy(F.col("target").alias("handle")).agg(F.sum("weight").alias("mentions"))
     return units.join(mentions, "handle", "left").select(
