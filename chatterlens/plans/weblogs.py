@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlens.functions.logs import referer_host
 from chatterlens.operators import sessions as S
 from chatterlens.operators import weblogs as W
 from chatterlens.operators.ranking import top_k_per_group
+from chatterlens.schemas import ACCESS_LINES
+from chatterlens.session import scratch_path
 from chatterlens.sources.posts import unique_lines
 from chatterlens.sources.tables import read_table
+from chatterlens.streaming.jobs import status_counts_with_watermark_stream
 
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
@@ -369,25 +372,30 @@ WHERE to_url IS NOT NULL GROUP BY 1, 2 ORDER BY count DESC, from_url, to_url LIM
 """
 
 
-def status_counts_with_watermark(spark: SparkSession, base: str, delay_s: int = 1800) -> DataFrame:
-    """Hourly status counts as a watermarked stream would leave them.
+def status_counts_with_watermark(spark: SparkSession, base: str, delay: str = "30 minutes") -> DataFrame:
+    """Hourly status counts of a stream that drops lines which come too late.
 
-    Lines arrive with their hour file (``...access-YYYYMMDD-HH.log``; a name without
-    that pattern arrives at its own time). Each arrival hour is a micro-batch whose
-    watermark is the latest event time of all earlier hours minus ``delay_s``; a line
-    whose hour window already ended at that watermark is dropped, as the state of
-    that window is gone. Everything else is counted per status and window.
+    The log is replayed to :func:`chatterlens.streaming.jobs.status_counts_with_watermark_stream`
+    day by day, as its files (``...access-YYYYMMDD-HH.log``; others come first) arrived. A last
+    line far in the future closes the windows that are still open.
     """
-    entries = _entries(spark, base, "ts", "status").where(F.col("ts").isNotNull())
-    stamp = F.regexp_extract("source_file", r"access-(\d{8}-\d{2})", 1)
-    arrival = F.coalesce(F.try_to_timestamp(F.nullif(stamp, F.lit("")), F.lit("yyyyMMdd-HH")), F.date_trunc("hour", "ts"))
-    entries = entries.withColumn("arrival", arrival)
-    latest = entries.groupBy("arrival").agg(F.max("ts").alias("latest"))
-    before = Window.orderBy("arrival").rowsBetween(Window.unboundedPreceding, -1)
-    marks = latest.select("arrival", (F.max("latest").over(before) - F.expr(f"INTERVAL {delay_s} SECONDS")).alias("watermark"))
-    window_end = F.date_trunc("hour", "ts") + F.expr("INTERVAL 1 HOUR")
-    kept = entries.join(marks, "arrival").where(F.col("watermark").isNull() | (window_end > F.col("watermark")))
-    return W.status_counts(kept)
+    folder = scratch_path(spark, "watermarked_counts")
+    day = F.regexp_extract("source_file", r"access-(\d{8})-\d{2}", 1)
+    ingest_log_files(spark, base).withColumn("day", F.concat(F.lit("d"), day)).write.partitionBy("day").parquet(f"{folder}/days")
+    days = spark.read.schema(f"{ACCESS_LINES}, day string").parquet(f"{folder}/days")
+    end = '0.0.0.0 - - [31/Dec/9998:00:00:00 +0000] "-" 400 - "-" "-"'
+    spark.createDataFrame([], ACCESS_LINES).write.parquet(f"{folder}/arrived")
+    stream = spark.readStream.schema(ACCESS_LINES).parquet(f"{folder}/arrived")
+    query = status_counts_with_watermark_stream(stream, f"{folder}/checkpoint", delay, "parquet", None, path=f"{folder}/counts")
+    try:
+        for row in days.select("day").distinct().orderBy("day").collect():
+            days.where(F.col("day") == row.day).drop("day").write.mode("append").parquet(f"{folder}/arrived")
+            query.processAllAvailable()
+        spark.createDataFrame([("end", 0, end)], ACCESS_LINES).write.mode("append").parquet(f"{folder}/arrived")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return spark.read.schema("window_start timestamp, window_end timestamp, status int, count bigint").parquet(f"{folder}/counts")
 
 
 def daily_error_pages(spark: SparkSession, base: str, k: int = 10) -> DataFrame:

@@ -193,8 +193,8 @@ def hourly_status_counts_stream(lines: DataFrame, checkpoint: str, sink: str = "
 
 
 def status_counts_with_watermark_stream(lines: DataFrame, checkpoint: str, delay: str = "30 minutes",
-                                        sink: str = "memory", query_name: str = "status_counts_watermarked",
-                                        trigger: dict | None = None) -> StreamingQuery:
+                                        sink: str = "memory", query_name: str | None = "status_counts_watermarked",
+                                        trigger: dict | None = None, path: str | None = None) -> StreamingQuery:
     """Hourly status counts whose state is bounded by a watermark of ``delay``.
 
     A window is emitted once (append mode) when the watermark passes its end, and
@@ -202,7 +202,7 @@ def status_counts_with_watermark_stream(lines: DataFrame, checkpoint: str, delay
     """
     entries = access_log_table(lines).where(F.col("ts").isNotNull()).withWatermark("ts", delay)
     counts = status_counts(entries)
-    return run_stream(counts, sink, checkpoint, trigger, mode="append", query_name=query_name)
+    return run_stream(counts, sink, checkpoint, trigger, mode="append", query_name=query_name, path=path)
 
 
 # --------------------------------------------------------------- sessions ---

@@ -1,6 +1,5 @@
 """The pretrained-sentence-model hook and the watermarked status counts."""
 
-import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
@@ -41,18 +40,15 @@ def test_saved_sentence_model_is_reused(spark, scratch_dir):
     assert [r.cls for r in apply_sentence_model(odd, model).collect()][:2] == [4, 0]
 
 
-def test_watermark_drops_only_lines_of_closed_windows(spark):
-    base = sf_dir("sf0.01")
-    delay = pd.Timedelta(minutes=30)
-    entries = weblogs.parse_access_logs(spark, base).where(F.col("ts").isNotNull()).select("source_file", "ts", "status").toPandas()
-    stamp = entries.source_file.str.extract(r"access-(\d{8}-\d{2})")[0]
-    entries["arrival"] = pd.to_datetime(stamp, format="%Y%m%d-%H").fillna(entries.ts.dt.floor("h"))
-    latest = entries.groupby("arrival").ts.max().sort_index()
-    marks = latest.cummax().shift(1) - delay
-    entries["watermark"] = entries.arrival.map(marks)
-    window_end = entries.ts.dt.floor("h") + pd.Timedelta(hours=1)
-    kept = entries[entries.watermark.isna() | (window_end > entries.watermark)]
-    expected = kept.groupby([kept.ts.dt.floor("h"), "status"]).size()
-    got = weblogs.status_counts_with_watermark(spark, base).toPandas().set_index(["window_start", "status"])["count"]
-    assert len(kept) < len(entries)
-    assert got.sort_index().to_dict() == {k: v for k, v in expected.sort_index().items()}
+def test_watermark_drops_only_lines_of_closed_windows(spark, scratch_dir):
+    # made-up lines: (day of the file, hour, time of the request); the repeated line counts once
+    arrived = [("06", "10", "06/May/2024:10:00:00"), ("06", "23", "06/May/2024:23:50:00"),
+               ("07", "00", "06/May/2024:09:59:59"),  # its window closed when the day before ended
+               ("07", "00", "06/May/2024:23:10:00"), ("07", "05", "07/May/2024:05:00:00"), ("08", "00", "07/May/2024:05:10:00")]
+    rows = [(f"web00a/access-202405{day}-{hour}.log", i, f'10.0.0.1 - - [{time} +0000] "GET /x HTTP/1.1" 200 1 "-" "test"')
+            for i, (day, hour, time) in enumerate(arrived)]
+    lines = spark.createDataFrame([*rows, rows[0], ("other", 0, "unreadable")], "source_file string, byte_offset bigint, value string")
+    lines.write.parquet(f"{scratch_dir}/access_lines.parquet")
+    got = weblogs.status_counts_with_watermark(spark, scratch_dir)
+    assert sorted((f"{r.window_start:%d %H}", r.status, r["count"]) for r in got.collect()) == [
+        ("06 10", 200, 1), ("06 23", 200, 2), ("07 05", 200, 2)]
