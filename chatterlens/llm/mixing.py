@@ -9,7 +9,7 @@ from chatterlens.llm.ranks import numbered
 from chatterlens.llm.storage import materialize
 from chatterlens.sources.tables import read_table
 
-SLICES = 1 << 16
+SLICES = 1 << 12
 
 
 def water_fill(sources: DataFrame, total: float, max_epochs: float) -> DataFrame:
