@@ -6,6 +6,7 @@ import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -88,12 +89,13 @@ def split_prefixes(df: DataFrame, text: str, range_bytes: int, sampled: int = 64
     return sorted({bytes(r[0]) for r in marks.collect()})  # one short prefix per range
 
 
-def flag_repeats(df: DataFrame, text: str, row_id: str, carry: dict[str, str], note=None, range_bytes: int = 32 << 20) -> DataFrame:
+def flag_repeats(df: DataFrame, text: str, row_id: str, carry: dict[str, str], note=None, range_bytes: int = 8 << 20) -> DataFrame:
     """``row_id``, the ``carry`` columns (name to type) and ``repeated``: whether a row with a
     smaller id has exactly the same text, anywhere in the table.
 
-    Texts are dealt to tasks by ranges that :func:`split_prefixes` finds, and each task
-    enters its texts into one trie, whose end nodes hold the least id. Every input task
+    Texts are dealt to tasks by ranges that :func:`split_prefixes` finds. The texts of a
+    range enter one trie, whose end nodes hold the least id; a task with several ranges
+    takes one after the other, so its memory follows ``range_bytes``. Every input task
     first does the same with its own rows. Those it finds repeated need no further
     search, so of a text that fills much of the table only one row per task is sent on.
 
@@ -142,14 +144,26 @@ def flag_repeats(df: DataFrame, text: str, row_id: str, carry: dict[str, str], n
         yield from out()
 
     def flag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows of one range of texts."""
-        trie, held = TextTrie(), []
+        """Rows of one range of texts after the other."""
+        trie, held, current = TextTrie(), [], None
+
+        def out() -> Iterator[pa.RecordBatch]:
+            for narrow, nodes in held:
+                repeated = pa.array([node is None or node.least < own for node, own in zip(nodes, ids(narrow))], pa.bool_())
+                yield pa.RecordBatch.from_arrays([*narrow.columns, repeated], [*names, "repeated"])
+
         for batch in batches:
-            nodes = [None if t is None else trie.insert(t, own) for t, own in zip(batch.column("_text").to_pylist(), ids(batch))]
-            held.append((pa.RecordBatch.from_arrays([batch.column(c) for c in names], names), nodes))
-        for narrow, nodes in held:
-            repeated = pa.array([node is None or node.least < own for node, own in zip(nodes, ids(narrow))])
-            yield pa.RecordBatch.from_arrays([*narrow.columns, repeated], [*names, "repeated"])
-
-    dealt = rows.mapInArrow(settle, f"{kept}, _range int, _text binary").repartitionById(len(splits) + 1, F.col("_range"))
-    return dealt.mapInArrow(flag, f"{kept}, repeated boolean")
+            ranges = batch.column("_range").to_numpy()
+            starts = [0, *(np.flatnonzero(np.diff(ranges)) + 1).tolist(), len(ranges)] if len(ranges) else []
+            for first, past in zip(starts, starts[1:]):
+                if ranges[first] != current:
+                    yield from out()
+                    trie, held, current = TextTrie(), [], ranges[first]
+                part = batch.slice(first, past - first)
+                nodes = [None if t is None else trie.insert(t, own) for t, own in zip(part.column("_text").to_pylist(), ids(part))]
+                held.append((pa.RecordBatch.from_arrays([part.column(c) for c in names], names), nodes))
+        yield from out()
+
+    tasks = min(len(splits) + 1, max(64, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    dealt = rows.mapInArrow(settle, f"{kept}, _range int, _text binary").repartitionById(tasks, F.col("_range") % tasks)
+    return dealt.sortWithinPartitions("_range").mapInArrow(flag, f"{kept}, repeated boolean")
