@@ -72,17 +72,6 @@ def track_keywords_join(posts: DataFrame, terms: DataFrame, text: str = "text",
     return posts.join(found, key)
 
 
-def track_keywords_auto(posts: DataFrame, track_terms: DataFrame, text: str = "text") -> DataFrame:
-    """Whole-term keyword matching with embedded patterns for term lists up to the
-    literal limit and with :func:`track_keywords_join` beyond it."""
-    from chatterlens.sources.lexicon import load_terms, term_table
-
-    terms = load_terms(track_terms)
-    if terms is None:
-        return track_keywords_join(posts, term_table(track_terms), text)
-    return track_keywords(posts, terms, text)
-
-
 def filter_contains(posts: DataFrame, needles: list[str], text: str = "text") -> DataFrame:
     """Keep posts whose lower-cased text contains any lower-cased needle as a substring."""
     lowered = sorted({n.lower() for n in needles if n})

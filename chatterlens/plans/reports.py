@@ -9,6 +9,7 @@ from chatterlens.functions.sentiment import LABELS
 from chatterlens.functions.text import code_points, hashtag_pieces, letter_words, lower_tags
 from chatterlens.operators import posts as P
 from chatterlens.operators import sentiment as M
+from chatterlens.operators import weblogs as W
 from chatterlens.operators.influence import link_influence, mention_links
 from chatterlens.operators.ranking import top_k_per_group
 from chatterlens.plans import common as C
@@ -17,7 +18,9 @@ from chatterlens.plans.common import (
 )
 from chatterlens.plans.posts import SPAM_FLAGS_SQL
 from chatterlens.plans.sentiment import SENTIMENT_RECORDS_EXPORT_SQL
-from chatterlens.sources.lexicon import LITERAL_SET_LIMIT
+from chatterlens.plans.weblogs import REQUESTS_SQL
+from chatterlens.sources.lexicon import LITERAL_SET_LIMIT, term_table
+from chatterlens.sources.tables import read_table
 
 
 def _day(col: str = "created_at"):
@@ -216,6 +219,58 @@ FROM ({DEDUP_POSTS_SQL}) GROUP BY 1, 2
 """
 
 
+def daily_topic_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per day and tracked topic: posts, authors and spam posts, and of the posts that aren't spam
+    how many have a sentiment record, its mean score and the hashtag in most of them."""
+    flagged = P.flag_spam(C.tracked_posts(spark, base)).withColumn("user_id", F.col("user.id"))
+    scored = M.score_records(flagged, C.lexicon(spark, base), ("matched", "spam", "lang", "user_id"))
+    topics = read_table(spark, base, "track_terms").select(F.lower(F.trim("term")).alias("term"), "topic").distinct()
+    found = scored.select(_day(), "post_id", "user_id", "spam", "lang", "sentiment_score", "tags", F.explode("matched").alias("term"))
+    found = found.join(topics, "term").drop("term").dropDuplicates(["post_id", "topic"])
+    recorded = ~F.col("spam") & (F.col("lang") == "en")
+    report = found.groupBy("day", "topic").agg(
+        F.count(F.lit(1)).alias("posts"), F.count_distinct("user_id").alias("authors"), F.count_if("spam").alias("spam_posts"),
+        F.count_if(recorded).alias("scored_posts"), F.avg(F.when(recorded, F.col("sentiment_score"))).alias("mean_score"))
+    tags = found.where(~F.col("spam")).select("day", "topic", F.explode(F.array_distinct("tags")).alias("top_hashtag"))
+    tags = tags.where("top_hashtag IS NOT NULL").groupBy("day", "topic", "top_hashtag").agg(F.count(F.lit(1)).alias("n"))
+    top = top_k_per_group(tags, ["day", "topic"], [F.desc("n"), F.asc("top_hashtag")], 1).select(
+        F.col("day").alias("_day"), F.col("topic").alias("_topic"), "top_hashtag")
+    same = (F.col("day") == F.col("_day")) & F.col("topic").eqNullSafe(F.col("_topic"))
+    return report.join(top, same, "left").drop("_day", "_topic")
+
+
+DAILY_TOPIC_REPORT_SQL = f"""
+WITH p AS ({DEDUP_POSTS_SQL}),
+t AS (SELECT DISTINCT lower(trim(term, ' ')) AS term, topic FROM track_terms WHERE trim(term, ' ') <> ''),
+m AS (SELECT DISTINCT p.post_id, t.topic FROM p, t WHERE p.text IS NOT NULL AND {TERM_MATCH_SQL}),
+s AS (SELECT post_id, spam FROM ({SPAM_FLAGS_SQL})), r AS (SELECT post_id, sentiment_score FROM ({SENTIMENT_RECORDS_EXPORT_SQL})),
+x AS (SELECT CAST(p.created_at AS DATE) AS day, m.topic, post_id, p."user".id AS user_id, s.spam, r.sentiment_score, p.hashtags
+      FROM m JOIN p USING (post_id) JOIN s USING (post_id) LEFT JOIN r USING (post_id)),
+g AS (SELECT DISTINCT day, topic, post_id, lower(unnest(hashtags)) AS tag FROM x WHERE NOT spam),
+c AS (SELECT day, topic, tag, row_number() OVER (PARTITION BY day, topic ORDER BY count(*) DESC, tag) AS rank
+      FROM g WHERE tag IS NOT NULL GROUP BY day, topic, tag)
+SELECT a.*, c.tag AS top_hashtag FROM (
+  SELECT day, topic, count(*) AS posts, count(DISTINCT user_id) AS authors, count(*) FILTER (WHERE spam) AS spam_posts,
+    count(sentiment_score) FILTER (WHERE NOT spam) AS scored_posts, avg(sentiment_score) FILTER (WHERE NOT spam) AS mean_score
+  FROM x GROUP BY day, topic) a
+LEFT JOIN c ON c.rank = 1 AND c.day = a.day AND c.topic IS NOT DISTINCT FROM a.topic
+"""
+
+
+def term_buzz_and_page_visits(spark: SparkSession, base: str, folder: str = "/games/") -> DataFrame:
+    """Per tracked term and hour: posts and authors that mention it beside requests and visitors
+    of its page (``folder`` and the term, in any case and with any query)."""
+    terms = term_table(read_table(spark, base, "track_terms"))
+    requests = W.page_requests(W.log_entries(read_table(spark, base, "access_lines"), "ip", "ts", "request"))
+    page = F.lower(F.substring_index("url", "?", 1))
+    visits = requests.select(F.date_trunc("hour", "ts").alias("hour_start"), "ip", page.alias("page")).join(
+        terms.withColumn("page", F.concat(F.lit(folder), "term")), "page").groupBy("term", "hour_start").agg(
+        F.count(F.lit(1)).alias("page_requests"), F.count_distinct("ip").alias("visitors"))
+    counts = ["posts", "authors", "page_requests", "visitors"]
+    return tracked_term_mentions_hourly(spark, base).join(visits, ["term", "hour_start"], "full").select(
+        "term", "hour_start", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts])
+
+
 def mention_influence(spark: SparkSession, base: str) -> DataFrame:
     """Accounts ranked by influence in the network of who mentions whom, with their mentions."""
     return link_influence(mention_links(C.posts(spark, base).select("post_id", "text", "user.screen_name"), author="screen_name"))
@@ -517,3 +572,13 @@ SELECT CAST(created_at AS DATE) AS day, lang, count(*) AS posts, avg(score) AS m
   count(*) FILTER (WHERE score > 0) AS positive_posts, count(*) FILTER (WHERE score < 0) AS negative_posts
 FROM ({_SCORED_POSTS_SQL}) GROUP BY 1, 2
 """
+
+
+TERM_BUZZ_AND_PAGE_VISITS_SQL = f"""
+WITH t AS ({TERMS_SQL}), talk AS ({TRACKED_TERM_MENTIONS_HOURLY_SQL}),
+v AS (SELECT t.term, date_trunc('hour', ts) AS hour_start, count(*) AS page_requests, count(DISTINCT ip) AS visitors
+      FROM ({REQUESTS_SQL}) r JOIN t ON lower(split_part(r.url, '?', 1)) = '/games/' || t.term GROUP BY 1, 2)
+SELECT term, hour_start, coalesce(posts, 0) AS posts, coalesce(authors, 0) AS authors,
+  coalesce(page_requests, 0) AS page_requests, coalesce(visitors, 0) AS visitors
+FROM talk FULL JOIN v USING (term, hour_start)
+"""

@@ -48,13 +48,6 @@ def read_posts(spark: SparkSession, path: str, fmt: str = "parquet", streaming:
     return spark.read.schema(POSTS).format(fmt).load(path)
 
 
-def parse_post_messages(messages: DataFrame, column: str = "value") -> DataFrame:
-    """Posts from a message column holding one JSON post each (e.g. a message-bus
-    stream); malformed messages give null fields and are dropped."""
-    parsed = messages.select(F.from_json(F.col(column).cast("string"), POSTS).alias("p"))
-    return parsed.where(F.col("p.post_id").isNotNull()).select("p.*")
-
-
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """A text file or folder as one row per line (``value string``)."""
     return spark.read.text(path)
