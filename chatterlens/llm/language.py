@@ -43,11 +43,13 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 2_000) -> Langua
 
     Each language is counted in a random sample of about ``rows_per_language`` of its rows (all,
     if there are no more), so that a rare one is known however large the table is. Rows without
-    a language or text are left out; at least one must be left.
+    a language or text are left out. If none is left, the model knows no language.
     """
     rows = labelled.where("lang is not null and text is not null").select("text", "lang")
     sizes = dict(map(tuple, rows.groupBy("lang").count().collect()))
     languages = sorted(sizes)
+    if not languages:
+        return LanguageModel([], np.zeros((BUCKETS, 0)))
     sample = rows.sampleBy("lang", {lang: min(1.0, rows_per_language / n) for lang, n in sizes.items()}, seed=20240506)
     rows = materialize(sample.repartition(24), "language-sample")
 
@@ -87,8 +89,12 @@ def with_language(df: DataFrame, model: LanguageModel, text: str = "text", decla
       Language shares are summed per group over all rows, and each level is smoothed with
       ``strength`` rows of the level above it; null is a group like any other.
 
-    A row without a letter, or whose best language stays below ``least``, is undecided.
+    A row without a letter, or whose best language stays below ``least``, is undecided; all
+    rows are if ``model`` knows no language.
     """
+    if not model.languages:
+        return df.drop("language", "language_probability").withColumns({
+            "language": F.lit(None).cast("string"), "language_probability": F.lit(None).cast("double")})
     spark, names = df.sparkSession, model.languages
     shared = spark.sparkContext.broadcast(model)
     schema = df.drop("language", "language_probability").schema
@@ -148,9 +154,12 @@ def in_known_language(documents: DataFrame) -> DataFrame:
     """``documents`` without those whose language can't be told, such as texts without letters.
 
     Their ``lang`` is taken as declared and their ``source`` as the host; the text model is
-    fitted on a sample of them.
+    fitted on a sample of them. If no document declares a language, all are kept.
     """
-    found = with_language(documents, fit_languages(documents), declared="lang", levels=("source",))
+    model = fit_languages(documents)
+    if not model.languages:
+        return documents
+    found = with_language(documents, model, declared="lang", levels=("source",))
     return found.where("language is not null").select(*documents.columns)
 
 

@@ -73,6 +73,15 @@ def test_language_evidence_and_rejects(spark):
     assert kept.count() == len(rows)
 
 
+def test_no_known_language_leaves_all_undecided(spark):
+    rows = spark.createDataFrame([(1, "some text", None, "s", None, None), (2, None, "en", "s", None, None)], DOCS)
+    for df in (rows, rows.limit(0)):
+        found = language.with_language(df, language.fit_languages(df), declared="lang", levels=("source",))
+        assert found.columns == [*df.columns, "language", "language_probability"]
+        assert found.count() == found.where("language is null").count() == df.count()
+        assert language.in_known_language(df).count() == df.count()
+
+
 def test_rare_languages_are_known_in_large_tables(spark):
     common = spark.range(30_000).select(F.lit("the house with and").alias("text"), F.lit("en").alias("lang"))
     rare = {f"x{k}": f"q{chr(97 + k)}{chr(97 + k)}z" * 3 for k in range(12)}  # made-up languages of one text each
@@ -85,12 +94,15 @@ def test_token_ids_equal_the_plain_tokenizer():
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
     encode, rng = tokens.encoder(tokens.vocabulary()), random.Random(5)
     parts = ["a", "Word", " ", "  ", "\n", "\t", "é", "'s", "12", "½", "!", "中", "　", "<|endoftext|>"]
     for _ in range(2000):
         text = "".join(rng.choices(parts, k=rng.randrange(14)))
         assert encode(text) == np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    for space in (" " * 5000, "\n" * 4097 + " ", " \t\r" * 3000 + "\n", "\u3000" * 4096):
+        for text in (space, "a" + space, space + "b", f"a{space}b  c{space}!", f"{space}<|endoftext|>{space}x"):
+            assert encode(text) == np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    assert encode("") == b"" and len(encode("a" + " " * 2_000_000 + "b")) > 8
 
 
 def test_packing_is_gapless_and_tight(spark, texts):
