@@ -22,33 +22,21 @@ def split_sentences(col: Column | str) -> Column:
     return F.filter(F.split(as_text(col), SENTENCE_BREAK, -1), lambda s: ~s.rlike(BLANK_PIECE))
 
 
-def word_score(words: Column, positive: list[str], negative: list[str]) -> Column:
-    """Sum of word polarities: +1 per positive word, -1 per negative word.
-
-    ``positive`` and ``negative`` are the scoring sets with stop words already
-    removed, so dropping stop words and summing reduce to two set-membership counts.
-    Spark turns each literal list into a hash set, even inside the lambda.
-    """
-    pos = F.size(F.filter(words, lambda w: w.isin(positive))) if positive else F.lit(0)
-    neg = F.size(F.filter(words, lambda w: w.isin(negative))) if negative else F.lit(0)
-    return (pos - neg).cast("int")
-
-
-def sentence_class(sentence: Column, positive: list[str], negative: list[str]) -> Column:
-    """Class 0 (very negative) .. 4 (very positive) of one sentence: 2 + word-list score
-    of its ``a-z`` runs, clamped."""
-    words = F.regexp_extract_all(F.lower(sentence), F.lit("[a-z]+"), 0)
-    return F.greatest(F.lit(0), F.least(F.lit(4), F.lit(2) + word_score(words, positive, negative)))
+def scored_sentences(text: Column | str, hits: Column | str) -> Column:
+    """``array<struct<sentence, length, cls>>`` in text order. The class is 2 plus the polarities
+    of a sentence's words, from 0 (very negative) to 4 (very positive). ``hits`` lists the polar
+    words of the text as ``struct<pos, polarity>``, ``pos`` being the sentence; null if none."""
+    found = F.coalesce(hits, F.array().cast("array<struct<pos:int,polarity:int>>"))
 
+    def score(pos: Column) -> Column:
+        return F.aggregate(found, F.lit(2), lambda total, hit: total + F.when(hit["pos"] == pos, hit["polarity"]).otherwise(0))
 
-def scored_sentences(text: Column | str, positive: list[str], negative: list[str]) -> Column:
-    """``array<struct<sentence, length, cls>>`` in text order."""
     return F.transform(
         split_sentences(text),
-        lambda s: F.struct(
+        lambda s, pos: F.struct(
             s.alias("sentence"),
             F.length(s).cast("int").alias("length"),
-            sentence_class(s, positive, negative).cast("int").alias("cls"),
+            F.greatest(F.lit(0), F.least(F.lit(4), score(pos))).alias("cls"),
         ),
     )
 

@@ -1,4 +1,4 @@
-"""Whole-term and substring matching of tracked terms."""
+"""Anchors and patterns by which tracked terms are looked up in texts."""
 
 from __future__ import annotations
 
@@ -9,63 +9,23 @@ from chatterlens.functions.text import as_text
 
 # A letter or decimal digit in any script; a whole term has none right before or after it.
 WORD_CHAR = r"[\p{L}\p{Nd}]"
+# A whole run of letters and digits, or any other single character.
+TOKEN = r"[\p{L}\p{Nd}]+|[^\p{L}\p{Nd}]"
 
 
-def escape_regex(text: str) -> str:
-    """Escape ASCII punctuation so ``text`` matches literally in a Java regex."""
-    return "".join("\\" + ch if (ch.isascii() and not ch.isalnum() and ch != " ") else ch for ch in text)
+def text_tokens(text: Column | str) -> Column:
+    """Distinct runs of letters and digits, and distinct other characters, of the lower-cased text."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(as_text(text)), F.lit(TOKEN), 0))
 
 
-def whole_term_pattern(term: str) -> str:
-    """Regex of ``term`` (already lower-cased) bounded by non-letters/digits."""
-    return f"(?<!{WORD_CHAR}){escape_regex(term)}(?!{WORD_CHAR})"
+def term_anchor(term: Column | str) -> Column:
+    """The token that every text with this whole term has: its first run of letters and
+    digits, or the first character of a term without any."""
+    run = F.regexp_extract(term, f"{WORD_CHAR}+", 0)
+    return F.when(run != "", run).otherwise(F.substring(term, 1, 1))
 
 
-def matched_terms(text: Column | str, terms: list[str]) -> Column:
-    """Distinct terms (lower-cased) that occur as whole terms in the lower-cased text,
-    sorted ascending. Each term is its own literal pattern, compiled once per task;
-    overlapping terms such as ``pro-arena`` and ``arena`` are both found."""
-    lowered = F.lower(F.col(text) if isinstance(text, str) else text)
-    hits = [F.when(lowered.rlike(whole_term_pattern(t)), F.lit(t)) for t in terms]
-    if not hits:
-        return F.array().cast("array<string>")
-    return F.array_sort(F.array_compact(F.array(*hits)))
-
-
-def matched_needles(text: Column | str, needles: list[str]) -> Column:
-    """Distinct lower-cased needles found anywhere in the lower-cased text, sorted."""
-    lowered = F.lower(F.col(text) if isinstance(text, str) else text)
-    hits = [F.when(lowered.contains(F.lit(n)), F.lit(n)) for n in needles]
-    if not hits:
-        return F.array().cast("array<string>")
-    return F.array_sort(F.array_distinct(F.array_compact(F.array(*hits))))
-
-
-def mentions_any(text: Column | str, terms: list[str]) -> Column:
-    """True when the text holds any term as a whole term, in any case.
-
-    One pattern with a single boundary test on each side of an alternation of the
-    terms (longest first), so each text position is checked once for all terms.
-    """
-    lowered = F.lower(as_text(text))
-    if not terms:
-        return F.lit(False)
-    alternatives = "|".join(escape_regex(t) for t in sorted(terms, key=len, reverse=True))
-    return lowered.rlike(f"(?<!{WORD_CHAR})(?:{alternatives})(?!{WORD_CHAR})")
-
-
-# A maximal run of letters/digits, or of anything else: together they tile a text.
-RUNS = r"[\p{L}\p{Nd}]+|[^\p{L}\p{Nd}]+"
-
-
-def token_offsets(text: Column) -> Column:
-    """``array<struct<token, start>>`` of the letter/digit runs of a (lower-cased) text
-    with their 0-based start offsets in code points."""
-    runs = F.regexp_extract_all(text, F.lit(RUNS), 0)
-    acc = F.aggregate(
-        runs,
-        F.struct(F.array().cast("array<int>").alias("starts"), F.lit(0).alias("pos")),
-        lambda a, r: F.struct(F.array_append(a["starts"], a["pos"]).alias("starts"), (a["pos"] + F.length(r)).alias("pos")),
-    )
-    pairs = F.arrays_zip(runs.alias("token"), acc["starts"].alias("start"))
-    return F.filter(pairs, lambda p: p["token"].rlike(r"\A[\p{L}\p{Nd}]"))
+def whole_term_pattern(term: Column | str) -> Column:
+    """Pattern of a lower-cased term with no letter or digit right before or after it."""
+    literal = F.regexp_replace(term, r"(\p{Punct})", r"\\$1")
+    return F.concat(F.lit(f"(?<!{WORD_CHAR})"), literal, F.lit(f"(?!{WORD_CHAR})"))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatterlens.functions.terms import matched_needles, matched_terms, mentions_any, token_offsets
+from chatterlens.functions.terms import term_anchor, text_tokens, whole_term_pattern
 from chatterlens.functions.text import as_text, code_points, hashtag_pieces, hashtag_string, utf16_units
 
 # Retweet-bait phrases that make a post spam (checked on the lower-cased text).
@@ -24,83 +24,63 @@ def filter_language(posts: DataFrame, *langs: str) -> DataFrame:
     return posts.where(F.col("lang").isin(list(langs)))
 
 
-def track_keywords(posts: DataFrame, terms: list[str], text: str = "text") -> DataFrame:
-    """Keep posts mentioning any of ``terms`` as a whole term in any case, adding the
-    sorted distinct ``matched`` terms.
-
-    One alternation of all terms filters first, so the per-term patterns that list
-    the matches only run on posts that mention something.
-    """
-    return posts.where(mentions_any(text, terms)).withColumn("matched", matched_terms(text, terms))
+def _listed(posts: DataFrame, values: DataFrame | list[str], name: str) -> DataFrame:
+    """A list of strings as a one-column table whose small size Spark can tell."""
+    if isinstance(values, DataFrame):
+        return values.select(F.col(values.columns[0]).alias(name))
+    array = F.array(*[F.lit(v) for v in values]).cast("array<string>")
+    return posts.sparkSession.range(1).select(F.explode(array).alias(name))
 
 
-def track_keywords_join(posts: DataFrame, terms: DataFrame, text: str = "text", key: str = "post_id") -> DataFrame:
-    """Exact whole-term matching against a term table of any size (``term``: lower-cased,
-    trimmed, distinct), as a join instead of embedded patterns.
+def term_hits(posts: DataFrame, terms: DataFrame | list[str], text: str = "text") -> DataFrame:
+    """Each post once per term that it mentions as a whole term in any case (column ``_hit``).
 
-    Each term is anchored on its first letter/digit run; a whole-term occurrence must
-    start that run exactly where a letter/digit run of the text starts, after the
-    term's leading punctuation. Text runs are joined to anchors on equality (a hash
-    join, skew-split by adaptive execution) and each candidate is verified by
-    comparing the substring and the characters on both sides. Terms with no letter
-    or digit at all are matched with patterns. Adds ``matched`` and keeps only posts
-    with at least one term.
+    Terms (lower-cased, trimmed, distinct) are indexed by one token each. A post's tokens look
+    that index up in a plain join, and only the terms found there are compared with the text.
+    Spark broadcasts the index or shuffles both sides as its size demands. If it is
+    broadcast, posts without any term end at the scan.
     """
-    lowered = F.lower(F.col(text))
-    anchors = terms.select(
-        "term",
-        F.regexp_extract("term", r"[\p{L}\p{Nd}]+", 0).alias("anchor"),
-    ).withColumn("lead", (F.instr("term", F.col("anchor")) - 1).cast("int"))
-    tokens = posts.select(key, lowered.alias("_lt"), F.explode(token_offsets(lowered)).alias("t")).select(
-        key, "_lt", F.col("t.token").alias("anchor"), F.col("t.start").alias("start")
-    )
-    cand = tokens.join(anchors.where(F.col("anchor") != ""), "anchor").withColumn("_at", F.col("start") - F.col("lead"))
-    word = r"[\p{L}\p{Nd}]"
-    n = F.length("term")
-    ok = (
-        (F.col("_at") >= 0)
-        & (F.substring("_lt", F.col("_at") + 1, n) == F.col("term"))
-        & ((F.col("_at") == 0) | ~F.substring("_lt", F.col("_at"), 1).rlike(word))
-        & ~F.substring("_lt", F.col("_at") + n + 1, 1).rlike(word)
+    index = _listed(posts, terms, "_hit").select("_hit", term_anchor("_hit").alias("_token"), whole_term_pattern("_hit").alias("_pattern"))
+    found = posts.select("*", F.explode(text_tokens(text)).alias("_token")).join(index, "_token")
+    return found.where(F.regexp_like(F.lower(text), F.col("_pattern"))).drop("_token", "_pattern")
+
+
+def gather_hits(hits: DataFrame, key: str = "post_id") -> DataFrame:
+    """One row per ``key`` with its sorted distinct hits in ``matched``."""
+    same = Window.partitionBy(key)
+    return (
+        hits.withColumn("matched", F.array_sort(F.collect_set("_hit").over(same)))
+        .withColumn("_n", F.row_number().over(same.orderBy("_hit")))
+        .where("_n = 1").drop("_n", "_hit")
     )
-    hits = cand.where(ok).select(key, "term")
-    symbolic = [r["term"] for r in anchors.where(F.col("anchor") == "").collect()]
-    if symbolic:
-        extra = posts.select(key, F.explode(matched_terms(text, symbolic)).alias("term"))
-        hits = hits.unionByName(extra)
-    found = hits.groupBy(key).agg(F.array_sort(F.collect_set("term")).alias("matched"))
-    return posts.join(found, key)
-
-
-def filter_contains(posts: DataFrame, needles: list[str], text: str = "text") -> DataFrame:
-    """Keep posts whose lower-cased text contains any lower-cased needle as a substring."""
-    lowered = sorted({n.lower() for n in needles if n})
-    return posts.withColumn("matched", matched_needles(text, lowered)).where(F.size("matched") > 0)
-
-
-def filter_contains_join(posts: DataFrame, needles: DataFrame, text: str = "text", key: str = "post_id",
-                         gram: int = 3) -> DataFrame:
-    """Exact substring matching against a needle table of any size (``needle``).
-
-    Needles of at least ``gram`` characters are indexed by their first ``gram``
-    characters; every ``gram``-character window of each lower-cased text is joined to
-    that index and candidates are verified by comparing the substring. Shorter
-    needles are few by nature (bounded by the alphabet) and are checked directly.
-    Adds ``matched`` and keeps only posts with at least one needle.
+
+
+def track_keywords(posts: DataFrame, terms: DataFrame | list[str], text: str = "text", key: str = "post_id") -> DataFrame:
+    """Keep posts mentioning any of ``terms`` as a whole term in any case, adding the
+    sorted distinct ``matched`` terms. ``key`` identifies posts."""
+    return gather_hits(term_hits(posts, terms, text), key)
+
+
+def needle_hits(posts: DataFrame, needles: DataFrame | list[str], text: str = "text", gram: int = 3) -> DataFrame:
+    """Each post once per place where its lower-cased text may hold a needle that it does hold
+    (column ``_hit``). Needles are lower-cased; empty ones are in no text.
+
+    Needles are indexed by their first ``gram`` characters, shorter ones whole, and every
+    place of a text looks up its pieces of 1 to ``gram`` characters.
     """
-    table = needles.select(F.lower("needle").alias("needle")).where(F.col("needle") != "").distinct()
-    lowered = F.lower(F.col(text))
-    starts = F.sequence(F.lit(1), F.greatest(F.length(lowered) - gram + 1, F.lit(1)))
-    windows = posts.select(key, lowered.alias("_lt"), F.explode(starts).alias("_at")).withColumn(
-        "prefix", F.substring("_lt", F.col("_at"), gram))
-    long_needles = table.where(F.length("needle") >= gram).withColumn("prefix", F.substring("needle", 1, gram))
-    hits = windows.join(long_needles, "prefix").where(
-        F.substring("_lt", F.col("_at"), F.length("needle")) == F.col("needle")).select(key, "needle")
-    short = [r["needle"] for r in table.where(F.length("needle") < gram).collect()]
-    if short:
-        hits = hits.unionByName(posts.select(key, F.explode(matched_needles(text, short)).alias("needle")))
-    found = hits.groupBy(key).agg(F.array_sort(F.collect_set("needle")).alias("matched"))
-    return posts.join(found, key)
+    index = _listed(posts, needles, "_hit").select(F.lower("_hit").alias("_hit")).where("_hit <> ''").distinct()
+    index = index.withColumn("_piece", F.substring("_hit", 1, gram))
+    lowered = F.lower(text)
+    places = posts.where(F.length(text) > 0).select("*", F.explode(F.sequence(F.lit(1), F.length(lowered))).alias("_at"))
+    pieces = F.array(*[F.substring(lowered, F.col("_at"), F.lit(n)) for n in range(1, gram + 1)])
+    found = places.select("*", F.explode(pieces).alias("_piece")).join(index, "_piece")
+    return found.where(F.substring(lowered, F.col("_at"), F.length("_hit")) == F.col("_hit")).drop("_at", "_piece")
+
+
+def filter_contains(posts: DataFrame, needles: DataFrame | list[str], text: str = "text", key: str = "post_id") -> DataFrame:
+    """Keep posts whose lower-cased text contains any lower-cased needle as a substring, adding
+    the sorted distinct ``matched`` needles. ``key`` identifies posts."""
+    return gather_hits(needle_hits(posts, needles, text), key)
 
 
 def with_text_length(posts: DataFrame, unit: str = "chars", text: str = "text", name: str = "text_length") -> DataFrame:

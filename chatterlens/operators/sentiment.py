@@ -1,7 +1,8 @@
 """Word-list and sentence-based sentiment of texts.
 
-Both scorers are per-row expressions over literal hash sets of the (small,
-size-checked) word lists: no shuffle, no Python, and the same plan for streams.
+Both scorers look the words of a text up in the lexicon by a join. Spark broadcasts the
+lexicon or shuffles the words as its size demands; only polar words are grouped by text. On
+a stream they run on each micro-batch.
 """
 
 from __future__ import annotations
@@ -10,39 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatterlens.functions import sentiment as S
-from chatterlens.functions import with_column_once
 from chatterlens.functions.text import code_points, letter_runs, letter_words, lower_tags, score_digest
 from chatterlens.operators.posts import filter_language, track_keywords
-from chatterlens.sources.lexicon import lexicon_word_sets
+from chatterlens.sources.lexicon import scoring_words
 
 
 def lexicon_sentiment(df: DataFrame, lexicon: DataFrame, text: str = "text", drop_neutral: bool = True,
                       key: str = "post_id") -> DataFrame:
     """Add ``score``: tokens (single-space pieces, lower-cased, wholly a-z) minus stop
     words, polarities summed with repeats. With ``drop_neutral`` rows scoring 0 go.
-
-    Small word lists become literal sets inside the plan; larger ones are joined.
-    """
-    sets = lexicon_word_sets(lexicon)
-    if sets is None:
-        scored = lexicon_sentiment_join(df, lexicon, text=text, key=key)
-    else:
-        positive, negative = sets
-        scored = with_column_once(df, "score", S.word_score(letter_words(text), positive, negative))
-    return scored.where(F.col("score") != 0) if drop_neutral else scored
-
-
-def lexicon_sentiment_join(df: DataFrame, lexicon: DataFrame, text: str = "text", key: str = "post_id") -> DataFrame:
-    """Join form of :func:`lexicon_sentiment` for word lists too large to embed.
-
-    Words are exploded and joined to the lexicon; the per-row score is summed back
-    by ``key`` (which must identify rows). Every row keeps a score, 0 when no word
-    matched.
-    """
+    ``key`` identifies rows."""
     words = df.select(key, F.explode(letter_words(text)).alias("word"))
-    scoring = lexicon.where(~F.col("is_stop") & (F.col("polarity") != 0)).select("word", "polarity")
-    sums = words.join(scoring, "word").groupBy(key).agg(F.sum("polarity").cast("int").alias("score"))
-    return df.join(sums, key, "left").withColumn("score", F.coalesce(F.col("score"), F.lit(0)))
+    sums = words.join(scoring_words(lexicon), "word").groupBy(key).agg(F.sum("polarity").cast("int").alias("score"))
+    if drop_neutral:
+        return df.join(sums.where("score <> 0"), key)
+    return df.join(sums, key, "left").withColumn("score", F.coalesce("score", F.lit(0)))
 
 
 def mood_batches(scored: DataFrame, every: str = "5 seconds", time: str = "received_at") -> DataFrame:
@@ -57,8 +40,7 @@ def mood_batches(scored: DataFrame, every: str = "5 seconds", time: str = "recei
 def with_word_list_class(df: DataFrame, lexicon: DataFrame, key: str, text: str = "sentence", name: str = "word_list_class") -> DataFrame:
     """Add the class 0..4 that the word lists, of any size, give a text taken as one sentence.
     ``key`` identifies rows."""
-    scoring = lexicon.where(~F.col("is_stop") & (F.col("polarity") != 0)).select("word", "polarity")
-    words = df.select(key, F.explode(letter_runs(text)).alias("word")).join(scoring, "word")
+    words = df.select(key, F.explode(letter_runs(text)).alias("word")).join(scoring_words(lexicon), "word")
     scores = words.groupBy(key).agg(F.sum("polarity").alias("_score"))
     cls = F.greatest(F.lit(0), F.least(F.lit(4), F.lit(2) + F.coalesce("_score", F.lit(0)))).cast("int")
     return df.join(scores, key, "left").withColumn(name, cls).drop("_score")
@@ -70,43 +52,17 @@ def with_digest(scored: DataFrame, width: int = 80) -> DataFrame:
 
 
 def with_sentences(df: DataFrame, lexicon: DataFrame, text: str = "text", name: str = "sentences",
-                   key: str = "post_id", limit: int | None = None) -> DataFrame:
+                   key: str = "post_id") -> DataFrame:
     """Add ``array<struct<sentence, length, cls>>``: non-blank sentences in text order,
-    their code-point lengths and classes 0..4 from the word lists.
+    their code-point lengths and classes 0..4 from the word lists. ``key`` identifies rows.
 
     The class is a word-list stand-in for a pretrained sentence model; see
-    :func:`classify_sentences_with_model` to plug a user's model in. Word lists too
-    large to embed (more than ``limit`` scoring words) are joined instead, which
-    needs ``key`` to identify rows.
+    :func:`classify_sentences_with_model` to plug a user's model in.
     """
-    sets = lexicon_word_sets(lexicon) if limit is None else lexicon_word_sets(lexicon, limit=limit)
-    if sets is None:
-        return with_sentences_join(df, lexicon, text, name, key)
-    positive, negative = sets
-    return df.withColumn(name, S.scored_sentences(F.col(text), positive, negative))
-
-
-def with_sentences_join(df: DataFrame, lexicon: DataFrame, text: str = "text", name: str = "sentences",
-                        key: str = "post_id") -> DataFrame:
-    """Join form of :func:`with_sentences`: sentences and their letter runs are
-    exploded, joined to the scoring words, summed per sentence and gathered back
-    per row (a row's sentences are bounded by its text)."""
-    sentences = df.select(key, F.posexplode(S.split_sentences(F.col(text))).alias("pos", "sentence"))
-    words = sentences.select(key, "pos", F.explode(F.regexp_extract_all(F.lower("sentence"), F.lit("[a-z]+"), 0)).alias("word"))
-    scoring = lexicon.where(~F.col("is_stop") & (F.col("polarity") != 0)).select("word", "polarity")
-    sums = words.join(scoring, "word").groupBy(key, "pos").agg(F.sum("polarity").alias("_score"))
-    classed = sentences.join(sums, [key, "pos"], "left").select(
-        key, "pos",
-        F.struct(
-            F.col("sentence"),
-            F.length("sentence").cast("int").alias("length"),
-            F.greatest(F.lit(0), F.least(F.lit(4), F.lit(2) + F.coalesce(F.col("_score"), F.lit(0)))).cast("int").alias("cls"),
-        ).alias("s"),
-    )
-    gathered = classed.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("pos", "s"))).alias("_ps"))
-    out = df.join(gathered, key, "left")
-    empty = F.array().cast("array<struct<sentence:string,length:int,cls:int>>")
-    return out.withColumn(name, F.coalesce(F.transform("_ps", lambda x: x["s"]), empty)).drop("_ps")
+    sentences = df.select(key, F.posexplode(S.split_sentences(text)).alias("pos", "_sentence"))
+    words = sentences.select(key, "pos", F.explode(letter_runs("_sentence")).alias("word"))
+    hits = words.join(scoring_words(lexicon), "word").groupBy(key).agg(F.collect_list(F.struct("pos", "polarity")).alias("_hits"))
+    return df.join(hits, key, "left").withColumn(name, S.scored_sentences(text, "_hits")).drop("_hits")
 
 
 def classify_sentences(df: DataFrame, lexicon: DataFrame | None = None, model=None, text: str = "text",
@@ -123,7 +79,7 @@ def classify_sentences(df: DataFrame, lexicon: DataFrame | None = None, model=No
 def sentence_table(df: DataFrame, lexicon: DataFrame, key: str = "post_id", text: str = "text") -> DataFrame:
     """One row per sentence: ``key, pos, sentence, length, cls``; texts without
     sentences give no rows."""
-    with_s = with_sentences(df, lexicon, text)
+    with_s = with_sentences(df, lexicon, text, key=key)
     return with_s.select(key, F.posexplode("sentences").alias("pos", "s")).select(
         key, F.col("pos").cast("int").alias("pos"), "s.sentence", "s.length", "s.cls"
     )
@@ -148,11 +104,11 @@ def label_sentiment(df: DataFrame, weighted: str = "weighted_mean", zero_is_very
         "sentiment_score", S.sentiment_score(w, zero_is_very_negative))
 
 
-def sentiment_records(posts: DataFrame, terms: list[str], lexicon: DataFrame, lang: str = "en",
+def sentiment_records(posts: DataFrame, terms: DataFrame | list[str], lexicon: DataFrame, lang: str = "en",
                       carry: tuple[str, ...] = ()) -> DataFrame:
     """Tracked posts of one language -> ``post_id, created_at, text, length_tweet, tags,
     sentiment, sentiment_score`` (plus ``carry`` columns such as ``matched`` or
-    ``user``). Stateless: the filter runs before any scoring."""
+    ``user``). The filter runs before any scoring."""
     return score_records(track_keywords(filter_language(posts, lang), terms), lexicon, carry)
 
 

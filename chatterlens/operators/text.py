@@ -1,7 +1,7 @@
 """Row-level text operators: tokens, hashtags, stop words and word polarity.
 
-Each adds one array or number column with built-in expressions, so it runs the same
-on tables and streams without a shuffle.
+Tokens and hashtags are built-in expressions, the same on tables and streams. Words are
+looked up in a lexicon by a join, whatever its size.
 """
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatterlens.functions.text import hashtag_pieces, hashtag_string, letter_words, lower_tags
-from chatterlens.sources.lexicon import LITERAL_SET_LIMIT
 
 
 def tokenize(df: DataFrame, text: str = "text", name: str = "words") -> DataFrame:
@@ -30,49 +29,26 @@ def hashtag_entities(df: DataFrame, tags: str = "hashtags", name: str = "tags")
     return df.withColumn(name, lower_tags(tags))
 
 
-def _words_of(lexicon: DataFrame, condition, limit: int) -> list[str] | None:
-    rows = lexicon.where(condition).select("word").limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return sorted(r["word"] for r in rows)
+def _per_word(df: DataFrame, words: str, value: str, look_up) -> DataFrame:
+    """Add array ``_out``: what ``look_up``, a join on column ``word``, gives as ``value`` for the
+    words of each array, in order. Equal arrays are looked up once, so rows need no key."""
+    lists = df.select(F.col(words).alias("_words")).distinct()
+    found = look_up(lists.select("_words", F.posexplode("_words").alias("_pos", "word")))
+    gathered = found.groupBy("_words").agg(F.array_sort(F.collect_list(F.struct("_pos", F.expr(value).alias("value")))).alias("_found"))
+    return df.join(gathered, F.col(words) == F.col("_words"), "left").withColumn("_out", F.col("_found.value")).drop("_words", "_found")
 
 
-def _per_word(df: DataFrame, words: str, key: str, joined) -> DataFrame:
-    """Explode ``words`` with positions, apply ``joined`` (a function of the exploded
-    table) and gather the words back per ``key`` in order."""
-    exploded = df.select(key, F.posexplode(F.col(words)).alias("_pos", "word"))
-    gathered = joined(exploded).groupBy(key).agg(F.array_sort(F.collect_list(F.struct("_pos", "value"))).alias("_v"))
-    return gathered.select(key, F.transform("_v", lambda x: x["value"]).alias("_out"))
-
-
-def remove_stop_words(df: DataFrame, lexicon: DataFrame, words: str = "words", drop_empty: bool = True,
-                      limit: int = LITERAL_SET_LIMIT, key: str = "post_id") -> DataFrame:
+def remove_stop_words(df: DataFrame, lexicon: DataFrame, words: str = "words", drop_empty: bool = True) -> DataFrame:
     """Drop stop words from a word array, keeping order and repeats; with
-    ``drop_empty`` rows left without words go. Stop lists beyond ``limit`` words
-    are joined instead of embedded (``key`` must identify rows)."""
-    stops = _words_of(lexicon, F.col("is_stop"), limit)
-    if stops is None:
-        stop_table = lexicon.where(F.col("is_stop")).select("word")
-        kept = _per_word(df, words, key, lambda t: t.join(stop_table, "word", "left_anti").withColumn("value", F.col("word")))
-        out = df.join(kept, key, "left").withColumn(words, F.coalesce("_out", F.array().cast("array<string>"))).drop("_out")
-    else:
-        out = df.withColumn(words, F.filter(F.col(words), lambda w: ~w.isin(stops)) if stops else F.col(words))
+    ``drop_empty`` rows left without words go."""
+    stops = lexicon.where("is_stop").select("word")
+    kept = _per_word(df, words, "word", lambda each: each.join(stops, "word", "left_anti"))
+    out = kept.withColumn(words, F.coalesce("_out", F.array().cast("array<string>"))).drop("_out")
     return out.where(F.size(words) > 0) if drop_empty else out
 
 
-def word_polarity(df: DataFrame, lexicon: DataFrame, words: str = "words", name: str = "polarities",
-                  limit: int = LITERAL_SET_LIMIT, key: str = "post_id") -> DataFrame:
-    """Add each word's polarity: +1 if positive, else -1 if negative, else 0. Lists
-    beyond ``limit`` words are joined instead of embedded (``key`` must identify rows)."""
-    positive = _words_of(lexicon, F.col("polarity") == 1, limit)
-    negative = _words_of(lexicon, F.col("polarity") == -1, limit)
-    if positive is None or negative is None:
-        polar = lexicon.select("word", "polarity")
-        values = _per_word(df, words, key, lambda t: t.join(polar, "word", "left").withColumn(
-            "value", F.coalesce(F.col("polarity"), F.lit(0))))
-        return df.join(values, key, "left").withColumn(
-            name, F.coalesce("_out", F.array().cast("array<int>"))).drop("_out")
-    return df.withColumn(
-        name,
-        F.transform(F.col(words), lambda w: F.when(w.isin(positive), 1).when(w.isin(negative), -1).otherwise(0)),
-    )
+def word_polarity(df: DataFrame, lexicon: DataFrame, words: str = "words", name: str = "polarities") -> DataFrame:
+    """Add each word's polarity: +1 if positive, else -1 if negative, else 0."""
+    polar = lexicon.select("word", "polarity")
+    found = _per_word(df, words, "coalesce(polarity, 0)", lambda each: each.join(polar, "word", "left"))
+    return found.withColumn(name, F.coalesce("_out", F.array().cast("array<int>"))).drop("_out")

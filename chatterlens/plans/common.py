@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatterlens.sources.lexicon import load_lexicon, load_terms
-from chatterlens.sources.posts import ingest_posts, ingest_posts_where
+from chatterlens.operators.posts import gather_hits, term_hits
+from chatterlens.sources.lexicon import load_lexicon, term_table
+from chatterlens.sources.posts import first_deliveries, ingest_posts, ingest_posts_where
 from chatterlens.sources.tables import read_table
 
 
@@ -29,28 +30,20 @@ def lexicon(spark: SparkSession, base: str) -> DataFrame:
     return load_lexicon(read_table(spark, base, "word_lists"))
 
 
-def terms(spark: SparkSession, base: str) -> list[str] | None:
-    """Tracked terms as a list, or ``None`` when the table is too large to embed."""
-    return load_terms(read_table(spark, base, "track_terms"))
+def terms(spark: SparkSession, base: str) -> DataFrame:
+    """Tracked terms, one per row."""
+    return term_table(read_table(spark, base, "track_terms"))
 
 
 def tracked_posts(spark: SparkSession, base: str, condition=None, columns: list | None = None) -> DataFrame:
     """First deliveries mentioning a tracked term (and meeting ``condition``), with the
-    sorted ``matched`` terms; patterns for small term tables, a join for large ones.
+    sorted ``matched`` terms. Terms are looked up at the scan, before anything is shuffled.
     ``columns`` narrows the scan as in :func:`posts_where` (keep ``text``)."""
-    from chatterlens.functions.terms import mentions_any
-    from chatterlens.operators.posts import track_keywords, track_keywords_join
-    from chatterlens.sources.lexicon import term_table
-
-    listed = terms(spark, base)
-    if listed is None:
-        if condition is None:
-            selected = posts(spark, base) if columns is None else ingest_posts(read_table(spark, base, "posts").select(*columns))
-        else:
-            selected = posts_where(spark, base, condition, columns)
-        return track_keywords_join(selected, term_table(read_table(spark, base, "track_terms")))
-    cond = mentions_any("text", listed) if condition is None else condition & mentions_any("text", listed)
-    return track_keywords(posts_where(spark, base, cond, columns), listed)
+    delivered = read_table(spark, base, "posts")
+    if columns is not None:
+        delivered = delivered.select(*columns)
+    wanted = delivered if condition is None else delivered.where(condition)
+    return gather_hits(first_deliveries(term_hits(wanted, terms(spark, base)), delivered))
 
 
 # SQL fragments shared by the result statements of the jobs (DuckDB dialect).

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chatterlens.functions.terms import escape_regex
 from chatterlens.functions.text import code_points, utf16_units
 from chatterlens.operators import posts as P
 from chatterlens.plans import common as C
 from chatterlens.plans.common import DEDUP_POSTS_SQL, TERM_MATCH_SQL, TERMS_SQL
-from chatterlens.sources.lexicon import LITERAL_SET_LIMIT
+from chatterlens.sources.posts import first_deliveries
 from chatterlens.sources.tables import read_table
 
 
@@ -61,20 +60,11 @@ def post_text_preview(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
 
 def posts_containing_terms(spark: SparkSession, base: str, needles: list[str] | None = None) -> DataFrame:
     """Posts whose text contains any needle (default: every tracked term as stored)
-    as a case-insensitive substring, with the sorted needles found.
-
-    Up to the literal limit the needles are embedded; a larger needle table is
-    matched with an exact n-gram join.
-    """
+    as a case-insensitive substring, with the sorted needles found."""
+    posts = read_table(spark, base, "posts").select("post_id", "received_at", "text")
     if needles is None:
-        table = read_table(spark, base, "track_terms").select(F.col("term").alias("needle"))
-        rows = table.limit(LITERAL_SET_LIMIT + 1).collect()
-        if len(rows) > LITERAL_SET_LIMIT:
-            return P.filter_contains_join(C.posts(spark, base), table).select("post_id", "text", "matched")
-        needles = [r["needle"] for r in rows]
-    lowered = sorted({n.lower() for n in needles if n})
-    matching = C.posts_where(spark, base, F.lower("text").rlike("|".join(f"(?:{escape_regex(n)})" for n in lowered)) if lowered else F.lit(False))
-    return P.filter_contains(matching, needles).select("post_id", "text", "matched")
+        needles = read_table(spark, base, "track_terms").select("term")
+    return P.gather_hits(first_deliveries(P.needle_hits(posts, needles), posts)).select("post_id", "text", "matched")
 
 
 POSTS_CONTAINING_TERMS_SQL = f"""

@@ -19,7 +19,7 @@ from chatterlens.plans.common import (
 from chatterlens.plans.posts import SPAM_FLAGS_SQL
 from chatterlens.plans.sentiment import SENTIMENT_RECORDS_EXPORT_SQL
 from chatterlens.plans.weblogs import REQUESTS_SQL
-from chatterlens.sources.lexicon import LITERAL_SET_LIMIT, term_table
+from chatterlens.sources.lexicon import term_table
 from chatterlens.sources.tables import read_table
 
 
@@ -278,15 +278,9 @@ def mention_influence(spark: SparkSession, base: str) -> DataFrame:
 
 def post_word_counts_by_language(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     """The twenty most frequent non-stop letter words of each language."""
-    lexicon = C.lexicon(spark, base)
-    stop_table = lexicon.where(F.col("is_stop") & F.col("word").rlike(r"\A[a-z]+\z")).select("word")
-    stops = [r["word"] for r in stop_table.limit(LITERAL_SET_LIMIT + 1).collect()]
+    stops = C.lexicon(spark, base).where("is_stop").select("word")
     words = C.posts(spark, base).select("lang", F.explode(letter_words("text")).alias("word"))
-    if len(stops) > LITERAL_SET_LIMIT:
-        words = words.join(stop_table, "word", "left_anti")
-    elif stops:
-        words = words.where(~F.col("word").isin(stops))
-    counts = words.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("count"))
+    counts = words.join(stops, "word", "left_anti").groupBy("lang", "word").agg(F.count(F.lit(1)).alias("count"))
     ranked = top_k_per_group(counts, ["lang"], [F.desc("count"), F.asc("word")], k)
     return ranked.select("lang", F.col("rank").cast("int"), "word", "count")
 

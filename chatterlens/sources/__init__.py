@@ -2,7 +2,7 @@
 
 from chatterlens.sources.tables import line_feed, read_lines, read_posts, read_table, watch_lines
 from chatterlens.sources.posts import ingest_posts, unique_lines
-from chatterlens.sources.lexicon import load_lexicon, lexicon_word_sets, load_terms
+from chatterlens.sources.lexicon import load_lexicon, scoring_words, term_table
 
 __all__ = [
     "read_table",
@@ -13,6 +13,6 @@ __all__ = [
     "ingest_posts",
     "unique_lines",
     "load_lexicon",
-    "lexicon_word_sets",
-    "load_terms",
+    "scoring_words",
+    "term_table",
 ]

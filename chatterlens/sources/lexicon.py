@@ -5,10 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest word list or term list that is embedded in plans as literal hash sets.
-# Larger lists take the join path of the operators that use them.
-LITERAL_SET_LIMIT = 100_000
-
 
 def load_lexicon(word_lists: DataFrame) -> DataFrame:
     """``(list_name, line_no, word)`` rows -> ``(word, polarity, is_stop)``.
@@ -33,21 +29,9 @@ def load_lexicon(word_lists: DataFrame) -> DataFrame:
     )
 
 
-def lexicon_word_sets(lexicon: DataFrame, pattern: str = r"\A[a-z]+\z",
-                      limit: int = LITERAL_SET_LIMIT) -> tuple[list[str], list[str]] | None:
-    """Scoring sets of a lexicon: positive and negative words that are not stop words.
-
-    Only words matching ``pattern`` (the shape of a token) can ever be looked up, so
-    the rest are left out. Returns ``None`` when the sets exceed ``limit`` words; the
-    caller then joins with the lexicon table instead of embedding literals.
-    """
-    scoring = lexicon.where(F.col("word").rlike(pattern) & ~F.col("is_stop") & (F.col("polarity") != 0))
-    rows = scoring.select("word", "polarity").limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    positive = sorted(r["word"] for r in rows if r["polarity"] == 1)
-    negative = sorted(r["word"] for r in rows if r["polarity"] == -1)
-    return positive, negative
+def scoring_words(lexicon: DataFrame) -> DataFrame:
+    """``word, polarity`` of the words that count in a score: polar and not stop words."""
+    return lexicon.where(~F.col("is_stop") & (F.col("polarity") != 0)).select("word", "polarity")
 
 
 def term_table(track_terms: DataFrame) -> DataFrame:
@@ -57,12 +41,3 @@ def term_table(track_terms: DataFrame) -> DataFrame:
         .where(F.col("term").isNotNull() & (F.col("term") != ""))
         .distinct()
     )
-
-
-def load_terms(track_terms: DataFrame, limit: int = LITERAL_SET_LIMIT) -> list[str] | None:
-    """The tracked terms as a sorted list, or ``None`` when there are more than
-    ``limit`` (callers then match with :func:`chatterlens.operators.posts.track_keywords_join`)."""
-    rows = term_table(track_terms).limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return sorted(r["term"] for r in rows)

@@ -22,22 +22,27 @@ def ingest_posts(posts: DataFrame) -> DataFrame:
     )
 
 
+def first_deliveries(candidates: DataFrame, posts: DataFrame) -> DataFrame:
+    """Those rows of ``candidates``, a selection from ``posts``, that are a post's first delivery.
+
+    The first delivery time of every post comes from a narrow ``(post_id, received_at)``
+    aggregate with map-side partial minimums. Identical copies stay.
+    """
+    firsts = posts.groupBy(F.col("post_id").alias("_id")).agg(F.min("received_at").alias("_first"))
+    # Keyed on post_id alone (received_at <= the minimum means equal to it), so the
+    # aggregate's partitioning serves the join and a later grouping by post as well.
+    on = (candidates["post_id"] == firsts["_id"]) & (candidates["received_at"] <= firsts["_first"])
+    return candidates.join(firsts, on, "left_semi")
+
+
 def ingest_posts_where(posts: DataFrame, condition: Column) -> DataFrame:
     """First deliveries of the posts whose first delivery satisfies ``condition``.
 
     Equal to ``ingest_posts(posts).where(condition)``, but for selective conditions
     it moves far less data: the condition runs at the scan (and reaches Parquet as a
-    pushed filter where it can), only matching rows are shuffled, and the first
-    delivery time of every post comes from a narrow ``(post_id, received_at)``
-    aggregate with map-side partial minimums. Identical copies of the first
-    delivery are then reduced to one.
+    pushed filter where it can), and only matching rows are shuffled.
     """
-    firsts = posts.groupBy(F.col("post_id").alias("_id")).agg(F.min("received_at").alias("_first"))
-    candidates = posts.where(condition)
-    # Keyed on post_id alone (received_at <= the minimum means equal to it), so the
-    # aggregate's partitioning serves the join and the final de-duplication as well.
-    on = (candidates["post_id"] == firsts["_id"]) & (candidates["received_at"] <= firsts["_first"])
-    return ingest_posts(candidates.join(firsts, on, "left_semi"))
+    return ingest_posts(first_deliveries(posts.where(condition), posts))
 
 
 def unique_lines(lines: DataFrame, *columns: str) -> DataFrame:

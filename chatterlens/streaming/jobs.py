@@ -63,7 +63,7 @@ def post_preview_stream(posts: DataFrame, checkpoint: str, n: int = 10, trigger:
     return run_stream(rows, new_posts(f"{checkpoint}/held/seen", preview(n)), checkpoint, trigger)
 
 
-def sentiment_export_stream(posts: DataFrame, terms: list[str], lexicon: DataFrame, target: str, checkpoint: str,
+def sentiment_export_stream(posts: DataFrame, terms: DataFrame | list[str], lexicon: DataFrame, target: str, checkpoint: str,
                             lang: str = "en", within: str | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Sentence-based sentiment records of tracked posts, written as one JSON search
     document per post (``_id`` = post id). Repeated deliveries are dropped
@@ -71,8 +71,9 @@ def sentiment_export_stream(posts: DataFrame, terms: list[str], lexicon: DataFra
     from chatterlens.operators.sentiment import sentiment_records
     from chatterlens.streaming.sinks import export_documents
 
-    records = sentiment_records(dedupe_post_stream(posts, within), terms, lexicon, lang)
-    return run_stream(records, export_documents(target), checkpoint, trigger)
+    export = export_documents(target)
+    return run_stream(dedupe_post_stream(posts, within), lambda batch, batch_id: export(
+        sentiment_records(batch, terms, lexicon, lang), batch_id), checkpoint, trigger)
 
 
 def index_stream(records: DataFrame, kind: str, index: str, checkpoint: str, name: str, trigger: dict | None = None) -> StreamingQuery:

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from chatterlens.operators.posts import filter_contains, flag_spam, track_keywords
@@ -152,33 +153,40 @@ def test_word_counts_split_the_java_way(spark):
     assert got == {"a": 2, "": 2, "b": 1}
 
 
-def test_term_join_equals_embedded_patterns(spark):
-    from chatterlens.operators.posts import track_keywords_join
+def whole_terms(text, terms):
+    """The terms in a text with no letter or digit right beside them, one by one."""
+    word = r"[\p{L}\p{Nd}]"
+    low = (text or "").lower()
+    return sorted(t for t in terms if regex.search(f"(?<!{word}){regex.escape(t)}(?!{word})", low))
 
+
+def test_whole_terms_equal_brute_force(spark):
     # made-up texts probing boundaries, punctuation-led terms and overlapping terms
     texts = ["#Hexfall rocks", "hexfall!", "hexfalls and store", "a pro-arena night", "dusk  borne", "Dusk Borne",
-             None, "x -ore- y", "(ore) and #tag", "arena,arena", "ärena Ärena"]
-    terms = ["hexfall", "ore", "pro-arena", "arena", "dusk borne", "#tag", "-ore-", "ärena", "--"]
+             None, "", "x -ore- y", "(ore) and #tag", "arena,arena", "ärena Ärena", "a -- b", "a--b", "say c++ \\e :)"]
+    terms = ["hexfall", "ore", "pro-arena", "arena", "dusk borne", "#tag", "-ore-", "ärena", "--", "c++", "\\e", ":)", "[x"]
     df = spark.createDataFrame(list(enumerate(texts)), "post_id long, text string")
-    term_df = spark.createDataFrame([(t,) for t in terms], "term string")
-    joined = {r["post_id"]: r["matched"] for r in track_keywords_join(df, term_df).collect()}
-    literal = {r["post_id"]: r["matched"] for r in track_keywords(df, terms).collect()}
-    assert joined == literal
+    expected = {i: found for i, t in enumerate(texts) if (found := whole_terms(t, terms))}
+    for given in (terms, spark.createDataFrame([(t,) for t in terms], "term string")):
+        assert {r["post_id"]: r["matched"] for r in track_keywords(df, given).collect()} == expected
+    assert track_keywords(df, []).count() == 0
 
 
-def test_term_join_on_real_posts(spark):
-    from chatterlens.operators.posts import track_keywords_join
+def test_terms_and_needles_on_posts_equal_brute_force(spark):
     from chatterlens.plans import common as C
-    from chatterlens.sources.lexicon import term_table
-    from chatterlens.sources.tables import read_table
     from tests.conftest import sf_dir
 
     base = sf_dir("sf0.01")
-    posts = C.posts(spark, base).select("post_id", "text")
-    terms = C.terms(spark, base)
-    joined = {r["post_id"]: r["matched"] for r in track_keywords_join(posts, term_table(read_table(spark, base, "track_terms"))).collect()}
-    literal = {r["post_id"]: r["matched"] for r in track_keywords(posts, terms).collect()}
-    assert joined == literal
+    posts = C.posts(spark, base).select("post_id", "text").cache()
+    texts = {r["post_id"]: r["text"] for r in posts.collect()}
+    terms = [r["term"] for r in C.terms(spark, base).collect()]
+    found = {r["post_id"]: r["matched"] for r in track_keywords(posts, C.terms(spark, base)).collect()}
+    assert found == {i: m for i, t in texts.items() if (m := whole_terms(t, terms))}
+    needles = [*terms, "a", "Ab", "ไทย", ""]
+    found = {r["post_id"]: r["matched"] for r in filter_contains(posts, needles).collect()}
+    lowered = sorted({n.lower() for n in needles if n})
+    assert found == {i: m for i, t in texts.items() if (m := [n for n in lowered if n in (t or "").lower()])}
+    posts.unpersist()
 
 
 def test_ranking_per_boundary_equals_ranking_every_window(spark):
@@ -192,19 +200,3 @@ def test_ranking_per_boundary_equals_ranking_every_window(spark):
     fast = sorted(spark_rows(sliding_top_k(hashtag_occurrences(posts), "tag", 10), cols), key=repr)
     every = sorted(spark_rows(trending_hashtags(hashtag_counts(posts), 10), cols), key=repr)
     assert fast == every
-
-
-def test_substring_join_equals_literal_needles(spark):
-    from chatterlens.operators.posts import filter_contains_join
-    from chatterlens.plans import common as C
-    from chatterlens.sources.tables import read_table
-    from tests.conftest import sf_dir
-
-    base = sf_dir("sf0.01")
-    posts = C.posts(spark, base).select("post_id", "text")
-    terms = read_table(spark, base, "track_terms")
-    needles = [r["term"] for r in terms.collect()] + ["a", "ab", "ไทย", ""]
-    table = spark.createDataFrame([(n,) for n in needles], "needle string")
-    joined = {r["post_id"]: r["matched"] for r in filter_contains_join(posts, table).collect()}
-    literal = {r["post_id"]: r["matched"] for r in filter_contains(posts, needles).collect()}
-    assert joined == literal

@@ -209,10 +209,8 @@ def test_archive_and_export_are_idempotent_per_batch(spark, scratch_dir, base):
 
     from chatterlens.operators.sentiment import sentiment_records
 
-    records = sentiment_records(stream, C.terms(spark, base), C.lexicon(spark, base))
-    export = K.export_documents(docs)
     for _ in range(2):
-        _run(J.run_stream(records, export, os.path.join(scratch_dir, "c2"), NOW))
+        _run(J.sentiment_export_stream(stream, C.terms(spark, base), C.lexicon(spark, base), docs, os.path.join(scratch_dir, "c2"), trigger=NOW))
     written = spark.read.json(docs)
     assert written.count() == written.select("_id").distinct().count()
     assert written.count() == sentiment_records(C.posts(spark, base), C.terms(spark, base), C.lexicon(spark, base)).count()

@@ -1,11 +1,13 @@
 """Edge cases of tokens, word-list scores, sentences, labels, lengths and digests."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from chatterlens.functions import sentiment as S
 from chatterlens.functions.text import code_points, letter_words, score_digest, utf16_units
-from chatterlens.operators.sentiment import lexicon_sentiment, lexicon_sentiment_join, rollup_sentiment, sentence_table
+from chatterlens.operators.sentiment import lexicon_sentiment, rollup_sentiment, sentence_table
 from chatterlens.sources.lexicon import load_lexicon
 
 # A small test lexicon; "like" is both positive and a stop word.
@@ -47,8 +49,7 @@ def test_word_list_score(spark, lexicon, text, score):
     df = spark.createDataFrame([(1, text)], "post_id long, text string")
     rows = lexicon_sentiment(df, lexicon).collect()
     assert (rows[0]["score"] if rows else None) == score
-    joined = lexicon_sentiment_join(df, lexicon).collect()[0]["score"]
-    assert joined == (score or 0)
+    assert lexicon_sentiment(df, lexicon, drop_neutral=False).collect()[0]["score"] == (score or 0)
 
 
 def test_letter_words_drop_not_trim(spark):
@@ -98,17 +99,22 @@ def test_sentence_classes_clamp_and_positions(spark, lexicon):
     assert [(r["pos"], r["length"], r["cls"]) for r in rows] == [(0, 16, 4), (1, 15, 0), (2, 3, 2)]
 
 
-def test_sentence_join_path_equals_embedded_sets(spark):
+def test_sentence_classes_equal_brute_force(spark):
+    from chatterlens.functions.sentiment import split_sentences
     from chatterlens.operators.sentiment import with_sentences
     from chatterlens.plans import common as C
+    from chatterlens.sources.lexicon import scoring_words
     from tests.conftest import sf_dir
 
     base = sf_dir("sf0.001")
-    posts = C.posts(spark, base).select("post_id", F.coalesce("text", F.lit("")).alias("text"))
     lexicon = C.lexicon(spark, base)
-    embedded = {r["post_id"]: r["sentences"] for r in with_sentences(posts, lexicon).collect()}
-    joined = {r["post_id"]: r["sentences"] for r in with_sentences(posts, lexicon, limit=0).collect()}
-    assert embedded == joined
+    polarity = {r["word"]: r["polarity"] for r in scoring_words(lexicon).collect()}
+    posts = C.posts(spark, base).select("post_id", "text", split_sentences("text").alias("pieces"))
+    rows = with_sentences(posts, lexicon).collect()
+    assert rows
+    for r in rows:
+        scores = [sum(polarity.get(w, 0) for w in re.findall("[a-z]+", s.lower())) for s in r["pieces"]]
+        assert [tuple(s) for s in r["sentences"]] == [(s, len(s), min(4, max(0, 2 + n))) for s, n in zip(r["pieces"], scores)]
 
 
 def test_row_level_text_operators(spark, lexicon):
@@ -140,11 +146,13 @@ def test_zero_can_count_as_very_negative(spark):
     assert got == ["VERY_NEGATIVE", "NOT_UNDERSTOOD", "VERY_NEGATIVE"]
 
 
-def test_row_level_operators_join_beyond_the_literal_limit(spark, lexicon):
+def test_word_arrays_keep_order_and_repeats(spark, lexicon):
     from chatterlens.operators.text import remove_stop_words, tokenize, word_polarity
 
-    df = spark.createDataFrame([(1, "the GOOD good bad like x"), (2, "the and"), (3, "hate")], "post_id long, text string")
-    small = word_polarity(remove_stop_words(tokenize(df), lexicon), lexicon)
-    large = word_polarity(remove_stop_words(tokenize(df), lexicon, limit=0), lexicon, limit=0)
-    rows = lambda d: sorted((r["post_id"], r["words"], r["polarities"]) for r in d.collect())
-    assert rows(small) == rows(large) == [(1, ["good", "good", "bad", "x"], [1, 1, -1, 0]), (3, ["hate"], [-1])]
+    df = spark.createDataFrame([(1, "the GOOD good bad like x"), (2, "the and"), (3, "hate"), (4, "hate"), (5, None)], "post_id long, text string")
+    rows = lambda d: sorted((r["post_id"], r["words"], r["polarities"]) for r in d.collect())
+    hate = (["hate"], [-1])
+    assert rows(word_polarity(remove_stop_words(tokenize(df), lexicon), lexicon)) == [
+        (1, ["good", "good", "bad", "x"], [1, 1, -1, 0]), (3, *hate), (4, *hate)]
+    every = rows(word_polarity(remove_stop_words(tokenize(df), lexicon, drop_empty=False), lexicon))
+    assert [r for r in every if r[0] in (2, 5)] == [(2, [], []), (5, [], [])]
