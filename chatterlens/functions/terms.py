@@ -9,13 +9,18 @@ from chatterlens.functions.text import as_text
 
 # A letter or decimal digit in any script; a whole term has none right before or after it.
 WORD_CHAR = r"[\p{L}\p{Nd}]"
-# A whole run of letters and digits, or any other single character.
-TOKEN = r"[\p{L}\p{Nd}]+|[^\p{L}\p{Nd}]"
+# A whole run of letters and digits, or any other single character but a space (terms are trimmed).
+TOKEN = r"[\p{L}\p{Nd}]+|[^\p{L}\p{Nd} ]"
 
 
 def text_tokens(text: Column | str) -> Column:
-    """Distinct runs of letters and digits, and distinct other characters, of the lower-cased text."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(as_text(text)), F.lit(TOKEN), 0))
+    """Runs of letters and digits, and other characters, of the lower-cased text."""
+    return F.regexp_extract_all(F.lower(as_text(text)), F.lit(TOKEN), 0)
+
+
+def text_pieces(text: Column | str, length: int) -> Column:
+    """The next ``length`` characters from every place of the lower-cased text, fewer at its end."""
+    return F.regexp_extract_all(F.lower(as_text(text)), F.lit(f"(?s)(?=(.{{1,{length}}}))"), 1)
 
 
 def term_anchor(term: Column | str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatterlens.functions.terms import term_anchor, text_tokens, whole_term_pattern
+from chatterlens.functions.terms import term_anchor, text_pieces, text_tokens, whole_term_pattern
 from chatterlens.functions.text import as_text, code_points, hashtag_pieces, hashtag_string, utf16_units
 
 # Retweet-bait phrases that make a post spam (checked on the lower-cased text).
@@ -33,7 +33,8 @@ def _listed(posts: DataFrame, values: DataFrame | list[str], name: str) -> DataF
 
 
 def term_hits(posts: DataFrame, terms: DataFrame | list[str], text: str = "text") -> DataFrame:
-    """Each post once per term that it mentions as a whole term in any case (column ``_hit``).
+    """Each post with every term that it mentions as a whole term in any case (column ``_hit``),
+    at least once each.
 
     Terms (lower-cased, trimmed, distinct) are indexed by one token each. A post's tokens look
     that index up in a plain join, and only the terms found there are compared with the text.
@@ -62,19 +63,18 @@ def track_keywords(posts: DataFrame, terms: DataFrame | list[str], text: str = "
 
 
 def needle_hits(posts: DataFrame, needles: DataFrame | list[str], text: str = "text", gram: int = 3) -> DataFrame:
-    """Each post once per place where its lower-cased text may hold a needle that it does hold
-    (column ``_hit``). Needles are lower-cased; empty ones are in no text.
+    """Each post with every lower-cased needle that its lower-cased text contains (column
+    ``_hit``), at least once each. Empty needles are in no text.
 
-    Needles are indexed by their first ``gram`` characters, shorter ones whole, and every
-    place of a text looks up its pieces of 1 to ``gram`` characters.
+    Needles are indexed by their first ``gram`` characters, shorter ones whole. The pieces
+    of up to that length at every place of a text look the index up.
     """
     index = _listed(posts, needles, "_hit").select(F.lower("_hit").alias("_hit")).where("_hit <> ''").distinct()
     index = index.withColumn("_piece", F.substring("_hit", 1, gram))
-    lowered = F.lower(text)
-    places = posts.where(F.length(text) > 0).select("*", F.explode(F.sequence(F.lit(1), F.length(lowered))).alias("_at"))
-    pieces = F.array(*[F.substring(lowered, F.col("_at"), F.lit(n)) for n in range(1, gram + 1)])
+    pieces = F.array(*[F.substring("_ahead", 1, n) for n in range(1, gram + 1)])
+    places = posts.select("*", F.explode(text_pieces(text, gram)).alias("_ahead"))
     found = places.select("*", F.explode(pieces).alias("_piece")).join(index, "_piece")
-    return found.where(F.substring(lowered, F.col("_at"), F.length("_hit")) == F.col("_hit")).drop("_at", "_piece")
+    return found.where(F.contains(F.lower(text), F.col("_hit"))).drop("_ahead", "_piece")
 
 
 def filter_contains(posts: DataFrame, needles: DataFrame | list[str], text: str = "text", key: str = "post_id") -> DataFrame:
