@@ -19,17 +19,23 @@ from chatterlens.operators.ranking import top_k_per_group
 
 GAP_SECONDS = 30 * 60
 
+# A session begun before the given requests, as one cell that precedes all of theirs.
+CARRIED = ("ip string, cell bigint, n bigint, first_ts timestamp, last_ts timestamp, last_url string, "
+           "head array<struct<ts: timestamp, url: string>>")
+
 
 def _cell(ts: str, cell_s: int):
     return F.floor(F.unix_micros(F.col(ts)) / (cell_s * 1_000_000)).cast("long")
 
 
-def session_cells(requests: DataFrame, gap_s: int = GAP_SECONDS, max_urls: int = 10, cell_s: int | None = None) -> DataFrame:
+def session_cells(requests: DataFrame, gap_s: int = GAP_SECONDS, max_urls: int = 10, cell_s: int | None = None,
+                  carried: DataFrame | None = None) -> DataFrame:
     """Cells of ``(ip, ts, url)`` requests with their session assignment.
 
     Columns: ``ip, cell, n, first_ts, last_ts, head`` (the cell's first ``max_urls``
     ``(ts, url)`` in order), ``last_url``, ``session`` (1, 2... per ip), ``offset``
-    (requests of the session before this cell) and ``session_start``.
+    (requests of the session before this cell) and ``session_start``. ``carried`` adds what
+    :func:`carry_sessions` kept of earlier requests.
     """
     cell_s = cell_s or gap_s
     if cell_s > gap_s:
@@ -46,6 +52,8 @@ def session_cells(requests: DataFrame, gap_s: int = GAP_SECONDS, max_urls: int =
         .agg(F.array_sort(F.collect_list(F.struct("ts", "url"))).alias("head"))
     )
     cells = stats.join(heads, ["ip", "cell"])
+    if carried is not None:
+        cells = cells.unionByName(carried)
     along = Window.partitionBy("ip").orderBy("cell")
     gap_us = gap_s * 1_000_000
     prev_last = F.lag("last_ts").over(along)
@@ -65,39 +73,49 @@ def session_cells(requests: DataFrame, gap_s: int = GAP_SECONDS, max_urls: int =
     )
 
 
-def sessions_from_cells(cells: DataFrame, max_urls: int = 10) -> DataFrame:
-    """One row per ``(ip, session)``: first_seen, last_seen, session_length, clickstream
-    (urls of the first ``max_urls`` requests by ts then url), landing and exit pages.
+def _merge_cells(cells: DataFrame, max_urls: int) -> DataFrame:
+    """The cells of each ``(ip, session)`` merged into one.
 
     Only cells that start within the first ``max_urls`` requests contribute heads,
     so a long session never gathers more than ``max_urls`` cells' heads.
     """
+    heads = F.flatten(F.collect_list(F.when(F.col("offset") < max_urls, F.col("head"))))
     return cells.groupBy("ip", "session").agg(
-        F.min("first_ts").alias("first_seen"),
-        F.max("last_ts").alias("last_seen"),
-        F.sum("n").cast("long").alias("session_length"),
-        F.slice(
-            F.array_sort(F.flatten(F.collect_list(F.when(F.col("offset") < max_urls, F.col("head"))))), 1, max_urls
-        ).alias("_head"),
-        F.max_by("last_url", "cell").alias("exit_url"),
-    ).select(
-        "ip", "session", "first_seen", "last_seen", "session_length",
-        F.transform("_head", lambda x: x["url"]).alias("clickstream"),
-        F.col("_head")[0]["url"].alias("landing_url"),
-        "exit_url",
+        F.sum("n").cast("long").alias("n"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
+        F.max_by("last_url", "cell").alias("last_url"), F.slice(F.array_sort(heads), 1, max_urls).alias("head"),
+    )
+
+
+def sessions_from_cells(cells: DataFrame, max_urls: int = 10) -> DataFrame:
+    """One row per ``(ip, session)``: first_seen, last_seen, session_length, clickstream
+    (urls of the first ``max_urls`` requests by ts then url), landing and exit pages."""
+    return _merge_cells(cells, max_urls).select(
+        "ip", "session", F.col("first_ts").alias("first_seen"), F.col("last_ts").alias("last_seen"), F.col("n").alias("session_length"),
+        F.transform("head", lambda x: x["url"]).alias("clickstream"),
+        F.col("head")[0]["url"].alias("landing_url"),
+        F.col("last_url").alias("exit_url"),
     )
 
 
-def sessionize(requests: DataFrame, gap_s: int = GAP_SECONDS, max_urls: int = 10) -> DataFrame:
+def carry_sessions(requests: DataFrame, carried: DataFrame, until: int, gap_s: int = GAP_SECONDS, max_urls: int = 10) -> DataFrame:
+    """What later requests need to know of ``requests``, all older than ``until`` (epoch
+    microseconds), and of those already ``carried``: the session of each address that a request
+    at ``until`` may still join. That is one row of fixed size, however long the session."""
+    sessions = _merge_cells(session_cells(requests, gap_s, max_urls, carried=carried), max_urls)
+    still = sessions.where(F.unix_micros("last_ts") + gap_s * 1_000_000 >= until)
+    return still.select("ip", F.lit(-1).cast("long").alias("cell"), "n", "first_ts", "last_ts", "last_url", "head")
+
+
+def sessionize(requests: DataFrame, gap_s: int = GAP_SECONDS, max_urls: int = 10, carried: DataFrame | None = None) -> DataFrame:
     """Cut ``(ip, ts, url)`` requests into sessions separated by more than ``gap_s``
     idle seconds (a gap of exactly ``gap_s`` stays inside)."""
-    cells = session_cells(requests, gap_s, max_urls)
+    cells = session_cells(requests, gap_s, max_urls, carried=carried)
     return sessions_from_cells(cells, max_urls).select(
         "ip", "first_seen", "last_seen", "session_length", "clickstream"
     )
 
 
-def track_clickstreams(requests: DataFrame, gap_s: int = GAP_SECONDS, max_urls: int = 10) -> DataFrame:
+def track_clickstreams(requests: DataFrame, gap_s: int = GAP_SECONDS, max_urls: int = 10, carried: DataFrame | None = None) -> DataFrame:
     """Session state after every request: ``request_count`` so far in its session and
     the urls of the session's first ``min(request_count, max_urls)`` requests.
 
@@ -105,7 +123,7 @@ def track_clickstreams(requests: DataFrame, gap_s: int = GAP_SECONDS, max_urls:
     come from per-second cells: the requests of the session before the cell plus
     the rank inside the cell, so no task ever sorts a whole address.
     """
-    cells = session_cells(requests, gap_s, max_urls, cell_s=1)
+    cells = session_cells(requests, gap_s, max_urls, cell_s=1, carried=carried)
     # the session's first pages, gathered over its cells by a window on the cell table
     # (same partitioning as the offsets, so no extra shuffle or join)
     whole = Window.partitionBy("ip", "session")
@@ -141,7 +159,8 @@ def page_transitions(requests: DataFrame, gap_s: int = GAP_SECONDS) -> DataFrame
     return within.unionByName(across).groupBy("from_url", "to_url").agg(F.count(F.lit(1)).alias("count"))
 
 
-def session_snapshot(requests: DataFrame, as_of=None, gap_s: int = GAP_SECONDS, max_urls: int = 10) -> DataFrame:
+def session_snapshot(requests: DataFrame, as_of=None, gap_s: int = GAP_SECONDS, max_urls: int = 10,
+                     carried: DataFrame | None = None) -> DataFrame:
     """Live sessions at ``as_of`` (default: the latest request time): per ip its last
     session over requests up to ``as_of``, kept when idle for at most ``gap_s``."""
     if as_of is None:
@@ -149,7 +168,7 @@ def session_snapshot(requests: DataFrame, as_of=None, gap_s: int = GAP_SECONDS,
     if as_of is None:
         return sessionize(requests.limit(0), gap_s, max_urls)
     upto = requests.where(F.col("ts") <= F.lit(as_of))
-    sessions = sessionize(upto, gap_s, max_urls)
+    sessions = sessionize(upto, gap_s, max_urls, carried)
     latest = sessions.groupBy("ip").agg(
         F.max_by(F.struct("first_seen", "last_seen", "session_length", "clickstream"), "first_seen").alias("s")
     ).select("ip", "s.*")

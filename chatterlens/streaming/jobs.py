@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from chatterlens.functions.text import hashtag_pieces
 from chatterlens.operators import online as O
 from chatterlens.operators.posts import as_json_lines, author_records, filter_language
-from chatterlens.operators.sessions import GAP_SECONDS, session_snapshot, sessionize, track_clickstreams
+from chatterlens.operators.sessions import CARRIED, GAP_SECONDS, carry_sessions, session_snapshot, sessionize, track_clickstreams
 from chatterlens.operators.trends import running_means, second_lengths, trending_hashtags
 from chatterlens.operators.weblogs import access_log_table, page_requests, status_counts
 from chatterlens.schemas import ACCESS_LINES
@@ -212,39 +212,38 @@ REQUESTS = "source_file string, byte_offset bigint, ip string, ts timestamp, url
 SECOND = 1_000_000
 
 
-def _open_requests(requests: DataFrame, until: int, gap_s: int) -> DataFrame:
-    """Requests of the sessions that a request at ``until`` (epoch microseconds) or later may still join."""
-    still = sessionize(requests, gap_s, 1).where(F.unix_micros("last_seen") + gap_s * SECOND >= until)
-    return requests.join(still.groupBy("ip").agg(F.min("first_seen").alias("_from")), "ip").where("ts >= _from").drop("_from")
-
-
-def _session_stream(lines: DataFrame, checkpoint: str, gap_s: int, delay_s: int, trigger: dict | None, use) -> StreamingQuery:
-    """Run ``use(requests, since, until, batch_id)`` on the requests of all open sessions.
+def _session_stream(lines: DataFrame, checkpoint: str, gap_s: int, max_urls: int, delay_s: int, trigger: dict | None, use) -> StreamingQuery:
+    """Run ``use(requests, carried, since, until, batch_id)`` on the latest requests.
 
     Requests up to ``until``, which trails the latest request by ``delay_s``, are complete:
     lines can come in any order within that delay, and older ones are dropped. ``since`` is
-    the batch before's ``until``; both are epoch microseconds. Requests of open sessions are
-    held in a table below the checkpoint and cut into sessions by the same operators as a
-    full table, which spread a busy address over many tasks.
+    the batch before's ``until``; both are epoch microseconds. Only requests from ``since`` on
+    are held, in a table below the checkpoint. Of older ones an open session is left as one
+    row in ``carried``, so a session that never ends doesn't make the state grow.
     """
     requests = page_requests(access_log_table(lines, keep=("source_file", "byte_offset"))).select(
         "source_file", "byte_offset", "ip", "ts", "url")
-    held, clock = HeldRows(f"{checkpoint}/held/requests"), HeldRows(f"{checkpoint}/held/clock")
+    held, clock, sessions = (HeldRows(f"{checkpoint}/held/{name}") for name in ("requests", "clock", "sessions"))
+    time = F.unix_micros("ts")
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         row = clock.before(spark, batch_id, "until bigint").first()
         since = row["until"] if row else None
+        carried = sessions.before(spark, batch_id, CARRIED)
+        before = held.before(spark, batch_id, REQUESTS)
+        batch = before.unionByName(batch)
         if since is not None:
-            older = _open_requests(held.before(spark, batch_id, REQUESTS), since, gap_s)
-            batch = older.unionByName(batch.where(F.unix_micros("ts") >= since))
+            carried = carry_sessions(before.where(time < since), carried, since, gap_s, max_urls)
+            batch = batch.where(time >= since)
+        carried = sessions.keep(carried, batch_id)
         rows = held.keep(batch.dropDuplicates(["source_file", "byte_offset"]), batch_id)
-        newest = rows.agg(F.max(F.unix_micros("ts"))).first()[0]
+        newest = rows.agg(F.max(time)).first()[0]
         ends = [x for x in (since, None if newest is None else newest - delay_s * SECOND) if x is not None]
         until = max(ends, default=None)
         clock.keep(spark.createDataFrame([(until,)], "until bigint"), batch_id)
         if until is not None:
-            use(rows, since, until, batch_id)
+            use(rows, carried, since, until, batch_id)
 
     return run_stream(requests, step, checkpoint, trigger)
 
@@ -256,22 +255,22 @@ def clickstream_state_stream(lines: DataFrame, checkpoint: str, sink, gap_s: int
     A request is given out when the latest one is ``delay_s`` newer, so that lines which
     come late by up to that time still count in their place.
     """
-    def use(requests: DataFrame, since: int | None, until: int, batch_id: int) -> None:
+    def use(requests: DataFrame, carried: DataFrame, since: int | None, until: int, batch_id: int) -> None:
         time = F.unix_micros("ts")
-        states = track_clickstreams(requests, gap_s, max_urls).where(time < until)
+        states = track_clickstreams(requests, gap_s, max_urls, carried).where(time < until)
         sink(states if since is None else states.where(time >= since), batch_id)
 
-    return _session_stream(lines, checkpoint, gap_s, delay_s, trigger, use)
+    return _session_stream(lines, checkpoint, gap_s, max_urls, delay_s, trigger, use)
 
 
 def closed_sessions_stream(lines: DataFrame, checkpoint: str, sink, gap_s: int = GAP_SECONDS, max_urls: int = 10,
                            delay_s: int = 3 * 3600, trigger: dict | None = None) -> StreamingQuery:
     """Sessions, given to ``sink(rows, batch_id)`` once no request can join them any more:
     ``gap_s`` idle seconds have passed and lines late by ``delay_s`` have been waited for."""
-    def use(requests: DataFrame, since: int | None, until: int, batch_id: int) -> None:
-        sink(sessionize(requests, gap_s, max_urls).where(F.unix_micros("last_seen") + gap_s * SECOND < until), batch_id)
+    def use(requests: DataFrame, carried: DataFrame, since: int | None, until: int, batch_id: int) -> None:
+        sink(sessionize(requests, gap_s, max_urls, carried).where(F.unix_micros("last_seen") + gap_s * SECOND < until), batch_id)
 
-    return _session_stream(lines, checkpoint, gap_s, delay_s, trigger, use)
+    return _session_stream(lines, checkpoint, gap_s, max_urls, delay_s, trigger, use)
 
 
 def session_snapshot_stream(lines: DataFrame, checkpoint: str, snapshot_dir: str, view: str = "live_sessions",
@@ -285,16 +284,16 @@ def session_snapshot_stream(lines: DataFrame, checkpoint: str, snapshot_dir: str
     are added to ``results``. A session is live if idle for at most ``gap_s`` at the time of
     the latest request.
     """
-    def use(requests: DataFrame, since: int | None, until: int, batch_id: int) -> None:
+    def use(requests: DataFrame, carried: DataFrame, since: int | None, until: int, batch_id: int) -> None:
         spark, version = requests.sparkSession, f"{snapshot_dir}/version={batch_id}"
-        session_snapshot(requests, None, gap_s, max_urls).write.mode("overwrite").parquet(version)
+        session_snapshot(requests, None, gap_s, max_urls, carried).write.mode("overwrite").parquet(version)
         spark.read.parquet(version).createOrReplaceGlobalTempView(view)
         if sql:
             out = spark.sql(sql.format(view=f"global_temp.{view}"))
             if results is not None:
                 results.append(out.collect())
 
-    return _session_stream(lines, checkpoint, gap_s, delay_s, trigger, use)
+    return _session_stream(lines, checkpoint, gap_s, max_urls, delay_s, trigger, use)
 
 
 def _latest_version(spark: SparkSession, folder: str, before: int) -> DataFrame | None:

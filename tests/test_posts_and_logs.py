@@ -200,3 +200,22 @@ def test_ranking_per_boundary_equals_ranking_every_window(spark):
     fast = sorted(spark_rows(sliding_top_k(hashtag_occurrences(posts), "tag", 10), cols), key=repr)
     every = sorted(spark_rows(trending_hashtags(hashtag_counts(posts), 10), cols), key=repr)
     assert fast == every
+
+
+def test_endless_sessions_are_carried_as_one_row(spark):
+    from chatterlens.operators.sessions import CARRIED, carry_sessions
+
+    # made-up visitors: one never pauses, one comes back after an hour, one left early
+    seen = [("crawler", 20 * i) for i in range(1500)] + [("guest", 60 * i) for i in (1, 2, 300, 301, 420)] + [("gone", 5)]
+    rows = [(ip, T0 + dt.timedelta(seconds=s), f"/{ip}/{s % 7}", "f", n) for n, (ip, s) in enumerate(seen)]
+    requests = spark.createDataFrame(rows, "ip string, ts timestamp, url string, source_file string, byte_offset bigint")
+    start = requests.agg(F.min(F.unix_micros("ts"))).first()[0]
+    time, carried, since = F.unix_micros("ts"), spark.createDataFrame([], CARRIED), start
+    for until in (start + h * 3600 * 1_000_000 for h in (1, 3, 5)):
+        carried = carry_sessions(requests.where((time >= since) & (time < until)), carried, until)
+        since = until
+    assert sorted((r["ip"], r["n"]) for r in carried.collect()) == [("crawler", 900)]
+    later = requests.where(time >= since)
+    key = lambda df: sorted(map(str, df.collect()))
+    assert key(sessionize(later, carried=carried)) == key(sessionize(requests).where(F.unix_micros("last_seen") >= since))
+    assert key(track_clickstreams(later, carried=carried)) == key(track_clickstreams(requests).where(time >= since))
