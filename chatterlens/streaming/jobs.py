@@ -78,7 +78,9 @@ def sentiment_export_stream(posts: DataFrame, terms: DataFrame | list[str], lexi
 
 def index_stream(records: DataFrame, kind: str, index: str, checkpoint: str, name: str, trigger: dict | None = None) -> StreamingQuery:
     """Deliver a stream of records (with ``post_id``) to a document index. ``name`` tells this
-    stream's batches from those of others and stays the same over restarts."""
+    stream's batches from those of others and stays the same over restarts. Records must come
+    row by row, as author records do; sentiment records are made per micro-batch, see
+    :func:`sentiment_export_stream`."""
     records.sparkSession.dataSource.register(DocumentIndex)
     return run_stream(as_documents(records, kind), "documents", checkpoint, trigger, path=index, stream=name)
 
