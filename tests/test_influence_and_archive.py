@@ -12,6 +12,7 @@ from chatterlens.operators.influence import link_influence, mention_links
 from chatterlens.plans import common as C
 from chatterlens.plans import reports, trends
 from chatterlens.sources.committed import CommittedTable
+from chatterlens.streaming.sinks import read_batch_archive, write_batch_archive
 from tests.conftest import sf_dir
 
 
@@ -68,7 +69,6 @@ def test_archive_is_compacted_run_by_run(spark, scratch_dir):
     base, archive, table = sf_dir("sf0.001"), f"{scratch_dir}/archive", f"{scratch_dir}/table"
     posts = trends.archive_post_batches(spark, base, archive)
     half = posts.where("post_id % 2 = 0")
-    from chatterlens.streaming.sinks import write_batch_archive
     write_batch_archive(half, f"{scratch_dir}/half")
     assert trends.compact_archive(spark, f"{scratch_dir}/half", table).count() == half.count()
     columns = ["batch_start", "post_id", "created_at", "text"]
@@ -79,6 +79,29 @@ def test_archive_is_compacted_run_by_run(spark, scratch_dir):
     assert compact.select("post_id").distinct().count() == compact.count()
 
 
+def test_archive_of_many_seconds_on_a_disk_and_elsewhere(spark, scratch_dir):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.archives.link./t", f"file://{scratch_dir}")
+    text = F.when(F.col("id") % 7 > 0, F.concat(F.lit('"a"\n\u00e9 '), F.col("id")))  # made-up posts, two a second
+    posts = spark.range(600).select(
+        F.timestamp_seconds(1715000000 + F.floor(F.col("id") / 2)).alias("batch_start"), F.col("id").alias("post_id"),
+        F.timestamp_micros(1715000000000001 + F.col("id")).alias("created_at"), text.alias("text"))
+    for number, archive in enumerate([f"{scratch_dir}/disk", "viewfs://archives/t/elsewhere"]):
+        write_batch_archive(posts, archive)
+        written = read_batch_archive(spark, archive)
+        assert written.count() == 600 and posts.exceptAll(written).isEmpty()
+        assert written.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+        files = [f for _, _, names in os.walk(f"{scratch_dir}/{['disk', 'elsewhere'][number]}/") for f in names]
+        # Hadoop's checksum files cost two processes each
+        assert number or len(files) == 300 and not any(f.startswith(".") for f in files)
+        write_batch_archive(posts.where("post_id in (0, 2)"), archive)  # a replay replaces its seconds only
+        assert read_batch_archive(spark, archive).count() == 598
+    write_batch_archive(posts, f"{scratch_dir}/lines", fmt="text")
+    assert sorted(r[0] for r in spark.read.text(f"{scratch_dir}/lines").select("value").collect()) == sorted(
+        (r.text or "").replace("\n", " ") for r in posts.collect())
+    write_batch_archive(posts.limit(0), f"{scratch_dir}/none")
+    assert read_batch_archive(spark, f"{scratch_dir}/none").isEmpty()
+
+
 def test_a_failed_run_leaves_the_table_as_it_was(spark, scratch_dir):
     table = CommittedTable(spark, f"{scratch_dir}/t", "id bigint, day string")
     assert table.read().count() == 0
