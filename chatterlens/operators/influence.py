@@ -29,9 +29,12 @@ def link_influence(links: DataFrame, damping: float = 0.85, tolerance: float = 1
     unit per account plus what it receives when everyone passes its units on. This is
     repeated, and written every ``steps`` times so that a lost executor costs little, until
     no account's units change by more than ``tolerance`` of themselves between two writes.
+
+    All joins are merge joins: accounts small enough to broadcast would otherwise pass through the
+    driver in every repetition.
     """
     spark, path = links.sparkSession, scratch_path(links.sparkSession, "influence")
-    out = links.groupBy("source").agg(F.sum("weight").alias("_out"))
+    out = links.groupBy("source").agg(F.sum("weight").alias("_out")).hint("merge")
     links.join(out, "source").select("source", "target", "weight", (damping * F.col("weight") / F.col("_out")).alias("share")).write.parquet(f"{path}/links")
     links = spark.read.schema("source string, target string, weight bigint, share double").parquet(f"{path}/links")
     before = spark.createDataFrame([], "handle string, received double")
@@ -39,18 +42,18 @@ def link_influence(links: DataFrame, damping: float = 0.85, tolerance: float = 1
         received = before
         for _ in range(steps):
             units = 1 + F.coalesce("received", F.lit(0.0))
-            received = links.join(received, F.col("source") == F.col("handle"), "left").groupBy(F.col("target").alias("handle")).agg(
+            received = links.join(received.hint("merge"), F.col("source") == F.col("handle"), "left").groupBy(F.col("target").alias("handle")).agg(
                 F.sum(F.col("share") * units).alias("received"))
         known = before.select("handle", F.col("received").alias("_before"))
         change = (F.col("received") - F.coalesce("_before", F.lit(0.0))) / (1 + F.col("received"))
         seen = Observation()
-        received.join(known, "handle", "left").observe(seen, F.max(change).alias("change")).drop("_before").write.parquet(f"{path}/{number}")
+        received.join(known.hint("merge"), "handle", "left").observe(seen, F.max(change).alias("change")).drop("_before").write.parquet(f"{path}/{number}")
         before = spark.read.schema("handle string, received double").parquet(f"{path}/{number}")
         if (seen.get["change"] or 0.0) <= tolerance:
             break
     accounts = links.select(F.col("source").alias("handle")).unionByName(links.select(F.col("target").alias("handle"))).distinct()
-    units = accounts.join(before, "handle", "left").select("handle", (1 + F.coalesce("received", F.lit(0.0))).alias("units"))
+    units = accounts.join(before.hint("merge"), "handle", "left").select("handle", (1 + F.coalesce("received", F.lit(0.0))).alias("units"))
     whole = units.agg(F.sum("units")).first()[0] or 1.0
     mentions = links.groupBy(F.col("target").alias("handle")).agg(F.sum("weight").alias("mentions"))
-    return units.join(mentions, "handle", "left").select(
+    return units.join(mentions.hint("merge"), "handle", "left").select(
         "handle", (F.col("units") / whole).alias("influence"), F.coalesce("mentions", F.lit(0)).alias("mentions"))

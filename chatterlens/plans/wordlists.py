@@ -55,7 +55,7 @@ def track_term_suggestions(spark: SparkSession, base: str, k: int = 50) -> DataF
     return ranked.select("topic", F.col("rank").cast("int").alias("rank"), "word", "topic_posts", "other_posts", "score")
 
 
-_WORDS_SQL = r"unnest(list_distinct(regexp_extract_all(lower({text}), '[\p{{L}}\p{{M}}\p{{Nd}}]+')))"
+_TEXT_WORDS = r"unnest(list_distinct(regexp_extract_all(lower({text}), '[\p{{L}}\p{{M}}\p{{Nd}}]+')))"
 _CELL_SQL = "CASE WHEN {n} > 0 THEN {n} * ln({n} * n / (({row}) * ({column}))) ELSE 0 END"
 _SCORE_SQL = " + ".join(_CELL_SQL.format(n=n, row=row, column=column) for n, row, column in [
     ("a", "a + b", "a + c"), ("b", "a + b", "b + d"), ("c", "c + d", "a + c"), ("d", "c + d", "b + d")])
@@ -63,8 +63,8 @@ TRACK_TERM_SUGGESTIONS_SQL = f"""
 WITH p AS (SELECT post_id, text FROM ({DEDUP_POSTS_SQL}) JOIN ({SPAM_FLAGS_SQL}) f USING (post_id) WHERE NOT f.spam AND text IS NOT NULL),
 t AS (SELECT DISTINCT lower(trim(term, ' ')) AS term, topic FROM track_terms WHERE trim(term, ' ') <> '' AND topic IS NOT NULL),
 m AS (SELECT DISTINCT p.post_id, t.topic FROM p, t WHERE {TERM_MATCH_SQL}),
-known AS (SELECT word FROM ({LEXICON_SQL}) WHERE is_stop UNION SELECT {_WORDS_SQL.format(text="term")} FROM track_terms),
-w AS (SELECT * FROM (SELECT post_id, {_WORDS_SQL.format(text="text")} AS word FROM p)
+known AS (SELECT word FROM ({LEXICON_SQL}) WHERE is_stop UNION SELECT {_TEXT_WORDS.format(text="term")} FROM track_terms),
+w AS (SELECT * FROM (SELECT post_id, {_TEXT_WORDS.format(text="text")} AS word FROM p)
       WHERE length(word) > 1 AND word NOT IN (SELECT word FROM known WHERE word IS NOT NULL)),
 u AS (SELECT topic, word, count(*)::DOUBLE AS a FROM w JOIN m USING (post_id) GROUP BY ALL),
 x AS (SELECT topic, word, a, s.size - a AS b, e.uses - a AS c, every.n, every.n - s.size - c AS d

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from chatterlens.operators.influence import link_influence, mention_links
@@ -48,6 +49,19 @@ def test_influence_of_loops_hubs_and_dead_ends(spark):
     assert link_influence(df.limit(0)).count() == 0
 
 
+def test_influence_sends_no_table_through_the_driver(spark, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noted(writer, *args, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        return write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    found = link_influence(spark.createDataFrame([("a", "b", 1), ("b", "c", 2)], "source string, target string, weight bigint"))
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert len(plans) > 2 and all("SortMergeJoin" in p and "Broadcast" not in p for p in plans)
+
+
 def test_mention_influence_equals_plain_iteration(spark):
     base = sf_dir("sf0.001")
     links = Counter()
