top_page_transitions: deal out the requests once

Symptom: top_page_transitions wrote 154 MB and read 180 MB of shuffle data for 707,012 log lines, and parsed the log twice.
Evidence: Requests went out three times by address and second (cell totals, first pages, moves inside a cell), and the cells, nearly one per request, went out again by address.
Fix: One shuffle by address and five minutes now serves both the cells and the moves inside them. The first page of a cell comes from the same aggregate as the last one, without a ranking and a join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 680 -> 324 s, shuffle 1.63 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.17 GB, longest task 28 -> 14 s, peak JVM execution memory of a task 285 -> 170 MB; at 6 GB of input CPU 2594 -> 1211 s, shuffle 9.88 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 1.04 GB, longest task 71 -> 35 s, peak JVM execution memory of a task 470 -> 377 MB; with hot keys, at 1 GB of input CPU 680 -> 362 s, shuffle 1.63 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.17 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 285 -> 170 MB.

@@ -42,16 +42,21 @@ def session_cells(requests: DataFrame, gap_s: int = GAP_SECONDS, max_urls: int =
         raise ValueError("cells must not be wider than the idle gap")
     r = requests.select("ip", "ts", "url").withColumn("cell", _cell("ts", cell_s))
     # partial (map-side) aggregation per cell; the last page is the greatest (ts, url)
-    stats = r.groupBy("ip", "cell").agg(
+    stats = [
         F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
         F.max_by("url", F.struct("ts", "url")).alias("last_url"),
-    )
-    heads = (
-        top_k_per_group(r, ["ip", "cell"], [F.asc("ts"), F.asc("url")], max_urls, "_r")
-        .groupBy("ip", "cell")
-        .agg(F.array_sort(F.collect_list(F.struct("ts", "url"))).alias("head"))
-    )
-    cells = stats.join(heads, ["ip", "cell"])
+    ]
+    if max_urls == 1:
+        # the first page alone is the least (ts, url), so it needs no ranking and no join
+        known = r.where(F.col("ip").isNotNull() & F.col("ts").isNotNull())
+        cells = known.groupBy("ip", "cell").agg(*stats, F.array(F.min(F.struct("ts", "url"))).alias("head"))
+    else:
+        heads = (
+            top_k_per_group(r, ["ip", "cell"], [F.asc("ts"), F.asc("url")], max_urls, "_r")
+            .groupBy("ip", "cell")
+            .agg(F.array_sort(F.collect_list(F.struct("ts", "url"))).alias("head"))
+        )
+        cells = r.groupBy("ip", "cell").agg(*stats).join(heads, ["ip", "cell"])
     if carried is not None:
         cells = cells.unionByName(carried)
     along = Window.partitionBy("ip").orderBy("cell")
@@ -141,14 +146,16 @@ def track_clickstreams(requests: DataFrame, gap_s: int = GAP_SECONDS, max_urls:
 
 def page_transitions(requests: DataFrame, gap_s: int = GAP_SECONDS) -> DataFrame:
     """Counts of moves ``from_url -> to_url`` between consecutive requests of a session
-    (order ts then url): pairs inside each one-second cell plus, across cells, the
-    last page of a cell to the first page of the next cell of the same session."""
-    cells = session_cells(requests, gap_s, 1, cell_s=1)
-    r = requests.select("ip", "ts", "url").withColumn("cell", _cell("ts", 1))
+    (order ts then url): pairs inside each cell of at most five minutes plus, across cells,
+    the last page of a cell to the first page of the next cell of the same session."""
+    cell_s = min(gap_s, 300)
+    # dealt out by address and cell once, for the cells and for the pairs inside them
+    r = requests.select("ip", "ts", "url").repartition("ip", _cell("ts", cell_s))
+    cells = session_cells(r, gap_s, 1, cell_s)
     inside = Window.partitionBy("ip", "cell").orderBy("ts", "url")
-    within = r.select(F.col("url").alias("from_url"), F.lead("url").over(inside).alias("to_url")).where(
-        F.col("to_url").isNotNull()
-    )
+    within = r.withColumn("cell", _cell("ts", cell_s)).select(
+        F.col("url").alias("from_url"), F.lead("url").over(inside).alias("to_url")
+    ).where(F.col("to_url").isNotNull())
     along = Window.partitionBy("ip").orderBy("cell")
     across = cells.select(
         "session",

@@ -10,6 +10,7 @@ from chatterlens.operators.sentiment import lexicon_sentiment, sentiment_records
 from chatterlens.operators.weblogs import access_log_table
 from chatterlens.plans import common as C
 from chatterlens.plans import posts as P
+from chatterlens.plans import weblogs
 from chatterlens.sources.tables import read_table
 from tests.conftest import sf_dir
 
@@ -64,3 +65,18 @@ def test_log_grammar_runs_once_per_line(spark):
     entries = access_log_table(lines).where(F.col("ip").isNotNull() & F.col("ts").isNotNull()).select("ip", "ts")
     plan = _plan(entries)
     assert plan.count("regexp_replace(") == 1
+
+
+def _shuffles(df) -> list[str]:
+    """Keys of the shuffles that ran, without those whose output was used again."""
+    df.collect()
+    ran = _plan(df).split("== Initial Plan ==")[0]
+    return re.findall(r"\+- Exchange hashpartitioning\((.*?), \d+\), [A-Z_]+", re.sub(r"#\d+L?", "", ran))
+
+
+def test_page_moves_deal_out_the_requests_once(spark):
+    moves = weblogs.top_page_transitions(spark, sf_dir("sf0.001"))
+    keys = _shuffles(moves)
+    assert sorted(k.split(",")[0] for k in keys) == ["from_url", "ip", "ip", "ip"]
+    assert len([k for k in keys if "byte_offset" in k]) == len([k for k in keys if "FLOOR" in k]) == 1
+    assert _plan(moves).split("== Initial Plan ==")[0].count("FileScan") == 1

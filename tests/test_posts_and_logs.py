@@ -10,6 +10,7 @@ from chatterlens.operators.posts import filter_contains, flag_spam, track_keywor
 from chatterlens.operators.sessions import sessionize, track_clickstreams
 from chatterlens.operators.trends import capped_batches, running_length_stats, word_counts
 from chatterlens.operators.weblogs import access_log_rejects, access_log_table, page_requests
+from chatterlens.plans.weblogs import top_page_transitions
 from chatterlens.schemas import POSTS
 
 T0 = dt.datetime(2024, 5, 10, 12, 0, 0)
@@ -127,6 +128,20 @@ def test_busy_address_split_over_cells_matches_plain_order(spark):
     assert states[-1]["clickstream"] == [r[2] for r in ordered[:10]]
 
 
+def test_page_moves_of_odd_log_lines(spark, scratch_dir):
+    # made-up log lines: shipped twice, without address, time or page, and on the edges of cells and sessions
+    line = '{} - - [29/Nov/2015:{} +0000] "{}" 200 5 "-" "UA"'
+    lines = [line.format(*x) for x in [
+        ("10.0.0.1", "03:04:59", "GET /a HTTP/1.1"), ("10.0.0.1", "03:05:00", "GET /b HTTP/1.1"), ("10.0.0.1", "03:05:00", "GET /b HTTP/1.1"),
+        ("10.0.0.1", "03:35:00", "-"), ("10.0.0.1", "04:05:01", "GET /a HTTP/1.1"), ("10.0.0.1", "04:05:02", "GET /b HTTP/1.1"),
+        ("", "03:04:59", "GET /a HTTP/1.1"), ("", "03:04:59", "GET /b HTTP/1.1"),
+        ("10.0.0.2", "25:00:00", "GET /a HTTP/1.1"), ("10.0.0.2", "25:00:00", "GET /b HTTP/1.1"), ("10.0.0.2", "03:00:00", "GET /c HTTP/1.1")]]
+    rows = [("f", i, value) for i, value in enumerate([*lines, "", "no log line"])]
+    spark.createDataFrame(rows + rows[:4], "source_file string, byte_offset long, value string").write.parquet(f"{scratch_dir}/access_lines.parquet")
+    got = [tuple(r) for r in top_page_transitions(spark, scratch_dir).collect()]
+    assert got == [("/a", "/b", 2), ("/b", "/b", 1), ("/b", "[error]", 1)]
+
+
 def test_capped_batches_write_the_batch_that_passes_the_cap(spark):
     t = dt.datetime(2024, 5, 6)
     rows, pid = [], 0
