trending_hashtags: drop tags that cannot rank before sorting

Symptom: On 3 million posts trending_hashtags spilled 12,306 MB from memory (2,528 MB to disk), and its largest task held 1,418 MB.
Evidence: Every tag active at a change of any count was sorted to keep ten: 18.4 million rows for 300,000 posts, and more per change as posts get denser. The other spills were change points worked out twice and a sort before the windows are filled.
Fix: Within a fifth of a window's length, a tag is left out if ten others never fall below it there. Change points come from the remaining tags of that part alone, and rows are dealt out by value, which needs no sort.
Effect: at 1 GB of input CPU 729 -> 462 s, shuffle 1.18 -> 1.00 GB, spill 2.06 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 27 -> 12 s, peak JVM execution memory of a task 1045 -> 659 MB; at 6 GB of input CPU 1730 -> 878 s, shuffle 4.30 -> 4.11 GB, spill 4.30 -> 0.00 GB, read 1.35 -> 1.35 GB, longest task 60 -> 13 s, peak JVM execution memory of a task 1478 -> 740 MB; with hot keys, at 1 GB of input CPU 762 -> 449 s, shuffle 1.20 -> 1.00 GB, spill 2.06 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 30 -> 10 s, peak JVM execution memory of a task 1044 -> 659 MB.

@@ -79,13 +79,14 @@ def count_segments(events: DataFrame, key: str, time: str = "ts", size_s: int =
     )
 
 
-def _expand(df: DataFrame, start: str, end: str, slide_s: int, size_s: int) -> DataFrame:
+def _expand(df: DataFrame, key: str, start: str, end: str, slide_s: int, size_s: int) -> DataFrame:
     # The expansion multiplies rows by up to size/slide, so spread the (small) input
     # over a fixed number of tasks first; adaptive execution would otherwise merge
-    # it into very few partitions ahead of the blow-up.
+    # it into very few partitions ahead of the blow-up. Rows are dealt out by value, as
+    # dealing them out in turn makes Spark sort them before.
     spread = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     starts = F.explode(F.sequence(F.col(start), F.col(end) - slide_s, F.lit(slide_s).cast("long")))
-    out = df.repartition(spread).withColumn("_start", starts)
+    out = df.repartition(spread, start, key).withColumn("_start", starts)
     return out.withColumn("window_start", F.timestamp_seconds("_start")).withColumn(
         "window_end", F.timestamp_seconds(F.col("_start") + size_s)
     )
@@ -99,36 +100,46 @@ def sliding_counts(events: DataFrame, key: str, time: str = "ts", size_s: int =
     each event into size/slide windows and re-aggregating.
     """
     segments = count_segments(events, key, time, size_s, slide_s)
-    return _expand(segments, "point", "next", slide_s, size_s).select("window_start", "window_end", key, "count")
+    return _expand(segments, key, "point", "next", slide_s, size_s).select("window_start", "window_end", key, "count")
+
+
+def _contenders(spans: DataFrame, key: str, k: int, part_s: int) -> DataFrame:
+    """Those runs that can be among the ``k`` highest of some window in their part.
+
+    The lowest count of a key that is present in a whole part is one it never falls below
+    there. A run behind the ``k``-th best of these, in the order of the ranking, has ``k``
+    keys ahead of it in every window of the part.
+    """
+    lows = spans.groupBy("part", key).agg(F.min("count").alias("low"), F.sum(F.col("next") - F.col("point")).alias("covered"))
+    ranked = top_k_per_group(lows.where(F.col("covered") == part_s), ["part"], [F.desc("low"), F.asc(key)], k)
+    bars = ranked.where(F.col("rank") == k).select("part", F.struct(-F.col("low"), F.col(key)).alias("bar"))
+    ahead = F.col("bar").isNull() | (F.struct(-F.col("count"), F.col(key)) <= F.col("bar"))
+    return spans.join(bars, "part", "left").where(ahead).drop("bar")
 
 
 def sliding_top_k(events: DataFrame, key: str, k: int = 10, time: str = "ts", size_s: int = 300, slide_s: int = 1) -> DataFrame:
     """The ``k`` most frequent ``key`` values of every sliding window, ranked by count
     then key: ``window_start, window_end, <key>, count, rank``.
 
-    Counts only change at the run boundaries of :func:`count_segments`, so windows
-    between two consecutive boundaries of *any* key share one ranking. Runs are
-    matched to the boundaries inside them (an equi-join on a bucket of ``size_s``,
-    as no run is longer), ranked once per boundary, and only the top ``k`` rows are
-    expanded to their windows.
+    The runs of :func:`count_segments` are cut into parts of about a fifth of ``size_s``.
+    Windows of one part share most of their events, so their counts change little and most
+    keys drop out of a part as a whole (:func:`_contenders`). Counts of the others only
+    change at the ends of their runs, so windows between two of these share one ranking,
+    and only its top ``k`` rows are expanded to their windows.
     """
     segments = count_segments(events, key, time, size_s, slide_s)
-    points = segments.select(F.col("point").alias("p")).unionByName(segments.select(F.col("next").alias("p"))).distinct()
-    points = points.withColumn("bucket", F.floor(F.col("p") / size_s).cast("long"))
-    inside = Window.partitionBy("bucket").orderBy("p")
-    firsts = points.groupBy(F.col("bucket").alias("_b")).agg(F.min("p").alias("_next_bucket_first"))
-    bounds = (
-        points.withColumn("_lead", F.lead("p").over(inside))
-        .join(firsts, F.col("bucket") + 1 == F.col("_b"), "left")
-        .select("p", "bucket", F.coalesce("_lead", "_next_bucket_first").alias("p_next"))
-    )
-    spans = segments.withColumn(
-        "bucket",
-        F.explode(F.sequence(F.floor(F.col("point") / size_s).cast("long"), F.floor((F.col("next") - 1) / size_s).cast("long"))),
-    )
-    active = spans.join(bounds, "bucket").where((F.col("point") <= F.col("p")) & (F.col("p") < F.col("next")))
-    ranked = top_k_per_group(active.select(key, "count", "p", "p_next"), ["p"], [F.desc("count"), F.asc(key)], k)
-    return _expand(ranked, "p", "p_next", slide_s, size_s).select(
+    part_s = max(size_s // (5 * slide_s), 1) * slide_s
+    begin = F.col("part") * part_s
+    first, last = F.floor(F.col("point") / part_s), F.floor((F.col("next") - 1) / part_s)
+    spans = segments.withColumn("part", F.explode(F.sequence(first, last))).select(
+        "part", key, "count", F.greatest("point", begin).alias("point"), F.least("next", begin + part_s).alias("next"))
+    # dealt out by part once, for all that follows up to the ranking
+    spans = _contenders(spans.repartition("part"), key, k, part_s)
+    points = spans.select("part", F.explode(F.array("point", "next")).alias("p")).distinct()
+    bounds = points.withColumn("p_next", F.lead("p").over(Window.partitionBy("part").orderBy("p")))
+    active = spans.join(bounds, "part").where((F.col("point") <= F.col("p")) & (F.col("p") < F.col("next")))
+    ranked = top_k_per_group(active.select("part", key, "count", "p", "p_next"), ["part", "p"], [F.desc("count"), F.asc(key)], k)
+    return _expand(ranked, key, "p", "p_next", slide_s, size_s).select(
         "window_start", "window_end", key, "count", F.col("rank").cast("int").alias("rank")
     )
 

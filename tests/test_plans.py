@@ -10,7 +10,7 @@ from chatterlens.operators.sentiment import lexicon_sentiment, sentiment_records
 from chatterlens.operators.weblogs import access_log_table
 from chatterlens.plans import common as C
 from chatterlens.plans import posts as P
-from chatterlens.plans import weblogs
+from chatterlens.plans import trends, weblogs
 from chatterlens.sources.tables import read_table
 from tests.conftest import sf_dir
 
@@ -80,3 +80,9 @@ def test_page_moves_deal_out_the_requests_once(spark):
     assert sorted(k.split(",")[0] for k in keys) == ["from_url", "ip", "ip", "ip"]
     assert len([k for k in keys if "byte_offset" in k]) == len([k for k in keys if "FLOOR" in k]) == 1
     assert _plan(moves).split("== Initial Plan ==")[0].count("FileScan") == 1
+
+
+def test_trending_tags_are_matched_and_ranked_where_their_counts_lie(spark):
+    keys = _shuffles(trends.trending_hashtags(spark, sf_dir("sf0.001")))
+    # by post, by second and by change of each tag, along each tag, by part, and to fill the windows
+    assert sorted(k.split(",")[0] for k in keys) == ["p", "part", "post_id", "tag", "tag", "tag"]

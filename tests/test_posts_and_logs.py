@@ -217,6 +217,25 @@ def test_ranking_per_boundary_equals_ranking_every_window(spark):
     assert fast == every
 
 
+def test_only_keys_that_can_rank_are_matched_to_windows(spark):
+    from chatterlens.operators.trends import _contenders, hashtag_counts, hashtag_occurrences, sliding_top_k, trending_hashtags
+
+    # forty tags that stay level for a minute, and one that is busier for its first half only
+    level = [(0, f"#t{i:02}", i % 20, 0, 60) for i in range(40)]
+    spans = spark.createDataFrame([*level, (0, "#up", 30, 0, 30), (0, "#up", 1, 30, 60)], "part long, tag string, count long, point long, next long")
+    assert sorted(r["tag"] for r in _contenders(spans, "tag", 3, 60).collect()) == ["#t18", "#t19", "#t39", "#up"]
+    # equal counts, repeated posts, missing texts and times
+    texts = ["#a #b #b", "#c", None, "", "#d #A #a!", "# #a"]
+    rows = [(T0 + dt.timedelta(seconds=7 * i % 400, milliseconds=i), texts[i % 6]) for i in range(90)] + [(None, "#a"), (T0, "#a"), (T0, "#a")]
+    posts = spark.createDataFrame(rows, "created_at timestamp, text string")
+    for k in (1, 3):
+        fast = sliding_top_k(hashtag_occurrences(posts), "tag", k)
+        assert sorted(fast.collect()) == sorted(trending_hashtags(hashtag_counts(posts), k).select(fast.columns).collect())
+    unknown = hashtag_occurrences(posts).withColumn("tag", F.nullif("tag", F.lit("#a")))
+    least = sliding_top_k(unknown, "tag", 2).where(F.col("tag").isNull())
+    assert least.count() > 0 and least.agg(F.max("rank")).first()[0] <= 2
+
+
 def test_endless_sessions_are_carried_as_one_row(spark):
     from chatterlens.operators.sessions import CARRIED, carry_sessions
 
