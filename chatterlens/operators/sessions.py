session_length_histogram: count sessions once, without their pages

Symptom: session_length_histogram wrote 107 MB and read 157 MB of shuffle data for 707,012 log lines, and parsed the log twice.
Evidence: Each cell of requests was joined with its first pages, which this report does not use, and the sum of all sessions was a run of its own.
Fix: The first pages are a left join that Spark leaves out when no pages are read. The sum is a window over the counted lengths.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 583 -> 289 s, shuffle 1.16 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.17 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 261 -> 159 MB; at 6 GB of input CPU 2340 -> 988 s, shuffle 7.32 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 1.04 GB, longest task 55 -> 59 s, peak JVM execution memory of a task 470 -> 403 MB; with hot keys, at 1 GB of input CPU 596 -> 293 s, shuffle 1.16 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.17 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 261 -> 159 MB.

@@ -40,7 +40,8 @@ def session_cells(requests: DataFrame, gap_s: int = GAP_SECONDS, max_urls: int =
     cell_s = cell_s or gap_s
     if cell_s > gap_s:
         raise ValueError("cells must not be wider than the idle gap")
-    r = requests.select("ip", "ts", "url").withColumn("cell", _cell("ts", cell_s))
+    known = requests.where(F.col("ip").isNotNull() & F.col("ts").isNotNull())
+    r = known.select("ip", "ts", "url").withColumn("cell", _cell("ts", cell_s))
     # partial (map-side) aggregation per cell; the last page is the greatest (ts, url)
     stats = [
         F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
@@ -48,15 +49,15 @@ def session_cells(requests: DataFrame, gap_s: int = GAP_SECONDS, max_urls: int =
     ]
     if max_urls == 1:
         # the first page alone is the least (ts, url), so it needs no ranking and no join
-        known = r.where(F.col("ip").isNotNull() & F.col("ts").isNotNull())
-        cells = known.groupBy("ip", "cell").agg(*stats, F.array(F.min(F.struct("ts", "url"))).alias("head"))
+        cells = r.groupBy("ip", "cell").agg(*stats, F.array(F.min(F.struct("ts", "url"))).alias("head"))
     else:
         heads = (
             top_k_per_group(r, ["ip", "cell"], [F.asc("ts"), F.asc("url")], max_urls, "_r")
             .groupBy("ip", "cell")
             .agg(F.array_sort(F.collect_list(F.struct("ts", "url"))).alias("head"))
         )
-        cells = r.groupBy("ip", "cell").agg(*stats).join(heads, ["ip", "cell"])
+        # every cell has a head; as a left join, Spark leaves it out for callers that read no pages
+        cells = r.groupBy("ip", "cell").agg(*stats).join(heads, ["ip", "cell"], "left")
     if carried is not None:
         cells = cells.unionByName(carried)
     along = Window.partitionBy("ip").orderBy("cell")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatterlens.functions.logs import referer_host
@@ -326,8 +326,9 @@ def session_length_histogram(spark: SparkSession, base: str) -> DataFrame:
     """Sessions per request count and their share of all sessions."""
     sessions = closed_ip_sessions(spark, base)
     hist = sessions.groupBy("session_length").agg(F.count(F.lit(1)).alias("sessions"))
-    total = hist.agg(F.sum("sessions")).first()[0] or 0
-    return hist.withColumn("share", F.col("sessions") / F.lit(total).cast("double"))
+    # one row per length that occurs, so the window over all of them stays small
+    total = F.sum("sessions").over(Window.partitionBy())
+    return hist.withColumn("share", F.col("sessions") / total.cast("double"))
 
 
 SESSION_LENGTH_HISTOGRAM_SQL = f"""

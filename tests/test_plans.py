@@ -86,3 +86,11 @@ def test_trending_tags_are_matched_and_ranked_where_their_counts_lie(spark):
     keys = _shuffles(trends.trending_hashtags(spark, sf_dir("sf0.001")))
     # by post, by second and by change of each tag, along each tag, by part, and to fill the windows
     assert sorted(k.split(",")[0] for k in keys) == ["p", "part", "post_id", "tag", "tag", "tag"]
+
+
+def test_session_lengths_are_counted_without_ranking_pages(spark):
+    lengths = weblogs.session_length_histogram(spark, sf_dir("sf0.001"))
+    keys = _shuffles(lengths)
+    assert sorted(k.split(",")[0] for k in keys) == ["ip", "ip", "ip", "session_length"]
+    ran = _plan(lengths).split("== Initial Plan ==")[0]
+    assert ran.count("FileScan") == 1 and "Join" not in ran

@@ -10,7 +10,7 @@ from chatterlens.operators.posts import filter_contains, flag_spam, track_keywor
 from chatterlens.operators.sessions import sessionize, track_clickstreams
 from chatterlens.operators.trends import capped_batches, running_length_stats, word_counts
 from chatterlens.operators.weblogs import access_log_rejects, access_log_table, page_requests
-from chatterlens.plans.weblogs import top_page_transitions
+from chatterlens.plans.weblogs import session_length_histogram, top_page_transitions
 from chatterlens.schemas import POSTS
 
 T0 = dt.datetime(2024, 5, 10, 12, 0, 0)
@@ -128,7 +128,7 @@ def test_busy_address_split_over_cells_matches_plain_order(spark):
     assert states[-1]["clickstream"] == [r[2] for r in ordered[:10]]
 
 
-def test_page_moves_of_odd_log_lines(spark, scratch_dir):
+def test_page_moves_and_session_lengths_of_odd_log_lines(spark, scratch_dir):
     # made-up log lines: shipped twice, without address, time or page, and on the edges of cells and sessions
     line = '{} - - [29/Nov/2015:{} +0000] "{}" 200 5 "-" "UA"'
     lines = [line.format(*x) for x in [
@@ -140,6 +140,10 @@ def test_page_moves_of_odd_log_lines(spark, scratch_dir):
     spark.createDataFrame(rows + rows[:4], "source_file string, byte_offset long, value string").write.parquet(f"{scratch_dir}/access_lines.parquet")
     got = [tuple(r) for r in top_page_transitions(spark, scratch_dir).collect()]
     assert got == [("/a", "/b", 2), ("/b", "/b", 1), ("/b", "[error]", 1)]
+    lengths = sorted(tuple(r) for r in session_length_histogram(spark, scratch_dir).collect())
+    assert lengths == [(1, 1, 1 / 3), (2, 1, 1 / 3), (4, 1, 1 / 3)]
+    spark.createDataFrame(rows[-2:], "source_file string, byte_offset long, value string").write.parquet(f"{scratch_dir}/none/access_lines.parquet")
+    assert session_length_histogram(spark, f"{scratch_dir}/none").collect() == []
 
 
 def test_capped_batches_write_the_batch_that_passes_the_cap(spark):
